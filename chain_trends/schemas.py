@@ -101,3 +101,8 @@ TREND = T.StructType(
     ]
 )
 """Output of every trend query, in column order."""
+
+
+def with_fields(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with extra nullable fields, e.g. ``with_fields(s, n=T.LongType())``."""
+    return T.StructType(list(schema.fields) + [T.StructField(k, v) for k, v in fields.items()])
