@@ -21,19 +21,25 @@ from chain_trends.operators.eligibility import confirmed, contract_registrations
 from chain_trends.sources.tables import ChainTables
 
 
-def recipient_summary(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def distinct_count(column: str, rsd: float | None = None) -> F.Column:
+    """Exact distinct count, or a HyperLogLog++ estimate with relative standard deviation ``rsd``."""
+    return F.count_distinct(column) if rsd is None else F.approx_count_distinct(column, rsd)
+
+
+def recipient_summary(calls: DataFrame, keys: Sequence[str] = (), rsd: float | None = None) -> DataFrame:
     """Per ``chain, contract`` (the recipient) and ``keys``: distinct hashes, senders, exact fee sum.
 
     ``calls`` must carry ``chain, to_address, transaction_hash, from_address,
-    gas_used, gas_price`` and the key columns.
+    gas_used, gas_price`` and the key columns.  With ``rsd`` the distinct
+    counts are estimated, which needs no shuffle of distinct values.
     """
     return (
         calls.where(F.col("to_address").isNotNull())
         .withColumn("fee", fee())
         .groupBy("chain", F.col("to_address").alias("contract"), *keys)
         .agg(
-            F.count_distinct("transaction_hash").alias("txns"),
-            F.count_distinct("from_address").alias("active_accounts"),
+            distinct_count("transaction_hash", rsd).alias("txns"),
+            distinct_count("from_address", rsd).alias("active_accounts"),
             F.sum("fee").alias("fee_total"),
         )
     )
@@ -44,15 +50,16 @@ def contract_activity(
     calls: DataFrame,
     keys: Sequence[str] = (),
     by_creation: bool = True,
+    rsd: float | None = None,
 ) -> DataFrame:
     """Activity of eligible contracts over the confirmed rows of ``calls``.
 
     One row per ``chain, contract`` (plus ``created_at`` when ``by_creation``)
     and ``keys``, with ``txns``, ``active_accounts`` and ``gas_spend`` (the
     exact fee sum over every eligible row, repeats included, as double; NULL
-    when no row has a fee).
+    when no row has a fee).  ``rsd`` switches the distinct counts to estimates.
     """
-    summary = recipient_summary(confirmed(calls), keys)
+    summary = recipient_summary(confirmed(calls), keys, rsd)
     registered = summary.join(contract_registrations(tables.accounts), ["chain", "contract"], "inner")
     eligible = drop_excluded(registered, tables)
     group = ["chain", "contract", *(["created_at"] if by_creation else []), *keys]

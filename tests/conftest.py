@@ -29,7 +29,7 @@ TABLES = (
 def spark():
     from chain_trends.session import build_session
 
-    session = build_session("local[8]", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "12g"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chain-trends-test-"))
