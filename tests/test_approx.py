@@ -78,3 +78,10 @@ def test_approx_trend_keeps_clear_winners(spark, sf):
             assert (row[0], row[1]) in got
     for key, row in got.items():
         assert row[8] > 0
+
+
+def test_heavy_hitters_match_exact_sql(spark, sf):
+    from chain_trends.plans import approx_sql
+    from tests.conftest import assert_matches_sql
+
+    assert_matches_sql(approx.heavy_hitter_recipients(spark, sf), sf, approx_sql.HEAVY_HITTER_RECIPIENTS_SQL)
