@@ -45,12 +45,14 @@ def _side(side: str, value: str) -> Column:
     return F.max(F.when(F.col("side") == side, F.col(value)))
 
 
-def side_by_side(activity: DataFrame, min_accounts: int | None = MIN_ACCOUNTS) -> DataFrame:
-    """One row per ``chain, contract`` with the groups of each side counted and
+def side_by_side(
+    activity: DataFrame, min_accounts: int | None = MIN_ACCOUNTS, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per ``chain, contract`` (and ``keys``) with the groups of each side counted and
     the measures of each side (meaningful when that side has exactly one group)."""
     kept = activity if min_accounts is None else activity.where(F.col("active_accounts") > min_accounts)
     is_current = F.col("side") == "current"
-    return kept.groupBy("chain", "contract").agg(
+    return kept.groupBy("chain", "contract", *keys).agg(
         F.count(F.when(is_current, 1)).alias("current_groups"),
         F.count(F.when(~is_current, 1)).alias("previous_groups"),
         _side("current", "txns").alias("txns"),

@@ -114,3 +114,35 @@ def report_week(spark: SparkSession, folder: str, as_of=None, output: str | None
 def report_month(spark: SparkSession, folder: str, as_of=None, output: str | None = None) -> DataFrame:
     """The last calendar month against the one before, over all five chains."""
     return period_report(spark, folder, "month", CHAINS, as_of, output)
+
+
+TREND_QUERIES = {
+    "trending_contracts": {"chains": CHAINS, "span": "minutes"},
+    "trending_own_previous": {"chains": CHAINS, "span": "minutes", "denominator": "own_previous"},
+    "trending_ethereum": {"chains": ("ethereum",), "span": "minutes"},
+    "trending_polygon": {"chains": ("polygon",), "span": "minutes"},
+    "trending_arbitrum": {"chains": ("arbitrum",), "span": "minutes"},
+    "report_day": {"chains": CHAINS, "span": "day"},
+    "report_week": {"chains": CHAINS, "span": "week"},
+    "report_month": {"chains": CHAINS, "span": "month"},
+}
+"""The trend queries by name; ``chains`` and ``minutes`` may be overridden where the span is minutes."""
+
+
+def trend_parameters(query: str, chains=None, minutes: int = DEFAULT_MINUTES) -> dict:
+    """The full parameter set of a named trend query, checked before any table is read."""
+    if query not in TREND_QUERIES:
+        raise ValueError(f"unknown trend query {query!r}; one of {sorted(TREND_QUERIES)}")
+    spec = TREND_QUERIES[query]
+    if spec["span"] == "minutes":
+        Span.minutes(minutes)
+        chosen = list(spec["chains"]) if chains is None or query != "trending_contracts" else list(chains)
+        return {"query": query, "chains": chosen, "minutes": minutes}
+    return {"query": query, "chains": list(spec["chains"]), "period": spec["span"]}
+
+
+def trend_result(spark: SparkSession, folder: str, params: dict, as_of=None) -> DataFrame:
+    """The lazy trend DataFrame of a parameter set from :func:`trend_parameters`."""
+    spec = TREND_QUERIES[params["query"]]
+    span = Span.minutes(params["minutes"]) if "minutes" in params else period(params["period"])
+    return trending(spark, folder, params["chains"], span, as_of, spec.get("denominator", "txns_previous"))
