@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the window activity jobs, at their defaults."""
+"""Expected-result SQL (DuckDB) for the window activity jobs, at their defaults."""
 
 from chain_trends import CHAINS
 from chain_trends.plans.trend_sql import FEE_SQL, FEE_WEI_SQL, MINUTES_INTERVAL, bounds_sql, chain_in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the approximate jobs whose answers are exact."""
+"""Expected-result SQL (DuckDB) for the approximate jobs whose answers are exact."""
 
 HEAVY_HITTER_RECIPIENTS_SQL = """
 WITH c AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for wallet clusters: reachability by a recursive query."""
+"""Expected-result SQL (DuckDB) for wallet clusters: reachability by a recursive query."""
 
 from chain_trends import CHAINS
 from chain_trends.plans.trend_sql import MINUTES_INTERVAL, bounds_sql, chain_in

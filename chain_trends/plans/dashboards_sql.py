@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dashboard jobs, at their defaults."""
+"""Expected-result SQL (DuckDB) for the dashboard jobs, at their defaults."""
 
 from chain_trends import CHAINS
 from chain_trends.plans.activity_sql import ELIGIBLE_CALLS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feed jobs."""
+"""Expected-result SQL (DuckDB) for the feed jobs."""
 
 TRANSACTIONS_VALIDATE_SQL = """
 SELECT *,

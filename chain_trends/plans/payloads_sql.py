@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the saved-payload jobs."""
+"""Expected-result SQL (DuckDB) for the saved-payload jobs."""
 
 _USABLE = """
 SELECT * FROM api_responses

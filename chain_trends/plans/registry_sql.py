@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the registry and address jobs."""
+"""Expected-result SQL (DuckDB) for the registry and address jobs."""
 
 from chain_trends.plans.trend_sql import FEE_SQL
 

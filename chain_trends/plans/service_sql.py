@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the request-log jobs.
+"""Expected-result SQL (DuckDB) for the request-log jobs.
 
 The cache replay is written as a recursive query: per key, each entry's
 successor is the first request at or after the entry's time plus 23 hours.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: what each final table must equal."""
+"""Expected-result SQL (DuckDB) for the streaming jobs: what each final table must equal."""
 
 from chain_trends.plans.feed_sql import TRANSACTIONS_LATEST_SQL
 from chain_trends.plans.trend_sql import FEE_SQL

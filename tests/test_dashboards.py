@@ -1,4 +1,4 @@
-"""Dashboard jobs against their reference SQL."""
+"""Dashboard jobs against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Feed and registry jobs against their reference SQL, and the upsert laws."""
+"""Feed and registry jobs against their expected-result SQL, and the upsert laws."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Request-log and saved-payload jobs against their reference SQL."""
+"""Request-log and saved-payload jobs against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""The trend jobs against their reference SQL, plus argument checks."""
+"""The trend jobs against their expected-result SQL, plus argument checks."""
 
 import pytest
 
