@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = _normalized(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
         step = _normalized(_small_star(_normalized(_large_star(current)))).checkpoint()
-        if step.exceptAll(current).isEmpty() and current.exceptAll(step).isEmpty():
+        if step.exceptAll(current).unionByName(current.exceptAll(step)).isEmpty():
             current = step
             break
         current = step

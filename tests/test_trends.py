@@ -45,3 +45,55 @@ def test_unknown_period_rejected(spark):
 
 def test_119_minutes_accepted(spark, sf):
     assert trending.trending_contracts(spark, sf, minutes=119).columns[-1] == "rank"
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (trending.trending_contracts, trend_sql.TRENDING_CONTRACTS_SQL),
+        (trending.report_week, trend_sql.REPORT_WEEK_SQL),
+        (trending.report_month, trend_sql.REPORT_MONTH_SQL),
+    ],
+)
+def test_odd_rows_agree_with_sql(spark, odd, job, sql):
+    from tests.conftest import duck
+
+    try:
+        duck(odd).execute(sql).fetchall()
+        expected_error = False
+    except Exception:
+        expected_error = True
+    if expected_error:
+        with pytest.raises(Exception):
+            job(spark, odd).collect()
+    else:
+        assert_matches_sql(job(spark, odd), odd, sql, nonempty=False)
+
+
+def test_repeated_key_fails(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from chain_trends.functions.windows import Span, TrendWindows
+    from chain_trends.operators.trend import trend
+    from chain_trends.sources.tables import ChainTables
+    from chain_trends import schemas
+
+    # made-up rows: contract 0xc registered twice with different creation times, 6 senders per window
+    rows = [
+        ("ethereum", f"h{w}{i}", 1, f"s{i}", "0xc", Decimal(21000), Decimal(10**9),
+         datetime(2024, 1, 1, 11 if w else 10, 30), True, datetime(2024, 1, 2))
+        for w in (0, 1)
+        for i in range(6 + w)
+    ]
+    accounts = [("ethereum", "0xc", "contract", datetime(2023, 1, 1), datetime(2023, 1, 2)),
+                ("ethereum", "0xc", "contract", datetime(2023, 6, 1), datetime(2023, 6, 2))]
+    tables = ChainTables(
+        spark.createDataFrame(rows, schemas.TRANSACTIONS),
+        spark.createDataFrame(accounts, schemas.ACCOUNTS),
+        spark.createDataFrame([], schemas.TOKENS),
+        spark.createDataFrame([], schemas.COLLECTIONS),
+    )
+    windows = TrendWindows.ending(datetime(2024, 1, 1, 12), Span.minutes(60))
+    with pytest.raises(Exception, match="more than one group"):
+        trend(tables, windows).collect()
