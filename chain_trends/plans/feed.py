@@ -66,7 +66,7 @@ def upsert_transactions(deliveries: DataFrame, target: str, batch_id: str) -> No
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    return read_merged(spark, target, latest_transactions, schemas.with_fields(LATEST_SCHEMA, batch=T.StringType()))
+    return read_merged(spark, target, latest_transactions, LATEST_SCHEMA)
 
 
 def transactions_latest(spark: SparkSession, folder: str, target: str | None = None, batch_id: str = "initial") -> DataFrame:

@@ -21,7 +21,7 @@ from chain_trends.session import new_work_dir
 from chain_trends.sources.merged import read_merged, write_batch
 from chain_trends.sources.tables import read_table
 
-ACCOUNT_STATE_SCHEMA = schemas.with_fields(schemas.ACCOUNTS, created_values=T.ArrayType(T.TimestampType()), batch=T.StringType())
+ACCOUNT_STATE_SCHEMA = schemas.with_fields(schemas.ACCOUNTS, created_values=T.ArrayType(T.TimestampType()))
 
 
 def upsert_accounts(rows: DataFrame, target: str, batch_id: str) -> None:

@@ -1,9 +1,9 @@
 """Stored trend results served again while they are fresh.
 
-A snapshot is a Parquet folder ``<root>/<key>/computed_at=<micros>`` where
-the key is a digest of the query and all its parameters.  Only folders
-whose write committed (Spark's ``_SUCCESS`` marker) are ever read, so a
-snapshot that is being written, or whose write failed, is never served.
+A snapshot is written to ``<root>/<key>/computed_at=<micros>/attempt=<stamp>``
+where the key is a digest of the query and all its parameters.  Only
+attempts whose write committed (Spark's ``_SUCCESS`` marker) are ever read,
+so a snapshot that is being written, or whose write failed, is never served.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chain_trends.functions.windows import micros, ts_lit
 from chain_trends.sources import fs
+from chain_trends.sources.merged import committed_attempt, write_attempt
 
 LIFETIME_SECONDS = 82_800
 PREFIX = "computed_at="
@@ -31,13 +32,15 @@ def fresh_snapshot(spark: SparkSession, folder: str, as_of: datetime, lifetime_s
     """The newest committed snapshot with ``as_of - lifetime < computed_at <= as_of``."""
     now = micros(as_of)
     oldest = now - lifetime_seconds * 1_000_000
-    stamps = []
+    found = []
     for name in fs.child_names(spark, folder):
         if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
             stamp = int(name[len(PREFIX):])
-            if oldest < stamp <= now and fs.exists(spark, f"{folder}/{name}/_SUCCESS"):
-                stamps.append(stamp)
-    return f"{folder}/{PREFIX}{max(stamps)}" if stamps else None
+            if oldest < stamp <= now:
+                path = committed_attempt(spark, f"{folder}/{name}")
+                if path is not None:
+                    found.append((stamp, path))
+    return max(found)[1] if found else None
 
 
 def serve(
@@ -52,6 +55,5 @@ def serve(
     folder = f"{root.rstrip('/')}/{snapshot_key(params)}"
     found = fresh_snapshot(spark, folder, as_of, lifetime_seconds)
     if found is None:
-        found = f"{folder}/{PREFIX}{micros(as_of)}"
-        build().withColumn("computed_at", ts_lit(as_of)).write.mode("overwrite").parquet(found)
+        found = write_attempt(build().withColumn("computed_at", ts_lit(as_of)), f"{folder}/{PREFIX}{micros(as_of)}")
     return spark.read.parquet(found)

@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 from chain_trends.functions.buckets import utc_hour, utc_minute
 from chain_trends.functions.fees import coin_to_double, fee
 from chain_trends.operators.eligibility import confirmed
-from chain_trends.sources import fs
-from chain_trends.sources.merged import write_batch
+from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
 MINUTE_PARTIALS = T.StructType(
@@ -30,7 +29,17 @@ MINUTE_PARTIALS = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("fee", T.DecimalType(38, 18)),
         T.StructField("hour", T.TimestampType()),
-        T.StructField("batch", T.StringType()),
+    ]
+)
+MINUTE_TABLE = T.StructType(
+    [
+        T.StructField("chain", T.StringType()),
+        T.StructField("contract", T.StringType()),
+        T.StructField("minute", T.TimestampType()),
+        T.StructField("transactions", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("gas_spend", T.DoubleType()),
+        T.StructField("hour", T.TimestampType()),
     ]
 )
 MINUTE_COLUMNS = ("chain", "contract", "minute", "transactions", "rows", "gas_spend")
@@ -60,9 +69,9 @@ def minute_step(spark: SparkSession, target: str):
         write_batch(minute_partials(batch), partial_dir, epoch_label(epoch_id), partition_by=("hour",))
         touched = utc_hour(utc_minute("timestamp")).alias("hour")
         hours = confirmed(batch).where(F.col("to_address").isNotNull()).select(touched).distinct()
-        partials = spark.read.schema(MINUTE_PARTIALS).parquet(partial_dir).join(hours, "hour", "left_semi")
+        partials = read_batches(spark, partial_dir, MINUTE_PARTIALS).join(hours, "hour", "left_semi")
         refreshed = minute_counts(partials).withColumn("hour", utc_hour("minute"))
-        refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table_dir)
+        write_batch(refreshed, table_dir, epoch_label(epoch_id), partition_by=("hour",))
 
     return step
 
@@ -81,9 +90,13 @@ def stream_minute_activity(
     """
     target, checkpoint = work_dirs(spark, "minute_activity", target, checkpoint)
     run_to_end(table_feed(spark, folder, max_files_per_trigger), minute_step(spark, target), checkpoint)
-    if not fs.exists(spark, f"{target}/minutes"):
-        return minute_counts(spark.createDataFrame([], MINUTE_PARTIALS)).select(*MINUTE_COLUMNS)
-    return spark.read.parquet(f"{target}/minutes").select(*MINUTE_COLUMNS)
+    return read_minute_table(spark, target)
+
+
+def read_minute_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of every hour of the minute table."""
+    table_dir = f"{target}/minutes"
+    return read_paths(spark, table_dir, newest_per_partition(spark, table_dir, "hour"), MINUTE_TABLE).select(*MINUTE_COLUMNS)
 
 
 SENDER_EVENTS = T.StructType(
@@ -93,7 +106,6 @@ SENDER_EVENTS = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("transaction_hash", T.StringType()),
         T.StructField("to_address", T.StringType()),
-        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -151,10 +163,7 @@ def stream_sender_sessions(
         write_batch(sender_events(batch), target, epoch_label(epoch_id))
 
     run_to_end(table_feed(spark, folder, max_files_per_trigger), step, checkpoint)
-    if not fs.exists(spark, target):
-        events = spark.createDataFrame([], SENDER_EVENTS)
-    else:
-        events = spark.read.schema(SENDER_EVENTS).parquet(target)
-    return sessions(events.drop("batch"), gap).select(
+    events = read_batches(spark, target, SENDER_EVENTS).drop("batch", "attempt")
+    return sessions(events, gap).select(
         "chain", "sender", "session_start", "session_end", "transactions", "contracts"
     )

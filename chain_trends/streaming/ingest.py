@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 from chain_trends import schemas
 from chain_trends.functions.buckets import utc_day
 from chain_trends.operators.latest import TX_COLUMNS, latest_transactions
-from chain_trends.sources.merged import write_batch
+from chain_trends.sources.merged import read_batches, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
-MERGED_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, deliveries=T.LongType(), day=T.DateType(), batch=T.StringType())
+MERGED_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, deliveries=T.LongType(), day=T.DateType())
 
 
 def merge_step(target: str):
@@ -24,7 +24,7 @@ def merge_step(target: str):
 
 def read_merged_transactions(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: one row per chain and hash over every merged epoch."""
-    parts = spark.read.schema(MERGED_SCHEMA).parquet(target).select(*TX_COLUMNS, "deliveries")
+    parts = read_batches(spark, target, MERGED_SCHEMA).select(*TX_COLUMNS, "deliveries")
     return latest_transactions(parts)
 
 

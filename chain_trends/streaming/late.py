@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chain_trends import schemas
-from chain_trends.sources import fs
+from chain_trends.sources.merged import batch_attempts, read_batches, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
 STATE_SCHEMA = "last_us long, before_last_us long, at_last_us long"
@@ -28,12 +28,12 @@ OUTPUT_COLUMNS = ("chain", "transaction_hash", "timestamp", "ingested_at", "wate
 
 
 def _previous_state(spark: SparkSession, state_dir: str, epoch: str) -> tuple[int, int, int] | None:
-    earlier = sorted(n for n in fs.child_names(spark, state_dir) if n.startswith("epoch=") and n[6:] < epoch)
-    for name in reversed(earlier):
-        if fs.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            row = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/{name}").first()
-            return None if row is None or row["last_us"] is None else (row["last_us"], row["before_last_us"], row["at_last_us"])
-    return None
+    """The state left by the latest committed epoch before ``epoch``."""
+    earlier = {b: p for b, p in batch_attempts(spark, state_dir).items() if b < epoch}
+    if not earlier:
+        return None
+    row = spark.read.schema(STATE_SCHEMA).parquet(earlier[max(earlier)]).first()
+    return None if row is None or row["last_us"] is None else (row["last_us"], row["before_last_us"], row["at_last_us"])
 
 
 def _greatest(*values):
@@ -65,12 +65,10 @@ def watermark_step(spark: SparkSession, target: str, lateness_us: int):
         tagged = (
             rows.join(instants.select("i_us", "wm_us"), "i_us")
             .withColumn("watermark", F.timestamp_micros("wm_us"))
-            .withColumn("epoch", F.lit(epoch))
         )
         late = F.coalesce(F.col("t_us") < F.col("wm_us"), F.lit(False))
         for folder, keep in ((accepted_dir, ~late), (late_dir, late)):
-            out = tagged.where(keep).drop("i_us", "t_us", "wm_us")
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(folder)
+            write_batch(tagged.where(keep).drop("i_us", "t_us", "wm_us"), folder, epoch)
         summary = instants.agg(
             F.max("i_us").alias("last"), F.max_by("m", "i_us").alias("at"), F.max_by("before", "i_us").alias("before")
         ).first()
@@ -85,18 +83,14 @@ def watermark_step(spark: SparkSession, target: str, lateness_us: int):
                 else:
                     before = _greatest(before, prior_before, prior_at)
             state = (last, before, at)
-        spark.createDataFrame([state or (None, None, None)], STATE_SCHEMA).write.mode("overwrite").parquet(
-            f"{state_dir}/epoch={epoch}"
-        )
+        write_batch(spark.createDataFrame([state or (None, None, None)], STATE_SCHEMA), state_dir, epoch)
 
     return step
 
 
 def read_side(spark: SparkSession, folder: str) -> DataFrame:
-    schema = schemas.with_fields(schemas.TRANSACTIONS, watermark=T.TimestampType(), epoch=T.StringType())
-    if not fs.exists(spark, folder):
-        return spark.createDataFrame([], schema).select(*OUTPUT_COLUMNS)
-    return spark.read.schema(schema).parquet(folder)
+    schema = schemas.with_fields(schemas.TRANSACTIONS, watermark=T.TimestampType())
+    return read_batches(spark, folder, schema).drop("batch", "attempt")
 
 
 def stream_late_quarantine(
@@ -118,4 +112,4 @@ def stream_late_quarantine(
 
 
 def accepted_rows(spark: SparkSession, target: str) -> DataFrame:
-    return read_side(spark, f"{target}/accepted").drop("watermark", "epoch")
+    return read_side(spark, f"{target}/accepted").drop("watermark")

@@ -11,7 +11,7 @@ Readers take the newest version of each hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,13 +20,12 @@ from chain_trends.functions.buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, u
 from chain_trends.functions.windows import check_minutes, from_micros
 from chain_trends.plans.common import DEFAULT_MINUTES, chain_list, load
 from chain_trends.plans.history import HISTORY_COLUMNS, HISTORY_SCHEMA, trend_history
-from chain_trends.sources import fs
-from chain_trends.sources.merged import write_batch
+from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
 from chain_trends.sources.tables import ChainTables
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
-INGESTED_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, day=T.DateType(), batch=T.StringType())
-SNAPSHOT_SCHEMA = schemas.with_fields(HISTORY_SCHEMA, as_of_hour=T.TimestampType(), batch=T.StringType())
+INGESTED_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, day=T.DateType())
+SNAPSHOT_SCHEMA = schemas.with_fields(HISTORY_SCHEMA, as_of_hour=T.TimestampType())
 
 
 def affected_hours(batch: DataFrame, minutes: int, step_us: int) -> DataFrame:
@@ -54,16 +53,14 @@ def update_step(spark: SparkSession, base: ChainTables, chains: list[str], targe
         hours = affected_hours(batch, minutes, step_us).cache()
         start = from_micros(bounds["lo"] // MICROS_PER_HOUR * MICROS_PER_HOUR)
         end = from_micros((bounds["hi"] + 2 * n_us) // MICROS_PER_HOUR * MICROS_PER_HOUR + MICROS_PER_HOUR)
-        ingested = spark.read.schema(INGESTED_SCHEMA).parquet(ingested_dir).drop("day", "batch")
+        ingested = read_batches(spark, ingested_dir, INGESTED_SCHEMA).drop("day", "batch", "attempt")
         tables = ChainTables(ingested.where(F.col("chain").isin(chains)), base.accounts, base.tokens, base.collections)
         snapshots = trend_history(tables, minutes, start, end, step_us, hours).withColumn("as_of_hour", utc_hour("as_of"))
         markers = hours.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields], "as_of_hour"
         )
         out = snapshots.select(*[f.name for f in HISTORY_SCHEMA.fields], "as_of_hour").unionByName(markers)
-        out.withColumn("batch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "as_of_hour", "batch"
-        ).parquet(snapshot_dir)
+        write_batch(out, snapshot_dir, epoch, partition_by=("as_of_hour",))
         hours.unpersist()
 
     return step
@@ -72,14 +69,9 @@ def update_step(spark: SparkSession, base: ChainTables, chains: list[str], targe
 def read_snapshots(spark: SparkSession, target: str) -> DataFrame:
     """The newest version of every hour, limited to instants within the ingested block times."""
     snapshot_dir, ingested_dir = f"{target}/snapshots", f"{target}/ingested"
-    if not fs.exists(spark, snapshot_dir):
-        return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
-    versions = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
-    newest = versions.withColumn("newest", F.max("batch").over(Window.partitionBy("as_of_hour")))
-    span = spark.read.schema(INGESTED_SCHEMA).parquet(ingested_dir).agg(
-        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
-    )
-    current = newest.where((F.col("batch") == F.col("newest")) & F.col("contract").isNotNull())
+    newest = read_paths(spark, snapshot_dir, newest_per_partition(spark, snapshot_dir, "as_of_hour"), SNAPSHOT_SCHEMA)
+    span = read_batches(spark, ingested_dir, INGESTED_SCHEMA).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    current = newest.where(F.col("contract").isNotNull())
     return current.crossJoin(span).where(F.col("as_of").between(F.col("lo"), F.col("hi"))).select(*HISTORY_COLUMNS)
 
 

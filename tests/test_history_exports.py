@@ -10,6 +10,7 @@ from chain_trends import schemas
 from chain_trends.plans import exports, history, trend_sql, trending
 from chain_trends.session import new_work_dir
 from chain_trends.sources import fs
+from chain_trends.sources.merged import batch_attempts
 from chain_trends.sources.records import read_records, write_records
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -26,8 +27,7 @@ def test_backfill_equals_hourly_trends_and_resumes(spark, sf):
         want = rows_of(trending.trending_contracts(spark, sf, as_of=h).drop("created_at_x", "created_at_y"))
         mine = [r[1:] for r in got if r[0] == h.replace(tzinfo=None)]
         assert sorted(mine, key=str) == sorted(want, key=str)
-    markers = fs.child_names(spark, f"{target}/_chunks")
-    assert len(markers) == 3
+    assert len(batch_attempts(spark, f"{target}/data")) == 3
     again = rows_of(history.trend_backfill_hourly(spark, sf, start=start, end=end, target=target, chunk_hours=2))
     assert sorted(again, key=str) == sorted(got, key=str)
 

@@ -79,7 +79,7 @@ def test_minute_activity_in_batches(spark, odd, landing):
     target = new_work_dir(spark, "test-minutes")
     checkpoint = new_work_dir(spark, "test-minutes-ck")
     run_to_end(feed_stream(spark, landing + "/*", 2), activity.minute_step(spark, target), checkpoint)
-    got = spark.read.parquet(f"{target}/minutes").select(*activity.MINUTE_COLUMNS)
+    got = activity.read_minute_table(spark, target)
     assert_matches_sql(got, odd, streaming_sql.STREAM_MINUTE_ACTIVITY_SQL)
 
 
