@@ -128,6 +128,19 @@ class TrendWindows:
         ts = F.col(ts) if isinstance(ts, str) else ts
         return (ts > ts_lit(self.previous_start)) & (ts <= ts_lit(self.as_of)) & (ts != ts_lit(self.start))
 
+    def scan(self, df: DataFrame, which: str = "either", day_column: str = "day") -> DataFrame:
+        """Rows of ``df`` in the ``current``, ``previous`` or ``either`` window.
+
+        When the table is stored partitioned by a UTC ``day`` column, the day
+        range is added as well: Spark prunes partitions on that column but
+        does not derive it from the timestamp bounds.
+        """
+        window = {"either": self.either, "current": self.current, "previous": self.previous}[which]()
+        if day_column in df.columns:
+            first = (self.previous_start if which != "current" else self.start).date()
+            window = window & (F.col(day_column) >= F.lit(first)) & (F.col(day_column) <= F.lit(self.as_of.date()))
+        return df.where(window)
+
     def side(self, ts: Column | str = "timestamp") -> Column:
         """``'current'``, ``'previous'`` or NULL."""
         ts = F.col(ts) if isinstance(ts, str) else ts

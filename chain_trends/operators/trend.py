@@ -28,14 +28,13 @@ MEASURES = ("txns", "active_accounts", "gas_spend")
 
 def windowed_activity(tables: ChainTables, windows: TrendWindows) -> DataFrame:
     """``chain, contract, created_at, side`` groups of both windows, from one scan."""
-    calls = tables.transactions.where(windows.either()).withColumn("side", windows.side())
+    calls = windows.scan(tables.transactions).withColumn("side", windows.side())
     return contract_activity(tables, calls, keys=["side"])
 
 
 def side_activity(tables: ChainTables, windows: TrendWindows, side: str) -> DataFrame:
     """Groups of one window only, its measures named as that side names them."""
-    window = windows.current() if side == "current" else windows.previous()
-    activity = contract_activity(tables, tables.transactions.where(window))
+    activity = contract_activity(tables, windows.scan(tables.transactions, side))
     if side == "previous":
         activity = activity.withColumnsRenamed({m: f"{m}_previous" for m in MEASURES})
     return activity

@@ -80,7 +80,7 @@ def new_and_returning_accounts(spark: SparkSession, folder: str, chains=CHAINS,
     """
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    calls = eligibility.confirmed(tables.transactions).where(windows.either() & F.col("to_address").isNotNull())
+    calls = eligibility.confirmed(windows.scan(tables.transactions)).where(F.col("to_address").isNotNull())
     senders = calls.groupBy("chain", F.col("to_address").alias("contract"), "from_address").agg(
         F.max(windows.side() == "current").alias("in_current"),
         F.max(windows.side() == "previous").alias("in_previous"),
@@ -103,7 +103,7 @@ def chain_window_summary(spark: SparkSession, folder: str, chains=CHAINS, minute
     chains = chain_list(chains)
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    rows = eligibility.confirmed(tables.transactions).where(windows.either()).withColumn("side", windows.side())
+    rows = eligibility.confirmed(windows.scan(tables.transactions)).withColumn("side", windows.side())
     counts = rows.groupBy("chain", "side").agg(
         F.count_distinct("transaction_hash").alias("transactions"),
         F.count_distinct("from_address").alias("senders"),

@@ -87,7 +87,7 @@ def approx_trending_contracts(
     """
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    calls = tables.transactions.where(windows.either()).withColumn("side", windows.side())
+    calls = windows.scan(tables.transactions).withColumn("side", windows.side())
     activity = contract_activity(tables, calls, keys=["side"], rsd=FINE_RSD)
     result = growing(side_by_side(activity), fail_on_repeats=False)
     return result.select(

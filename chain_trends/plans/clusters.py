@@ -60,7 +60,7 @@ def cluster_adjusted_trend(spark: SparkSession, folder: str, chains=CHAINS, minu
     owners = clusters(tables.transactions, tables.accounts).select(
         "chain", F.col("address").alias("from_address"), "cluster_id"
     )
-    in_windows = tables.transactions.where(windows.either())
+    in_windows = windows.scan(tables.transactions)
     relabeled = in_windows.join(owners, ["chain", "from_address"], "left").withColumn(
         "from_address", F.coalesce("cluster_id", "from_address")
     ).drop("cluster_id")

@@ -117,7 +117,7 @@ def top_contracts_by_accounts(
     """Per chain, the ``k`` contracts with the most distinct senders in the window, grown or not."""
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    ranked = _window_ranking(tables, tables.transactions.where(windows.current()), [])
+    ranked = _window_ranking(tables, windows.scan(tables.transactions, "current"), [])
     return ranked.where(F.col("rank") <= k).select("chain", "rank", "contract", "active_accounts", "txns")
 
 
@@ -125,7 +125,7 @@ def rank_movers(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT
     """Contracts ranked within ``k`` by distinct senders in either window, with both ranks and the change."""
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    calls = tables.transactions.where(windows.either()).withColumn("side", windows.side())
+    calls = windows.scan(tables.transactions).withColumn("side", windows.side())
     ranked = _window_ranking(tables, calls, ["side"])
     folded = ranked.groupBy("chain", "contract").agg(
         F.max(F.when(F.col("side") == "current", F.col("rank"))).alias("current_rank"),

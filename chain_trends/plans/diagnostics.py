@@ -79,7 +79,7 @@ def excluded_activity(spark: SparkSession, folder: str, chains=CHAINS, minutes=D
     """
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
-    rows = tables.transactions.where(windows.current()).select(
+    rows = windows.scan(tables.transactions, "current").select(
         "chain", "transaction_hash", "__confirmed", F.col("to_address").alias("contract")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chain_trends.functions.buckets import utc_hour, utc_minute
+from chain_trends.functions.buckets import utc_day, utc_hour, utc_minute
 from chain_trends.functions.fees import coin_to_double, fee
 from chain_trends.operators.eligibility import confirmed
 from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
@@ -118,24 +118,49 @@ def sender_events(batch: DataFrame) -> DataFrame:
     )
 
 
+def session_starts(times: DataFrame, gap_us: int) -> DataFrame:
+    """``chain, sender, timestamp, session_start`` over distinct block times of each sender.
+
+    A sender's times are ordered within each UTC day, so no task holds more
+    than one day of one sender's distinct seconds, however busy it is.  Days
+    are stitched with one row per sender and day: the last time of the day
+    before (for the first gap of a day) and the last session start of the
+    days before (for a session running in from an earlier day).
+    """
+    keys = ["chain", "sender"]
+    day_keys = [*keys, "day"]
+    in_day = Window.partitionBy(*day_keys).orderBy("timestamp")
+    across_days = Window.partitionBy(*keys).orderBy("day")
+    timed = times.withColumn("day", utc_day("timestamp")).withColumn("prev_in_day", F.lag("timestamp").over(in_day))
+    days = timed.groupBy(*day_keys).agg(F.max("timestamp").alias("last_time"))
+    days = days.withColumn("prev_day_last", F.lag("last_time").over(across_days))
+    flagged = timed.join(days.select(*day_keys, "prev_day_last"), day_keys).withColumn(
+        "new",
+        F.coalesce(
+            F.unix_micros("timestamp") - F.unix_micros(F.coalesce("prev_in_day", "prev_day_last")) > gap_us, F.lit(True)
+        ),
+    )
+    flagged = flagged.withColumn(
+        "start_in_day", F.max(F.when(F.col("new"), F.col("timestamp"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    carried = flagged.groupBy(*day_keys).agg(F.max(F.when(F.col("new"), F.col("timestamp"))).alias("day_start"))
+    carried = carried.withColumn(
+        "carry", F.max("day_start").over(across_days.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    return flagged.join(carried.select(*day_keys, "carry"), day_keys).select(
+        *keys, "timestamp", F.coalesce("start_in_day", "carry").alias("session_start")
+    )
+
+
 def sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Sessions per chain and sender: maximal runs of block times at most ``gap`` apart.
 
-    Session starts are found on the distinct block times of each sender
-    (bounded by the time span, not by volume); events then join their
-    session by sender and block time.
+    Session starts are found on the distinct block times of each sender;
+    events then join their session by sender and block time.
     """
     gap_us = int(gap / timedelta(microseconds=1))
-    times = events.select("chain", "sender", "timestamp").distinct()
-    order = Window.partitionBy("chain", "sender").orderBy("timestamp")
-    starts = times.withColumn(
-        "new",
-        F.coalesce(F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(order)) > gap_us, F.lit(True)),
-    ).withColumn(
-        "session_start",
-        F.max(F.when(F.col("new"), F.col("timestamp"))).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    labeled = events.join(starts.select("chain", "sender", "timestamp", "session_start"), ["chain", "sender", "timestamp"])
+    starts = session_starts(events.select("chain", "sender", "timestamp").distinct(), gap_us)
+    labeled = events.join(starts, ["chain", "sender", "timestamp"])
     return labeled.groupBy("chain", "sender", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count_distinct("transaction_hash").alias("transactions"),

@@ -116,3 +116,28 @@ def test_trend_updates_equal_replayed_trends(spark, sf):
     lo, hi = tail.agg(F.min("timestamp"), F.max("timestamp")).first()
     want = [r for r in rows_of(history.trend_history(staged, 60, start, end, 5 * 60_000_000)) if lo <= r[0] <= hi]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_sessions_cross_days_and_gaps(spark):
+    from datetime import datetime
+
+    from chain_trends.streaming.activity import sessions
+
+    # made-up events: one sender with a session crossing midnight, a 31-minute gap, a repeat and a second sender
+    times = [
+        ("e", "a", datetime(2024, 1, 1, 23, 40), "h1", "c1"),
+        ("e", "a", datetime(2024, 1, 2, 0, 5), "h2", "c2"),
+        ("e", "a", datetime(2024, 1, 2, 0, 5), "h2", "c2"),
+        ("e", "a", datetime(2024, 1, 2, 0, 35), "h3", "c1"),
+        ("e", "a", datetime(2024, 1, 2, 1, 6), "h4", None),
+        ("e", "a", datetime(2024, 1, 3, 1, 6), "h5", "c1"),
+        ("e", "b", datetime(2024, 1, 2, 0, 35), "h6", "c1"),
+    ]
+    df = spark.createDataFrame(times, "chain string, sender string, timestamp timestamp, transaction_hash string, to_address string")
+    got = sorted(rows_of(sessions(df).select("chain", "sender", "session_start", "session_end", "transactions", "contracts")))
+    assert got == [
+        ("e", "a", datetime(2024, 1, 1, 23, 40), datetime(2024, 1, 2, 0, 35), 3, 2),
+        ("e", "a", datetime(2024, 1, 2, 1, 6), datetime(2024, 1, 2, 1, 6), 1, 0),
+        ("e", "a", datetime(2024, 1, 3, 1, 6), datetime(2024, 1, 3, 1, 6), 1, 1),
+        ("e", "b", datetime(2024, 1, 2, 0, 35), datetime(2024, 1, 2, 0, 35), 1, 1),
+    ]

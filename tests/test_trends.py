@@ -3,6 +3,7 @@
 import pytest
 
 from chain_trends.plans import trend_sql, trending
+from chain_trends.sources.tables import ChainTables
 from tests.conftest import assert_matches_sql
 
 
@@ -97,3 +98,31 @@ def test_repeated_key_fails(spark):
     windows = TrendWindows.ending(datetime(2024, 1, 1, 12), Span.minutes(60))
     with pytest.raises(Exception, match="more than one group"):
         trend(tables, windows).collect()
+
+
+def test_day_partitions_are_pruned(spark, sf):
+    from chain_trends.functions.buckets import utc_day
+    from chain_trends.session import new_work_dir
+    from chain_trends.sources.tables import read_table
+
+    # the feed stored partitioned by day, as a large deployment keeps it
+    folder = new_work_dir(spark, "test-partitioned")
+    read_table(spark, sf, "chain_transactions").withColumn("day", utc_day("timestamp")).write.partitionBy("day").parquet(
+        f"{folder}/chain_transactions.parquet"
+    )
+    for name in ("chain_accounts", "token_contracts", "nft_collections"):
+        read_table(spark, sf, name).write.parquet(f"{folder}/{name}.parquet")
+    partitioned = ChainTables(
+        spark.read.parquet(f"{folder}/chain_transactions.parquet"),
+        *[spark.read.parquet(f"{folder}/{n}.parquet") for n in ("chain_accounts", "token_contracts", "nft_collections")],
+    )
+    from chain_trends.functions.windows import Span
+    from chain_trends.plans.common import windows_for
+    from chain_trends.operators.trend import trend
+
+    windows = windows_for(partitioned, Span.minutes(60))
+    result = trend(partitioned, windows)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = trending.trending_contracts(spark, sf, as_of=windows.as_of)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))
