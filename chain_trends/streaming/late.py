@@ -6,8 +6,8 @@ lateness; rows delivered at the same instant never make each other late.
 Each epoch carries a three-value state forward (the last delivery instant,
 the greatest block time before it, and the greatest at it), stored per
 epoch so a replayed epoch reads the same state as the first attempt.
-Within an epoch, block times are folded per delivery instant first, so the
-running maximum walks one row per instant, not one per delivery.  The feed
+Within an epoch, block times are folded per delivery instant first, and
+the running maximum over instants is taken per hour and then across hours.  The feed
 is expected in delivery order, as files landed in that order are read.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chain_trends import schemas
+from chain_trends.functions.buckets import MICROS_PER_HOUR
 from chain_trends.sources.merged import batch_attempts, read_batches, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
@@ -36,6 +37,24 @@ def _previous_state(spark: SparkSession, state_dir: str, epoch: str) -> tuple[in
     return None if row is None or row["last_us"] is None else (row["last_us"], row["before_last_us"], row["at_last_us"])
 
 
+def earlier_maximum(instants: DataFrame) -> DataFrame:
+    """Add ``before``: the greatest ``m`` over all earlier instants ``i_us``.
+
+    The running maximum is taken in two levels so that no task walks every
+    instant: within each hour of delivery (partitioned by hour), and over
+    the hourly maxima (one row per hour of the batch).
+    """
+    hour = F.floor(F.col("i_us") / MICROS_PER_HOUR)
+    keyed = instants.withColumn("hour", hour)
+    within = Window.partitionBy("hour").orderBy("i_us").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("before_in_hour", F.max("m").over(within))
+    hours = keyed.groupBy("hour").agg(F.max("m").alias("hour_max"))
+    hours = hours.withColumn("before_hour", F.max("hour_max").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)))
+    return keyed.join(hours.select("hour", "before_hour"), "hour").select(
+        "i_us", "m", F.greatest("before_in_hour", "before_hour").alias("before")
+    )
+
+
 def _greatest(*values):
     present = [v for v in values if v is not None]
     return max(present) if present else None
@@ -52,8 +71,7 @@ def watermark_step(spark: SparkSession, target: str, lateness_us: int):
         epoch = epoch_label(epoch_id)
         prior = _previous_state(spark, state_dir, epoch)
         rows = batch.withColumn("i_us", F.unix_micros("ingested_at")).withColumn("t_us", F.unix_micros("timestamp"))
-        earlier = Window.orderBy("i_us").rowsBetween(Window.unboundedPreceding, -1)
-        instants = rows.groupBy("i_us").agg(F.max("t_us").alias("m")).withColumn("before", F.max("m").over(earlier))
+        instants = earlier_maximum(rows.groupBy("i_us").agg(F.max("t_us").alias("m")))
         if prior is None:
             carried = _lit_long(None)
         else:
