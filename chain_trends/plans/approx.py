@@ -30,15 +30,21 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_active_accounts(spark: SparkSession, folder: str, chains=CHAINS) -> DataFrame:
-    """Per eligible contract and UTC day: estimated distinct senders and exact distinct transactions."""
+    """Per eligible contract and UTC day: estimated distinct senders and exact distinct transactions.
+
+    One aggregation per recipient and day; only distinct counts are asked
+    for, so a semi join with the eligible contract keys replaces the
+    registry join.
+    """
+    from chain_trends.plans.dashboards import eligible_contracts
+
     tables = load(spark, folder, chains)
-    calls = tables.transactions.withColumn("day", utc_day("timestamp"))
-    exact = contract_activity(tables, calls, keys=["day"], by_creation=False)
-    estimated = contract_activity(tables, calls, keys=["day"], by_creation=False, rsd=DAILY_RSD)
-    keys = ["chain", "contract", "day"]
-    return estimated.select(*keys, F.col("active_accounts").alias("active_accounts_approx")).join(
-        exact.select(*keys, "txns"), keys, "inner"
+    calls = confirmed(tables.transactions).where(F.col("to_address").isNotNull())
+    daily = calls.groupBy("chain", F.col("to_address").alias("contract"), utc_day("timestamp").alias("day")).agg(
+        F.approx_count_distinct("from_address", DAILY_RSD).alias("active_accounts_approx"),
+        F.count_distinct("transaction_hash").alias("txns"),
     )
+    return daily.join(eligible_contracts(tables), ["chain", "contract"], "left_semi")
 
 
 def approx_chain_daily_senders(spark: SparkSession, folder: str) -> DataFrame:
