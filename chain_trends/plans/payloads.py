@@ -26,13 +26,14 @@ def _json_valid(body: Column) -> Column:
     again wrapped in brackets: trailing text then makes it invalid, and an
     empty body gives an empty array.
     """
-    wrapped = F.expr("try_parse_json(concat('[', body, ']'))")
-    return wrapped.isNotNull() & (F.expr("array_size(try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>'))") == 1)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    values = F.try_variant_get(wrapped, "$", "array<variant>")
+    return wrapped.isNotNull() & (F.array_size(values) == 1)
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``reason`` (NULL when usable) and the ``results`` array of Variant values."""
-    results = F.expr("try_variant_get(try_parse_json(body), '$.results', 'array<variant>')")
+    results = F.try_variant_get(F.try_parse_json(F.col("body")), "$.results", "array<variant>")
     reason = (
         F.when(F.col("status_code") != 200, "status")
         .when(~_json_valid(F.col("body")), "not_json")
