@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chain_trends.session import shared_root
+
 MAX_ROUNDS = 200
 
 
@@ -54,6 +56,7 @@ def _normalized(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``graph, node, component`` for every node of ``edges`` (``graph, a, b``); the component is its least node."""
+    shared_root(edges.sparkSession)
     current = _normalized(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
         step = _normalized(_small_star(_normalized(_large_star(current)))).checkpoint()

@@ -74,8 +74,9 @@ def excluded_activity(spark: SparkSession, folder: str, chains=CHAINS, minutes=D
 
     Each row gets the first reason that applies: unconfirmed, no
     recipient, not a registered contract, a token, a collection; else kept.
-    The registry and lists are reduced to distinct keys first, so matching
-    never multiplies transaction rows.
+    The registry and both lists are folded into one table of distinct keys
+    with a flag per source, so each row is matched by a single join that
+    never multiplies it.
     """
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
@@ -83,17 +84,19 @@ def excluded_activity(spark: SparkSession, folder: str, chains=CHAINS, minutes=D
         "chain", "transaction_hash", "__confirmed", F.col("to_address").alias("contract")
     )
 
-    def flag(keys: DataFrame, name: str) -> DataFrame:
-        return keys.select("chain", "contract").distinct().withColumn(name, F.lit(True))
+    def keys(df: DataFrame, source: str) -> DataFrame:
+        return df.select("chain", "contract", F.lit(source).alias("source"))
 
-    contracts = flag(eligibility.contract_registrations(tables.accounts), "is_contract")
-    tokens = flag(tables.tokens.select("chain", F.col("contract_address").alias("contract")), "is_token")
-    collections = flag(tables.collections.select("chain", F.col("contract_address").alias("contract")), "is_collection")
-    tagged = (
-        rows.join(contracts, ["chain", "contract"], "left")
-        .join(tokens, ["chain", "contract"], "left")
-        .join(collections, ["chain", "contract"], "left")
+    sources = (
+        keys(eligibility.contract_registrations(tables.accounts), "contract")
+        .unionByName(keys(tables.tokens.select("chain", F.col("contract_address").alias("contract")), "token"))
+        .unionByName(keys(tables.collections.select("chain", F.col("contract_address").alias("contract")), "collection"))
+        .where(F.col("contract").isNotNull())
     )
+    flags = sources.groupBy("chain", "contract").agg(
+        *[F.max(F.when(F.col("source") == s, True)).alias(f"is_{s}") for s in ("contract", "token", "collection")]
+    )
+    tagged = rows.join(flags, ["chain", "contract"], "left")
     reason = (
         F.when(~F.coalesce(F.col("__confirmed"), F.lit(False)), "unconfirmed")
         .when(F.col("contract").isNull(), "no_recipient")
