@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chain_trends import schemas
+from chain_trends.functions.text import strip_space
 
 TX_COLUMNS = [f.name for f in schemas.TRANSACTIONS.fields]
 ACCOUNT_COLUMNS = [f.name for f in schemas.ACCOUNTS.fields]
@@ -76,7 +77,7 @@ def latest_accounts(state: DataFrame) -> DataFrame:
         "chain",
         "address",
         "type",
-        F.lower(F.trim(F.col("type"))).alias("type_normalized"),
+        F.lower(strip_space(F.col("type"))).alias("type_normalized"),
         "created_timestamp",
         "indexed_at",
         F.size("created_values").cast("bigint").alias("versions"),

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from chain_trends import schemas
 from chain_trends.functions.addresses import canonical
 from chain_trends.functions.fees import coin_to_double, fee
-from chain_trends.functions.text import nfc
+from chain_trends.functions.text import nfc, strip_space
 from chain_trends.operators.eligibility import confirmed
 from chain_trends.operators.latest import account_state, latest_accounts
 from chain_trends.session import new_work_dir
@@ -52,7 +52,7 @@ def accounts_type_audit(spark: SparkSession, folder: str) -> DataFrame:
         "type",
         "rows",
         "addresses",
-        F.lower(F.trim(F.col("type"))).alias("normalized"),
+        F.lower(strip_space(F.col("type"))).alias("normalized"),
         F.coalesce(F.col("type") == "contract", F.lit(False)).alias("counts_as_contract"),
     )
 
@@ -127,8 +127,8 @@ def token_metadata_clean(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.struct("symbol", "name", "decimals")).alias("variants")
     )
     return (
-        variants.join(mode_of(nfc(F.trim(F.col("symbol"))), "symbol"), keys, "left")
-        .join(mode_of(nfc(F.trim(F.col("name"))), "name"), keys, "left")
+        variants.join(mode_of(nfc(strip_space(F.col("symbol"))), "symbol"), keys, "left")
+        .join(mode_of(nfc(strip_space(F.col("name"))), "name"), keys, "left")
         .join(mode_of(F.col("decimals"), "decimals"), keys, "left")
         .select("chain", "address", "symbol", "name", "decimals", "variants")
     )

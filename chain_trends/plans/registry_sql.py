@@ -1,8 +1,13 @@
 """Expected-result SQL (DuckDB) for the registry and address jobs."""
 
+from chain_trends.functions.text import EDGE_SPACE
 from chain_trends.plans.trend_sql import FEE_SQL
 
-ACCOUNTS_LATEST_SQL = """
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '{EDGE_SPACE}', '', 'g')"
+
+ACCOUNTS_LATEST_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY chain, address ORDER BY indexed_at DESC,
             created_timestamp IS NOT NULL DESC, created_timestamp DESC NULLS LAST, type DESC NULLS LAST) AS pick
@@ -13,13 +18,13 @@ versions AS (
          count(DISTINCT created_timestamp) + max(CASE WHEN created_timestamp IS NULL THEN 1 ELSE 0 END) AS versions
   FROM chain_accounts GROUP BY chain, address
 )
-SELECT r.chain, r.address, r.type, lower(trim(r.type)) AS type_normalized, r.created_timestamp, r.indexed_at,
+SELECT r.chain, r.address, r.type, lower({_strip('r.type')}) AS type_normalized, r.created_timestamp, r.indexed_at,
        CAST(v.versions AS BIGINT) AS versions
 FROM ranked r JOIN versions v USING (chain, address) WHERE pick = 1
 """
 
-ACCOUNTS_TYPE_AUDIT_SQL = """
-SELECT chain, type, count(*) AS rows, count(DISTINCT address) AS addresses, lower(trim(type)) AS normalized,
+ACCOUNTS_TYPE_AUDIT_SQL = f"""
+SELECT chain, type, count(*) AS rows, count(DISTINCT address) AS addresses, lower({_strip('type')}) AS normalized,
        coalesce(type = 'contract', false) AS counts_as_contract
 FROM chain_accounts GROUP BY chain, type
 """
@@ -38,8 +43,8 @@ SELECT chain, contract_address, 'collection' AS list FROM nft_collections WHERE
 """
 
 EXCLUSION_LISTS_CLEAN_SQL = f"""
-SELECT chain, lower(trim(contract_address)) AS address, list, count(*) AS listed_rows
-FROM ({_LISTS}) GROUP BY chain, lower(trim(contract_address)), list
+SELECT chain, lower({_strip('contract_address')}) AS address, list, count(*) AS listed_rows
+FROM ({_LISTS}) GROUP BY chain, lower({_strip('contract_address')}), list
 """
 
 EXCLUSION_OVERLAP_SQL = f"""
@@ -61,11 +66,11 @@ def _mode_sql(expr: str, name: str) -> str:
 
 TOKEN_METADATA_CLEAN_SQL = f"""
 WITH t AS (
-  SELECT chain, lower(trim(contract_address)) AS address, symbol, name, decimals
+  SELECT chain, lower({_strip('contract_address')}) AS address, symbol, name, decimals
   FROM token_contracts WHERE contract_address IS NOT NULL
 ),
-{_mode_sql("nfc_normalize(trim(symbol))", "symbol")},
-{_mode_sql("nfc_normalize(trim(name))", "name")},
+{_mode_sql("nfc_normalize(" + _strip("symbol") + ")", "symbol")},
+{_mode_sql("nfc_normalize(" + _strip("name") + ")", "name")},
 {_mode_sql("decimals", "decimals")},
 variants AS (
   SELECT chain, address, count(DISTINCT (symbol, name, decimals)) AS variants FROM t GROUP BY chain, address
@@ -77,7 +82,7 @@ LEFT JOIN name_mode n USING (chain, address)
 LEFT JOIN decimals_mode d USING (chain, address)
 """
 
-ADDRESS_CASE_VARIANTS_SQL = """
+ADDRESS_CASE_VARIANTS_SQL = f"""
 WITH spellings AS (
   SELECT chain, 'chain_transactions.from_address' AS source, from_address AS spelling FROM chain_transactions
   UNION ALL SELECT chain, 'chain_transactions.to_address', to_address FROM chain_transactions
@@ -86,8 +91,8 @@ WITH spellings AS (
   UNION ALL SELECT chain, 'nft_collections.contract_address', contract_address FROM nft_collections
 ),
 variants AS (
-  SELECT chain, source, spelling, lower(trim(spelling)) AS canonical, count(*) AS rows
-  FROM spellings WHERE spelling IS NOT NULL AND spelling <> lower(trim(spelling))
+  SELECT chain, source, spelling, lower({_strip('spelling')}) AS canonical, count(*) AS rows
+  FROM spellings WHERE spelling IS NOT NULL AND spelling <> lower({_strip('spelling')})
   GROUP BY chain, source, spelling
 )
 SELECT v.chain, v.source, v.spelling, v.canonical, v.rows,

@@ -59,3 +59,28 @@ def test_registry_upsert_in_batches(spark, odd):
     registry.upsert_accounts(rows.where(F.col("chain") != "ethereum"), target, "rest")
     registry.upsert_accounts(rows.where(F.col("chain") == "ethereum"), target, "eth")
     assert sorted(rows_of(registry.read_registry(spark, target)), key=str) == sorted(whole, key=str)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (registry.token_metadata_clean, registry_sql.TOKEN_METADATA_CLEAN_SQL),
+        (registry.exclusion_lists_clean, registry_sql.EXCLUSION_LISTS_CLEAN_SQL),
+        (registry.accounts_type_audit, registry_sql.ACCOUNTS_TYPE_AUDIT_SQL),
+        (registry.address_case_variants, registry_sql.ADDRESS_CASE_VARIANTS_SQL),
+    ],
+    ids=["token_metadata_clean", "exclusion_lists_clean", "accounts_type_audit", "address_case_variants"],
+)
+def test_white_space_normalization_at_larger_scale(spark, data_root, job, sql):
+    folder = f"{data_root}/sf0.1"
+    assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_strip_space_matches_python(spark):
+    from chain_trends.functions.text import strip_space
+
+    # made-up values with tabs, newlines and Unicode spaces around them
+    values = ["\tabc \n", " 　x y ", "plain", " \x1c\x85z​ ", "​q", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(strip_space(F.col("v"))).collect()]
+    assert got == [None if v is None else v.strip() for v in values]
