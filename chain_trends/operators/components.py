@@ -49,6 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
+    """Edges as ``a > b`` without repeats or self-loops, the shape both star steps keep."""
     return edges.select(
         "graph", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where(F.col("a") != F.col("b")).distinct()
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_root(edges.sparkSession)
     current = _normalized(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
-        step = _normalized(_small_star(_normalized(_large_star(current)))).checkpoint()
+        step = _small_star(_large_star(current)).checkpoint()
         if step.exceptAll(current).unionByName(current.exceptAll(step)).isEmpty():
             current = step
             break
