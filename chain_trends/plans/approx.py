@@ -32,18 +32,23 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_active_accounts(spark: SparkSession, folder: str, chains=CHAINS) -> DataFrame:
     """Per eligible contract and UTC day: estimated distinct senders and exact distinct transactions.
 
-    One aggregation per recipient and day; only distinct counts are asked
-    for, so a semi join with the eligible contract keys replaces the
-    registry join.
+    The sketch and the exact count are separate aggregations: in one
+    aggregation the exact distinct count would make Spark expand every row
+    and carry a sketch buffer through both halves.  Only distinct counts
+    are asked for, so a semi join with the eligible contract keys replaces
+    the registry join.
     """
     from chain_trends.plans.dashboards import eligible_contracts
 
     tables = load(spark, folder, chains)
     calls = confirmed(tables.transactions).where(F.col("to_address").isNotNull())
-    daily = calls.groupBy("chain", F.col("to_address").alias("contract"), utc_day("timestamp").alias("day")).agg(
-        F.approx_count_distinct("from_address", DAILY_RSD).alias("active_accounts_approx"),
-        F.count_distinct("transaction_hash").alias("txns"),
+    keys = ["chain", "contract", "day"]
+    keyed = calls.select(
+        "chain", F.col("to_address").alias("contract"), utc_day("timestamp").alias("day"), "from_address", "transaction_hash"
     )
+    senders = keyed.groupBy(*keys).agg(F.approx_count_distinct("from_address", DAILY_RSD).alias("active_accounts_approx"))
+    txns = keyed.groupBy(*keys).agg(F.count_distinct("transaction_hash").alias("txns"))
+    daily = senders.join(txns, keys, "inner")
     return daily.join(eligible_contracts(tables), ["chain", "contract"], "left_semi")
 
 
