@@ -19,8 +19,8 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, app_name: str = "chain-trends", **conf: str) -> SparkSession:
     """Return a session with UTC time, AQE and skew-join handling switched on.
 
-    Extra ``conf`` entries (dots written as underscores are not translated)
-    are passed as given, e.g. ``build_session(**{"spark.sql.shuffle.partitions": "8"})``.
+    Extra settings are passed by their full names, e.g.
+    ``build_session("local[8]", **{"spark.sql.shuffle.partitions": "8"})``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
