@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 1 << 20
-CACHED_PIECES = 400_000
+CHUNK_CHARS = 1 << 19
+CACHED_PIECES = 300_000
 SHORT_PIECE = 64
 BLOCK = 256
 
@@ -255,12 +255,12 @@ class ByteBPE:
         return [next(encoded) if text else b"" for text in texts]
 
     def ends(self, ids: bytes) -> bytes:
-        """Byte offset at which each token ends, as little-endian unsigned 64-bit integers."""
-        return np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<u8").tobytes()
+        """Byte offset at which each token ends, as little-endian unsigned 32-bit integers."""
+        return np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
 
     def decode(self, ids: bytes, ends: bytes) -> bytes:
         """The bytes that ``ids`` stand for; ``ends`` are the tokens' end offsets."""
-        ids, ends = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u8").astype(np.int64)
+        ids, ends = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
         if not len(ids):
             return b""
         lengths = self.lengths[ids]
@@ -275,8 +275,8 @@ def vocabulary(path: str) -> ByteBPE:
 def encode(text: Column, ranks: str) -> Column:
     """``ids`` and ``ends`` of the whole ``text`` (null counts as empty), as packed binary columns.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids, ``ends`` unsigned
-    64-bit byte offsets.  ``ranks`` is the path of a rank file that every
+    Both hold little-endian unsigned 32-bit integers: token ids, and the
+    offset in bytes at which each token ends.  ``ranks`` is the path of a rank file that every
     Python worker can read.  Special tokens are ordinary text.
     """
 

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 50_000
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
+    """Let Python workers get at most ``rows`` texts at a time, as these may be long; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
 
 
 def text_or_empty(text: str | Column) -> Column:

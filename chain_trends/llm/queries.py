@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, mixing, sharding, simhash, suffix_tree, toxicity
-from chain_trends.llm.common import text_or_empty
+from chain_trends.llm.common import small_batches, text_or_empty
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
