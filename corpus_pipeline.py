@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chain_trends.llm import bpe, exact_dedup, language, mixing, simhash
+from chain_trends.llm.common import small_batches
 from chain_trends.llm.queries import documents, rank_file
 from chain_trends.session import new_work_dir
 
@@ -20,6 +21,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without letters, or equally like several languages, go."""
+    small_batches(spark)
     found = docs.withColumn("_found", language.identify(F.col("text"), docs, language.train(docs)))
     clear = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(clear).select(*docs.columns)
@@ -32,6 +34,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
@@ -42,6 +45,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit) and where each token ends in its bytes."""
+    small_batches(spark)
     coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), rank_file()).alias("t"))
     return coded.select(
         "doc_id", "lang", "source", F.floor(F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
