@@ -115,22 +115,22 @@ def links(prints: DataFrame, limit: int = BUCKET_LIMIT) -> DataFrame:
         groups = rows.groupBy(*key).agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1)
         return groups.select(F.explode(forest("start", "fps")).alias("link")).select("link.*")
 
-    key, masks, found = ["start", "mask", "value"], chain_masks(), []
+    key, found = ["start", "mask", "value"], []
     keyed = lambda mask: F.col("fp").bitwiseAND(mask).alias("value")
-    choices = F.array(*[F.struct(F.lit(s).alias("start"), F.lit(_signed(m)).alias("mask")) for s, m in masks])
+    choices = F.array(*[F.struct(F.lit(s).alias("start"), F.lit(_signed(m)).alias("mask")) for s, m in chain_masks()])
     rows = prints.select("fp", F.explode(choices).alias("key")).select("fp", "key.*", keyed(F.col("key.mask")))
     while True:
         crowded = rows.groupBy(*key).count().where(F.col("count") > limit).select(*key).checkpoint()
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, [*found, connected(rows)])
         found.append(connected(rows.join(crowded, key, "left_anti")))
-        finer = [(s, _signed(m), _signed(f)) for s, m in masks for f in finer_masks(m)]
+        split = crowded.select("start", "mask").distinct().collect()
+        finer = [(r.start, r.mask, _signed(f)) for r in split for f in finer_masks(r.mask % (1 << 64))]
         table = F.broadcast(spark.createDataFrame(finer, "start int, mask long, finer long"))
         rows = (
             rows.join(crowded, key, "left_semi").join(table, ["start", "mask"])
             .select("fp", "start", F.col("finer").alias("mask"), keyed(F.col("finer"))).checkpoint()
         )
-        masks = [(s, f % (1 << 64)) for s, _, f in finer]
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
