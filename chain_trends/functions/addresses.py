@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from chain_trends.functions.text import strip_space
 
 # Feed format rules: a 32-byte lower-case transaction hash and a 20-byte address.
-HASH_PATTERN = "^0x[0-9a-f]{64}$"
-ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}$"
+HASH_PATTERN = "^0x[0-9a-f]{64}\\z"
+ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}\\z"
 
 
 def canonical(address: Column) -> Column:
@@ -17,4 +17,4 @@ def canonical(address: Column) -> Column:
 
 def has_upper_hex(address: Column) -> Column:
     """True when the address holds an upper-case hex digit after its ``0x``."""
-    return F.substring(address, 3, 1 << 20).rlike("[A-F]")
+    return F.substr(address, F.lit(3)).rlike("[A-F]")

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from chain_trends.session import shared_root
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("graph", F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -59,14 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``graph, node, component`` for every node of ``edges`` (``graph, a, b``); the component is its least node."""
     shared_root(edges.sparkSession)
     current = _normalized(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    edges_before, settled = current.count(), False
+    while not settled:
         step = _small_star(_large_star(current)).checkpoint()
-        if step.exceptAll(current).unionByName(current.exceptAll(step)).isEmpty():
-            current = step
-            break
-        current = step
-    else:
-        raise RuntimeError("connected components did not converge")
+        edges_now = step.count()
+        # Edges are distinct, so equally many without a new one are the same edges.
+        settled = edges_now == edges_before and step.join(current, ["graph", "a", "b"], "left_anti").isEmpty()
+        current, edges_before = step, edges_now
     leaves = current.select("graph", F.col("a").alias("node"), F.col("b").alias("component"))
     centers = current.select("graph", F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return leaves.unionByName(centers).distinct()

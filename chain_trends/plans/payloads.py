@@ -164,7 +164,7 @@ def payload_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("entries"),
         F.count(F.when(F.col("txns").isNull() | F.col("active_accounts").isNull() | F.col("gas_spend").isNull(), 1)).alias("null_measure"),
         F.count(F.when(F.col("created_at").isNull(), 1)).alias("no_created_at"),
-        F.count(F.when(F.substring("contract", 3, 1 << 20).rlike("[A-Z]"), 1)).alias("non_lower"),
+        F.count(F.when(F.substr("contract", F.lit(3)).rlike("[A-Z]"), 1)).alias("non_lower"),
     )
     repeated = (
         entries.where(F.col("contract").isNotNull())

@@ -22,9 +22,9 @@ CACHED_OUTCOMES = ("trend", "too_long", "report")
 REMOTE_QUERIES = {"trend": 2, "report": 1}
 """Remote queries a cache miss issues: two window queries for a trend, one saved query for a report."""
 
-TREND_ROUTE = "^/(" + "|".join(TREND_CHAINS) + ")/([^/]+)$"
-REPORT_ROUTE = "^/(" + "|".join(CHAINS) + ")_tc/([^/]+)$"
-WINDOW_TEXT = "^[+-]?[0-9]+$"
+TREND_ROUTE = "^/(" + "|".join(TREND_CHAINS) + ")/([^/]+)\\z"
+REPORT_ROUTE = "^/(" + "|".join(CHAINS) + ")_tc/([^/]+)\\z"
+WINDOW_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def classify(requests: DataFrame) -> DataFrame:
     is_trend = path.rlike(TREND_ROUTE)
     is_report = path.rlike(REPORT_ROUTE)
     numeric = trend_arg.rlike(WINDOW_TEXT)
-    window = F.expr(f"try_cast(regexp_extract(path, '{TREND_ROUTE}', 2) AS decimal(38,0))")
+    window = trend_arg.try_cast("decimal(38,0)")
     outcome = (
         F.when(is_trend & numeric & (window >= MINUTE_LIMIT), "too_long")
         .when(is_trend & numeric & window.isNotNull(), "trend")
@@ -55,7 +55,7 @@ def classify(requests: DataFrame) -> DataFrame:
         "*",
         outcome.alias("outcome"),
         chain.alias("chain"),
-        F.when(is_trend & numeric, F.expr(f"try_cast(regexp_extract(path, '{TREND_ROUTE}', 2) AS bigint)")).alias("window_minutes"),
+        F.when(is_trend & numeric, trend_arg.try_cast("bigint")).alias("window_minutes"),
         F.when(is_report & report_arg.isin(list(PERIODS)), report_arg).alias("period"),
     )
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chain_trends import CHAINS, schemas
+from chain_trends import CHAINS
 from chain_trends.functions.windows import Span, period
 from chain_trends.operators.trend import trend
-from chain_trends.plans.common import DEFAULT_MINUTES, load, windows_for
-from chain_trends.session import new_work_dir
-from chain_trends.sources.records import read_records, write_records
+from chain_trends.plans.common import DEFAULT_MINUTES, chain_list, load, windows_for
+from chain_trends.session import new_work_dir, shared_root
+from chain_trends.sources.records import write_records
 
 
 def trending(spark: SparkSession, folder: str, chains, span: Span, as_of=None, denominator: str = "txns_previous") -> DataFrame:
@@ -51,14 +51,16 @@ def trending_own_previous(
 
 
 def answer_as_records(spark: SparkSession, result: DataFrame, output: str | None, purpose: str) -> DataFrame:
-    """Write ``result`` as JSON records and answer with the records read back.
+    """Write ``result`` as JSON records and answer with its exact rows; it is computed once.
 
-    This is what the service's routes return: the caller gets exactly the
-    written records, and the result is computed once.
+    JSON rounds doubles and cuts times to milliseconds, so the rows are not
+    read back from the records.
     """
     output = output or new_work_dir(spark, purpose)
-    write_records(result, output)
-    return read_records(spark, output, schemas.TREND)
+    shared_root(spark)
+    rows = result.checkpoint()
+    write_records(rows, output)
+    return rows
 
 
 def chain_route(spark: SparkSession, folder: str, chain: str, minutes: int, as_of=None, output: str | None = None) -> DataFrame:
@@ -136,7 +138,8 @@ def trend_parameters(query: str, chains=None, minutes: int = DEFAULT_MINUTES) ->
     spec = TREND_QUERIES[query]
     if spec["span"] == "minutes":
         Span.minutes(minutes)
-        chosen = list(spec["chains"]) if chains is None or query != "trending_contracts" else list(chains)
+        free = tuple(spec["chains"]) == tuple(CHAINS) and chains is not None
+        chosen = sorted(set(chain_list(chains if free else spec["chains"])))
         return {"query": query, "chains": chosen, "minutes": minutes}
     return {"query": query, "chains": list(spec["chains"]), "period": spec["span"]}
 
