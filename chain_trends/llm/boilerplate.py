@@ -28,7 +28,7 @@ def page_text(html: Column) -> Column:
     """The visible text of ``html``: one line for each run of text between tags, without scripts and styles."""
     parts = F.split(F.concat(F.lit(">"), text_or_empty(html)), "<")
     code = lambda part: F.lower(F.substring(part, 1, 6)).isin("script", "style>", "style ")
-    text = lambda part: F.trim(F.regexp_replace(F.substr(part, F.locate(">", part) + 1), r"\s+", " "))
+    text = lambda part: F.trim(F.replace(F.substr(part, F.locate(">", part) + 1), F.lit("\n"), F.lit(" ")))
     return F.array_join(F.filter(F.transform(F.filter(parts, lambda p: ~code(p)), text), lambda line: line != ""), "\n")
 
 
