@@ -1,9 +1,11 @@
 """Jobs over saved responses of the remote SQL service that fed the trend.
 
 Each saved response holds a JSON body ``{"results": [...]}``.  Bodies are
-parsed on the JVM into Variant values; every field is read with a check of
-its JSON type, so a number written as text stays NULL instead of being
-silently converted.  Unusable responses are set aside with a reason.
+split into their entries with a declared schema and every entry is parsed on
+its own, so the size of a body does not matter.  Each field keeps its JSON
+type, so a number written as text stays NULL instead of being silently
+converted; of a name repeated within an object the last value counts.
+Unusable responses are set aside with a reason.
 """
 
 from __future__ import annotations
@@ -17,25 +19,28 @@ from chain_trends.sources.tables import read_table
 
 NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 MIN_ACCOUNTS = 5
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+MEASURES = ("txns", "active_accounts", "gas_spend")
+ENTRY_FIELDS = ("contract", "created_at", *MEASURES, *[f"{name}_previous" for name in MEASURES])
 
 
 def _json_valid(body: Column) -> Column:
     """True when ``body`` is exactly one JSON value.
 
-    The parser stops after the first complete value, so the body is parsed
-    again wrapped in brackets: trailing text then makes it invalid, and an
-    empty body gives an empty array.
+    The parser ignores what follows the first complete value, so the body is
+    parsed as an array's first item with its own digest as the second: only
+    one whole value leaves exactly these two.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return wrapped.isNotNull() & (F.array_size(values) == 1)
+    digest = F.md5(body)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == digest), F.lit(False))
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``reason`` (NULL when usable) and the ``results`` array of Variant values."""
-    results = F.try_variant_get(F.try_parse_json(F.col("body")), "$.results", "array<variant>")
+    """Responses with ``reason`` (NULL when usable) and ``results``, the JSON text of every entry."""
+    results = F.from_json("body", "results array<string>", STRICT_JSON)["results"]
     reason = (
-        F.when(F.col("status_code") != 200, "status")
+        F.when(~F.coalesce(F.col("status_code") == 200, F.lit(False)), "status")
         .when(~_json_valid(F.col("body")), "not_json")
         .when(results.isNull(), "no_results")
     )
@@ -53,57 +58,57 @@ def payload_quarantine(spark: SparkSession, folder: str, output: str | None = No
     return spark.read.parquet(output)
 
 
-def _field(element: str, key: str) -> str:
-    return f"variant_get({element}, '$.{key}')"
+def _text(field: str) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(F.col(field), "$", "string"))
 
 
-def _text_sql(element: str, key: str) -> str:
-    return f"CASE WHEN schema_of_variant({_field(element, key)}) = 'STRING' THEN variant_get({element}, '$.{key}', 'string') END"
+def _number(field: str, kind: str = "double") -> Column:
+    return F.when(F.schema_of_variant(field).rlike(NUMERIC), F.try_variant_get(F.col(field), "$", kind))
 
 
-def _text(element: str, key: str) -> Column:
-    return F.expr(_text_sql(element, key))
+def _whole(field: str) -> Column:
+    exact = _number(field, "decimal(38,18)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
-def _number(element: str, key: str) -> Column:
-    v = _field(element, key)
-    return F.expr(f"CASE WHEN schema_of_variant({v}) RLIKE '{NUMERIC}' THEN try_variant_get({element}, '$.{key}', 'double') END")
-
-
-def _whole(element: str, key: str) -> Column:
-    x = _number(element, key)
-    return F.when((x == F.floor(x)) & (F.abs(x) < 9.0e18), x.cast("bigint"))
+def _utc_time(text: Column) -> Column:
+    """ISO-8601 date or time as a timestamp, in UTC unless it names a zone; NULL for any other text."""
+    rest = (
+        F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), "T00:00:00Z")
+        .when(text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d\z"), ":00Z")
+        .when(text.rlike(r"^\d{4}-\d\d-\d\d[T ][\d:.]+\z"), "Z")
+        .otherwise("")
+    )
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d"), F.concat(text, rest).try_cast("timestamp"))
 
 
 def usable_entries(responses: DataFrame) -> DataFrame:
-    """One typed row per result entry of every usable response; ``position`` is 0-based."""
+    """One typed row per result entry of every usable response; ``position`` is 0-based.
+
+    A response without entries has one row with a NULL ``position``.
+    """
     usable = parsed_responses(responses).where(F.col("reason").isNull())
-    exploded = usable.select(
-        "response_id", "fetch_id", "chain", "window_minutes", "side", F.posexplode("results").alias("position", "e")
-    )
+    keys = ["response_id", "fetch_id", "chain", "window_minutes", "side"]
+    entry = F.from_json("entry", ", ".join(f"{name} variant" for name in ENTRY_FIELDS), STRICT_JSON)
+    entries = usable.select(*keys, F.posexplode_outer("results").alias("position", "entry")).withColumn("e", entry)
 
-    def measure(name: str, whole: bool) -> Column:
-        read = _whole if whole else _number
-        return F.when(F.col("side") == "previous", read("e", f"{name}_previous")).otherwise(read("e", name))
+    def measure(name: str, read) -> Column:
+        return F.when(F.col("side") == "previous", read(f"e.{name}_previous")).otherwise(read(f"e.{name}"))
 
-    return exploded.select(
-        "response_id",
-        "fetch_id",
-        "chain",
-        "window_minutes",
-        "side",
+    return entries.select(
+        *keys,
         F.col("position").cast("int").alias("position"),
-        _text("e", "contract").alias("contract"),
-        measure("txns", True).alias("txns"),
-        measure("active_accounts", True).alias("active_accounts"),
-        measure("gas_spend", False).alias("gas_spend"),
-        F.expr(f"try_cast({_text_sql('e', 'created_at')} AS timestamp)").alias("created_at"),
+        _text("e.contract").alias("contract"),
+        measure("txns", _whole).alias("txns"),
+        measure("active_accounts", _whole).alias("active_accounts"),
+        measure("gas_spend", _number).alias("gas_spend"),
+        _utc_time(_text("e.created_at")).alias("created_at"),
     )
 
 
 def payload_results(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows, one per result entry, of every saved response that can be used."""
-    return usable_entries(read_table(spark, folder, "api_responses"))
+    return usable_entries(read_table(spark, folder, "api_responses")).where(F.col("position").isNotNull())
 
 
 def payload_trend(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -114,25 +119,25 @@ def payload_trend(spark: SparkSession, folder: str, output: str | None = None) -
     with the side, to ``<output>/failed_fetches``.
     """
     output = output or new_work_dir(spark, "payload_trend")
-    entries = payload_results(spark, folder)
-    kept = entries.where((F.col("active_accounts") > MIN_ACCOUNTS) & F.col("contract").isNotNull())
-    repeats = (
-        kept.groupBy("fetch_id", "side", "contract").count().where(F.col("count") > 1).select("fetch_id", "side").distinct()
+    kept = payload_results(spark, folder).where((F.col("active_accounts") > MIN_ACCOUNTS) & F.col("contract").isNotNull())
+    values = F.struct("chain", "window_minutes", *MEASURES, "created_at")
+    sides = ("current", "previous")
+    both = kept.groupBy("fetch_id", "contract").agg(
+        *[F.max(F.when(F.col("side") == side, values)).alias(side) for side in sides],
+        *[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides],
     )
-    repeats.write.parquet(f"{output}/failed_fetches")
+    both.write.parquet(f"{output}/contracts")
+    both = spark.read.parquet(f"{output}/contracts")
+    repeated = F.filter(F.array(*[F.when(F.col(f"{side}_rows") > 1, side) for side in sides]), lambda side: side.isNotNull())
+    both.select("fetch_id", F.explode(repeated).alias("side")).distinct().write.parquet(f"{output}/failed_fetches")
     failed = spark.read.parquet(f"{output}/failed_fetches").select("fetch_id").distinct()
-    sides = ["fetch_id", "contract"]
-    current = kept.where(F.col("side") == "current").select(
-        *sides, "chain", "window_minutes", "txns", "active_accounts", "gas_spend", F.col("created_at").alias("created_at_x")
-    )
-    previous = kept.where(F.col("side") == "previous").select(
-        *sides,
-        F.col("txns").alias("txns_previous"),
-        F.col("active_accounts").alias("active_accounts_previous"),
-        F.col("gas_spend").alias("gas_spend_previous"),
-        F.col("created_at").alias("created_at_y"),
-    )
-    pairs = current.join(previous, sides, "inner").join(failed, "fetch_id", "left_anti").withColumns(trend_growth())
+    matched = both.where(F.col("current").isNotNull() & F.col("previous").isNotNull()).join(failed, "fetch_id", "left_anti")
+    pairs = matched.select(
+        "fetch_id", "contract", "current.chain", "current.window_minutes", *[f"current.{name}" for name in MEASURES],
+        F.col("current.created_at").alias("created_at_x"),
+        *[F.col(f"previous.{name}").alias(f"{name}_previous") for name in MEASURES],
+        F.col("previous.created_at").alias("created_at_y"),
+    ).withColumns(trend_growth())
     growing = pairs.where(F.col("accounts_percentage_growth") > 0)
     order = Window.partitionBy("fetch_id").orderBy(F.col("accounts_percentage_growth").desc(), F.col("contract").asc())
     return growing.withColumn("rank", F.row_number().over(order)).select(
@@ -157,29 +162,21 @@ def payload_trend(spark: SparkSession, folder: str, output: str | None = None) -
 
 def payload_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable response: entries that would break or skew the rebuilt trend."""
-    responses = read_table(spark, folder, "api_responses")
-    usable = parsed_responses(responses).where(F.col("reason").isNull()).select("response_id", "fetch_id", "side")
-    entries = usable_entries(responses)
-    per_response = entries.groupBy("response_id").agg(
-        F.count("*").alias("entries"),
-        F.count(F.when(F.col("txns").isNull() | F.col("active_accounts").isNull() | F.col("gas_spend").isNull(), 1)).alias("null_measure"),
-        F.count(F.when(F.col("created_at").isNull(), 1)).alias("no_created_at"),
-        F.count(F.when(F.substr("contract", F.lit(3)).rlike("[A-Z]"), 1)).alias("non_lower"),
-    )
-    repeated = (
-        entries.where(F.col("contract").isNotNull())
-        .groupBy("response_id", "contract")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("response_id")
-        .agg(F.count("*").alias("repeated_contracts"))
+    keys = ["response_id", "fetch_id", "side"]
+    no_measure = F.col("txns").isNull() | F.col("active_accounts").isNull() | F.col("gas_spend").isNull()
+    listed = F.col("position").isNotNull()
+    per_contract = usable_entries(read_table(spark, folder, "api_responses")).groupBy(*keys, "contract").agg(
+        F.count("position").alias("entries"),
+        F.count_if(listed & no_measure).alias("null_measure"),
+        F.count_if(listed & F.col("created_at").isNull()).alias("no_created_at"),
     )
-    counts = ["entries", "null_measure", "no_created_at", "repeated_contracts", "non_lower"]
-    return (
-        usable.join(per_response, "response_id", "left")
-        .join(repeated, "response_id", "left")
-        .fillna(0, counts)
-        .select("response_id", "fetch_id", "side", *counts)
+    upper = F.substr("contract", F.lit(3)).rlike("[A-Z]")
+    return per_contract.groupBy(*keys).agg(
+        F.sum("entries").alias("entries"),
+        F.sum("null_measure").alias("null_measure"),
+        F.sum("no_created_at").alias("no_created_at"),
+        F.count_if(F.col("contract").isNotNull() & (F.col("entries") > 1)).alias("repeated_contracts"),
+        F.coalesce(F.sum(F.when(upper, F.col("entries"))), F.lit(0)).alias("non_lower"),
     )
 
 
