@@ -17,7 +17,7 @@ from chain_trends import CHAINS, schemas
 from chain_trends.functions.addresses import ADDRESS_PATTERN, HASH_PATTERN, has_upper_hex
 from chain_trends.operators.latest import TX_COLUMNS, latest_transactions, status_rank
 from chain_trends.session import new_work_dir
-from chain_trends.sources.merged import read_merged, write_batch
+from chain_trends.sources.merged import input_batch_id, read_merged, store_merged, write_batch
 from chain_trends.sources.tables import read_table
 
 LATEST_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, deliveries=T.LongType())
@@ -69,16 +69,18 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
     return read_merged(spark, target, latest_transactions, LATEST_SCHEMA)
 
 
-def transactions_latest(spark: SparkSession, folder: str, target: str | None = None, batch_id: str = "initial") -> DataFrame:
+def transactions_latest(spark: SparkSession, folder: str, target: str | None = None, batch_id: str | None = None) -> DataFrame:
     """One current row per chain and transaction hash, later deliveries replacing earlier ones.
 
     Among deliveries with the greatest ``ingested_at``, confirmed beats
     unconfirmed beats unknown, then a known ``gas_used`` wins.  The feed is
-    upserted into ``target`` as one batch and the merged table returned.
+    upserted into ``target`` as one batch, and the merged table is stored
+    there and returned.  The batch is named after ``folder``; give a
+    ``batch_id`` where new deliveries replace older ones in the same folder.
     """
     target = target or new_work_dir(spark, "transactions_latest")
-    upsert_transactions(read_table(spark, folder, "chain_transactions"), target, batch_id)
-    return read_latest(spark, target)
+    upsert_transactions(read_table(spark, folder, "chain_transactions"), target, batch_id or input_batch_id(folder))
+    return spark.read.schema(LATEST_SCHEMA).parquet(store_merged(spark, target, latest_transactions, LATEST_SCHEMA))
 
 
 def late_transactions(spark: SparkSession, folder: str, delay: timedelta = timedelta(minutes=10)) -> DataFrame:

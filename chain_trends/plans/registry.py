@@ -18,7 +18,7 @@ from chain_trends.functions.text import nfc, strip_space
 from chain_trends.operators.eligibility import confirmed
 from chain_trends.operators.latest import account_state, latest_accounts
 from chain_trends.session import new_work_dir
-from chain_trends.sources.merged import read_merged, write_batch
+from chain_trends.sources.merged import input_batch_id, read_merged, store_merged, write_batch
 from chain_trends.sources.tables import read_table
 
 ACCOUNT_STATE_SCHEMA = schemas.with_fields(schemas.ACCOUNTS, created_values=T.ArrayType(T.TimestampType()))
@@ -33,12 +33,17 @@ def read_registry(spark: SparkSession, target: str) -> DataFrame:
     return latest_accounts(read_merged(spark, target, account_state, ACCOUNT_STATE_SCHEMA))
 
 
-def accounts_latest(spark: SparkSession, folder: str, target: str | None = None, batch_id: str = "initial") -> DataFrame:
+def accounts_latest(spark: SparkSession, folder: str, target: str | None = None, batch_id: str | None = None) -> DataFrame:
     """One registry row per chain and address from the latest indexing, with a normalized type
-    and the number of distinct creation times seen (NULL counted as one)."""
+    and the number of distinct creation times seen (NULL counted as one).
+
+    The registry is upserted into ``target`` as one batch, by default named
+    after ``folder``, and the merged table is stored there.
+    """
     target = target or new_work_dir(spark, "accounts_latest")
-    upsert_accounts(read_table(spark, folder, "chain_accounts"), target, batch_id)
-    return read_registry(spark, target)
+    upsert_accounts(read_table(spark, folder, "chain_accounts"), target, batch_id or input_batch_id(folder))
+    stored = store_merged(spark, target, account_state, ACCOUNT_STATE_SCHEMA)
+    return latest_accounts(spark.read.schema(ACCOUNT_STATE_SCHEMA).parquet(stored))
 
 
 def accounts_type_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ number of batches, not by the data.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -94,6 +95,24 @@ def read_merged(spark: SparkSession, target: str, combine: Callable[[DataFrame],
     return combine(read_batches(spark, target, schema).drop(BATCH, ATTEMPT))
 
 
+def store_merged(
+    spark: SparkSession, target: str, combine: Callable[[DataFrame], DataFrame], schema: T.StructType, partition_by: Sequence[str] = ()
+) -> str:
+    """Write the merged table and return its path; any Parquet reader finds one row per key there.
+
+    A single batch is merged already, so its own folder is the answer.
+    """
+    batches = batch_attempts(spark, target)
+    if len(batches) == 1:
+        return next(iter(batches.values()))
+    return write_attempt(read_merged(spark, target, combine, schema), f"{target}/merged", partition_by)
+
+
+def input_batch_id(folder: str) -> str:
+    """A batch id for everything read from ``folder``: reading it again replaces what it gave before."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:32]
+
+
 def newest_per_partition(spark: SparkSession, target: str, column: str) -> list[str]:
     """For each value of the partition ``column``, its folder in the newest batch holding it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from chain_trends import schemas
 from chain_trends.functions.buckets import utc_day
 from chain_trends.operators.latest import TX_COLUMNS, latest_transactions
-from chain_trends.sources.merged import read_batches, write_batch
+from chain_trends.sources.merged import read_batches, store_merged, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
 MERGED_SCHEMA = schemas.with_fields(schemas.TRANSACTIONS, deliveries=T.LongType(), day=T.DateType())
@@ -29,8 +29,14 @@ def read_merged_transactions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Merge all new files of ``stream``, then store the merged table by chain and day and read it."""
     run_to_end(stream, merge_step(target), checkpoint)
-    return read_merged_transactions(spark, target)
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return latest_transactions(parts).withColumn("day", utc_day("timestamp"))
+
+    stored = store_merged(spark, target, merged, MERGED_SCHEMA, partition_by=("chain", "day"))
+    return spark.read.schema(MERGED_SCHEMA).parquet(stored).select(*TX_COLUMNS, "deliveries")
 
 
 def transactions_stream_ingest(
@@ -42,8 +48,9 @@ def transactions_stream_ingest(
 ) -> DataFrame:
     """Ingest the feed as a stream into a merged table partitioned by chain and day.
 
-    Each epoch stores the merged state of its deliveries; the table is the
-    merge of all epochs, equal to merging every delivery at once.  Running
+    Each epoch stores the merged state of its deliveries; when no file is
+    left, all epochs are merged into one table with one row per transaction,
+    equal to merging every delivery at once.  Running
     again with the same ``target`` and ``checkpoint`` picks up new files only.
     """
     target, checkpoint = work_dirs(spark, "transactions_stream", target, checkpoint)

@@ -61,6 +61,22 @@ def test_registry_upsert_in_batches(spark, odd):
     assert sorted(rows_of(registry.read_registry(spark, target)), key=str) == sorted(whole, key=str)
 
 
+@pytest.mark.parametrize("job, table, cut", [
+    (feed.transactions_latest, "chain_transactions", "ingested_at < '2024-02-15'"),
+    (registry.accounts_latest, "chain_accounts", "chain = 'ethereum'"),
+], ids=["transactions_latest", "accounts_latest"])
+def test_two_inputs_merge_by_default(spark, odd, job, table, cut):
+    rows, folders, target = read_table(spark, odd, table), [], new_work_dir(spark, "test-two-inputs")
+    for part in (f"({cut})", f"NOT coalesce({cut}, false)"):
+        folders.append(new_work_dir(spark, "test-input"))
+        rows.where(part).write.parquet(f"{folders[-1]}/{table}.parquet")
+        job(spark, folders[-1], target=target)
+    again = job(spark, folders[0], target=target)
+    assert sorted(rows_of(again), key=str) == sorted(rows_of(job(spark, odd)), key=str)
+    stored = spark.read.parquet(sorted(again.inputFiles())[0].rsplit("/", 1)[0])
+    assert stored.count() == again.count() == stored.select(*stored.columns[:2]).distinct().count()
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

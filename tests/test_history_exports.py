@@ -27,9 +27,32 @@ def test_backfill_equals_hourly_trends_and_resumes(spark, sf):
         want = rows_of(trending.trending_contracts(spark, sf, as_of=h).drop("created_at_x", "created_at_y"))
         mine = [r[1:] for r in got if r[0] == h.replace(tzinfo=None)]
         assert sorted(mine, key=str) == sorted(want, key=str)
-    assert len(batch_attempts(spark, f"{target}/data")) == 3
-    again = rows_of(history.trend_backfill_hourly(spark, sf, start=start, end=end, target=target, chunk_hours=2))
+    table = history.history_table(target, 60)
+    first_batches = batch_attempts(spark, table)
+    assert len(first_batches) == 3
+    again = rows_of(history.trend_backfill_hourly(spark, sf, start=start, end=end, target=target, chunk_hours=5))
     assert sorted(again, key=str) == sorted(got, key=str)
+    assert batch_attempts(spark, table) == first_batches
+    earlier = start - timedelta(hours=2)
+    wider = rows_of(history.trend_backfill_hourly(spark, sf, start=earlier, end=end, target=target))
+    fresh = rows_of(history.trend_backfill_hourly(spark, sf, start=earlier, end=end))
+    assert sorted(wider, key=str) == sorted(fresh, key=str)
+    assert len(batch_attempts(spark, table)) == 4
+    shorter = rows_of(history.trend_backfill_hourly(spark, sf, minutes=30, start=start, end=end, target=target))
+    assert sorted(shorter, key=str) == sorted(rows_of(history.trend_backfill_hourly(spark, sf, minutes=30, start=start, end=end)), key=str)
+    part = rows_of(history.trend_backfill_hourly(spark, sf, start=start + timedelta(hours=1), end=end, target=target))
+    assert {r[0] for r in part} == {h for h in hours if h > start.replace(tzinfo=None)}
+
+
+@pytest.mark.parametrize("done, want", [
+    ([], [(0, 4), (4, 8), (8, 10)]),
+    ([(0, 10)], []),
+    ([(-5, 2), (4, 6)], [(2, 4), (6, 10)]),
+    ([(8, 20), (1, 2)], [(0, 1), (2, 6), (6, 8)]),
+    ([(20, 30)], [(0, 4), (4, 8), (8, 10)]),
+])
+def test_only_missing_hours_are_computed(done, want):
+    assert history.missing_runs(done, 0, 10, 4) == want
 
 
 def test_streaks_are_runs_of_hours(spark):

@@ -41,6 +41,9 @@ def test_ingest_survives_restart(spark, odd, landing):
         spark.read.parquet(f"{landing}/part-{i}").write.parquet(f"{arriving}/part-{i}")
     run_to_end(feed_stream(spark, arriving + "/*", 1), ingest.merge_step(target), checkpoint)
     assert_matches_sql(ingest.read_merged_transactions(spark, target), odd, streaming_sql.TRANSACTIONS_STREAM_INGEST_SQL)
+    stored = ingest.ingest(spark, feed_stream(spark, arriving + "/*", 1), target, checkpoint)
+    assert_matches_sql(stored, odd, streaming_sql.TRANSACTIONS_STREAM_INGEST_SQL)
+    assert all("/merged/" in file and "/chain=" in file and "/day=" in file for file in stored.inputFiles())
 
 
 def test_replayed_epoch_is_not_counted_twice(spark, odd, landing):
