@@ -21,16 +21,22 @@ from chain_trends.operators.eligibility import confirmed, contract_registrations
 from chain_trends.sources.tables import ChainTables
 
 
-def distinct_count(column: str, rsd: float | None = None) -> F.Column:
-    """Exact distinct count, or a HyperLogLog++ estimate with relative standard deviation ``rsd``."""
-    return F.count_distinct(column) if rsd is None else F.approx_count_distinct(column, rsd)
+def distinct_count(column: str, sketch_bits: int | None = None) -> F.Column:
+    """Exact distinct count, or the estimate of a sketch with up to 2^``sketch_bits`` registers.
+
+    A sketch lists the values of a small group one by one, so it is small
+    there and practically exact; only large groups fill the registers.
+    """
+    if sketch_bits is None:
+        return F.count_distinct(column)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits))
 
 
-def recipient_summary(calls: DataFrame, keys: Sequence[str] = (), rsd: float | None = None) -> DataFrame:
+def recipient_summary(calls: DataFrame, keys: Sequence[str] = (), sketch_bits: int | None = None) -> DataFrame:
     """Per ``chain, contract`` (the recipient) and ``keys``: distinct hashes, senders, exact fee sum.
 
     ``calls`` must carry ``chain, to_address, transaction_hash, from_address,
-    gas_used, gas_price`` and the key columns.  With ``rsd`` the distinct
+    gas_used, gas_price`` and the key columns.  With ``sketch_bits`` the distinct
     counts are estimated, which needs no shuffle of distinct values.
     """
     return (
@@ -38,8 +44,8 @@ def recipient_summary(calls: DataFrame, keys: Sequence[str] = (), rsd: float | N
         .withColumn("fee", fee())
         .groupBy("chain", F.col("to_address").alias("contract"), *keys)
         .agg(
-            distinct_count("transaction_hash", rsd).alias("txns"),
-            distinct_count("from_address", rsd).alias("active_accounts"),
+            distinct_count("transaction_hash", sketch_bits).alias("txns"),
+            distinct_count("from_address", sketch_bits).alias("active_accounts"),
             F.sum("fee").alias("fee_total"),
         )
     )
@@ -50,16 +56,16 @@ def contract_activity(
     calls: DataFrame,
     keys: Sequence[str] = (),
     by_creation: bool = True,
-    rsd: float | None = None,
+    sketch_bits: int | None = None,
 ) -> DataFrame:
     """Activity of eligible contracts over the confirmed rows of ``calls``.
 
     One row per ``chain, contract`` (plus ``created_at`` when ``by_creation``)
     and ``keys``, with ``txns``, ``active_accounts`` and ``gas_spend`` (the
     exact fee sum over every eligible row, repeats included, as double; NULL
-    when no row has a fee).  ``rsd`` switches the distinct counts to estimates.
+    when no row has a fee).  ``sketch_bits`` switches the distinct counts to estimates.
     """
-    summary = recipient_summary(confirmed(calls), keys, rsd)
+    summary = recipient_summary(confirmed(calls), keys, sketch_bits)
     registered = summary.join(contract_registrations(tables.accounts), ["chain", "contract"], "inner")
     eligible = drop_excluded(registered, tables)
     group = ["chain", "contract", *(["created_at"] if by_creation else []), *keys]

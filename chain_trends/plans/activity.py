@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from chain_trends import CHAINS
 from chain_trends.functions.fees import coin_to_double, fee, fee_wei
 from chain_trends.functions.growth import percentage_growth
+from chain_trends.functions.windows import TrendWindows
 from chain_trends.operators import eligibility
 from chain_trends.operators.trend import side_activity, windowed_activity
 from chain_trends.plans.common import DEFAULT_MINUTES, as_span, chain_list, load, windows_for
-from chain_trends.sources.tables import read_table
+from chain_trends.sources.tables import ChainTables, read_table
 
 
 def eligible_calls(spark: SparkSession, folder: str, chains=CHAINS) -> DataFrame:
@@ -72,21 +73,24 @@ def window_comparison(spark: SparkSession, folder: str, chains=CHAINS, minutes=D
     )
 
 
-def new_and_returning_accounts(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:
-    """Per contract: senders new in the current window, returning from the previous one, or lost.
+def window_senders(tables: ChainTables, windows: TrendWindows) -> DataFrame:
+    """One row per eligible contract and sender of either window, with the windows it was seen in.
 
-    Calls are first reduced to one row per contract and sender with the
-    windows it was seen in; only then are they matched with the registry.
+    Calls are reduced to these rows before they are matched with the registry.
     """
-    tables = load(spark, folder, chains)
-    windows = windows_for(tables, as_span(minutes), as_of)
     calls = eligibility.confirmed(windows.scan(tables.transactions)).where(F.col("to_address").isNotNull())
     senders = calls.groupBy("chain", F.col("to_address").alias("contract"), "from_address").agg(
         F.max(windows.side() == "current").alias("in_current"),
         F.max(windows.side() == "previous").alias("in_previous"),
     )
     contracts = eligibility.contract_registrations(tables.accounts).select("chain", "contract").distinct()
-    eligible = eligibility.drop_excluded(senders.join(contracts, ["chain", "contract"], "left_semi"), tables)
+    return eligibility.drop_excluded(senders.join(contracts, ["chain", "contract"], "left_semi"), tables)
+
+
+def new_and_returning_accounts(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:
+    """Per contract: senders new in the current window, returning from the previous one, or lost."""
+    tables = load(spark, folder, chains)
+    eligible = window_senders(tables, windows_for(tables, as_span(minutes), as_of))
     return eligible.groupBy("chain", "contract").agg(
         F.count(F.when(F.col("in_current") & ~F.col("in_previous"), 1)).alias("new_accounts"),
         F.count(F.when(F.col("in_current") & F.col("in_previous"), 1)).alias("returning_accounts"),

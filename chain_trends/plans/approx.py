@@ -1,8 +1,7 @@
 """Approximate jobs for cheap dashboards at scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge partial sketches per partition instead of shuffling every
-distinct value; quantiles use Spark's mergeable percentile summaries.
+Distinct counts use HyperLogLog sketches, which merge partial sketches per
+partition instead of shuffling every distinct value; quantiles use Spark's mergeable percentile summaries.
 Row sets and exact counts stay exact.
 """
 
@@ -13,17 +12,19 @@ from pyspark.sql import functions as F
 
 from chain_trends import CHAINS
 from chain_trends.functions.buckets import utc_day, utc_hour
-from chain_trends.operators.activity import contract_activity
+from chain_trends.operators.activity import contract_activity, distinct_count
 from chain_trends.operators.eligibility import confirmed
 from chain_trends.operators.trend import side_by_side, growing
 from chain_trends.plans.common import DEFAULT_MINUTES, as_span, load, windows_for
+from chain_trends.plans.diagnostics import repeated_groups
+from chain_trends.session import new_work_dir
 from chain_trends.sources.tables import read_table
 
-DAILY_RSD = 0.01
-"""HyperLogLog++ relative standard deviation for per-contract daily senders (bound: 5%)."""
+DAILY_BITS = 14
+"""Sketch size for per-contract daily senders: a standard error of 0.8% (bound: 5%)."""
 
-FINE_RSD = 0.005
-"""Relative standard deviation where the bound is 2%: four standard deviations inside it."""
+FINE_BITS = 16
+"""Sketch size where the bound is 2%: a standard error of 0.4%."""
 
 QUANTILE_ACCURACY = 10_000
 """Rank error at most n / 10,000, well inside the 1% bound."""
@@ -46,7 +47,7 @@ def approx_daily_active_accounts(spark: SparkSession, folder: str, chains=CHAINS
     keyed = calls.select(
         "chain", F.col("to_address").alias("contract"), utc_day("timestamp").alias("day"), "from_address", "transaction_hash"
     )
-    senders = keyed.groupBy(*keys).agg(F.approx_count_distinct("from_address", DAILY_RSD).alias("active_accounts_approx"))
+    senders = keyed.groupBy(*keys).agg(distinct_count("from_address", DAILY_BITS).alias("active_accounts_approx"))
     txns = keyed.groupBy(*keys).agg(F.count_distinct("transaction_hash").alias("txns"))
     daily = senders.join(txns, keys, "inner")
     return daily.join(eligible_contracts(tables), ["chain", "contract"], "left_semi")
@@ -56,7 +57,7 @@ def approx_chain_daily_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain and UTC day: estimated distinct confirmed senders, exact distinct transactions."""
     tx = confirmed(read_table(spark, folder, "chain_transactions"))
     return tx.groupBy("chain", utc_day("timestamp").alias("day")).agg(
-        F.approx_count_distinct("from_address", FINE_RSD).alias("senders_approx"),
+        distinct_count("from_address", FINE_BITS).alias("senders_approx"),
         F.count_distinct("transaction_hash").alias("transactions"),
     )
 
@@ -89,17 +90,22 @@ def heavy_hitter_recipients(spark: SparkSession, folder: str, share: float = 0.0
 
 
 def approx_trending_contracts(
-    spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None
+    spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None, repeated_keys: str | None = None
 ) -> DataFrame:
     """The trend with estimated distinct counts, for very long windows and many chains.
 
     Any window length is allowed (minutes, or a period name).  Contracts
-    with repeated keys are left out rather than failing the job.
+    with repeated keys do not fail the job: they have no row, and are
+    written to the new folder ``repeated_keys`` (default: one in the shared
+    folder) with the columns of ``duplicate_keys``.
     """
+    work = new_work_dir(spark, "approx_trend")
     tables = load(spark, folder, chains)
     windows = windows_for(tables, as_span(minutes), as_of)
     calls = windows.scan(tables.transactions).withColumn("side", windows.side())
-    activity = contract_activity(tables, calls, keys=["side"], rsd=FINE_RSD)
+    contract_activity(tables, calls, keys=["side"], sketch_bits=FINE_BITS).write.parquet(f"{work}/activity")
+    activity = spark.read.parquet(f"{work}/activity")
+    repeated_groups(activity).write.parquet(repeated_keys or f"{work}/repeated_keys")
     result = growing(side_by_side(activity), fail_on_repeats=False)
     return result.select(
         "chain",

@@ -18,11 +18,8 @@ def sorted_nulls_last(values: F.Column) -> F.Column:
     return F.transform(pairs, lambda p: p["value"])
 
 
-def duplicate_keys(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:
-    """Contracts with more than one group left in a window after the thresholds: the keys on
-    which the trend would fail, reported instead of raised."""
-    tables = load(spark, folder, chains)
-    activity = windowed_activity(tables, windows_for(tables, as_span(minutes), as_of))
+def repeated_groups(activity: DataFrame) -> DataFrame:
+    """Contracts with more than one group left in a window of ``activity`` after the thresholds."""
     kept = activity.where(F.col("active_accounts") > MIN_ACCOUNTS)
     return (
         kept.groupBy("chain", "side", "contract")
@@ -31,6 +28,13 @@ def duplicate_keys(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFA
     )
 
 
+def duplicate_keys(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:
+    """Contracts with more than one group left in a window after the thresholds: the keys on
+    which the trend would fail, reported instead of raised."""
+    tables = load(spark, folder, chains)
+    return repeated_groups(windowed_activity(tables, windows_for(tables, as_span(minutes), as_of)))
+
+
 def trend_stage_counts(spark: SparkSession, folder: str, chains=CHAINS, minutes=DEFAULT_MINUTES, as_of=None) -> DataFrame:
     """Per chain, how many contract groups survive each stage of the minute trend."""
     chains = chain_list(chains)

@@ -53,7 +53,10 @@ def update_step(spark: SparkSession, base: ChainTables, chains: list[str], targe
         hours = affected_hours(batch, minutes, step_us).cache()
         start = from_micros(bounds["lo"] // MICROS_PER_HOUR * MICROS_PER_HOUR)
         end = from_micros((bounds["hi"] + 2 * n_us) // MICROS_PER_HOUR * MICROS_PER_HOUR + MICROS_PER_HOUR)
-        ingested = read_batches(spark, ingested_dir, INGESTED_SCHEMA).drop("day", "batch", "attempt")
+        reach = F.timestamp_micros(F.unix_micros("as_of_hour") - 2 * n_us)
+        days = hours.select(F.explode(F.sequence(utc_day(reach), utc_day("as_of_hour"))).alias("day")).distinct()
+        ingested = read_batches(spark, ingested_dir, INGESTED_SCHEMA).drop("batch", "attempt")
+        ingested = ingested.where(F.col("day").isin([row.day for row in days.collect()]))  # reads only these folders
         tables = ChainTables(ingested.where(F.col("chain").isin(chains)), base.accounts, base.tokens, base.collections)
         snapshots = trend_history(tables, minutes, start, end, step_us, hours).withColumn("as_of_hour", utc_hour("as_of"))
         markers = hours.select(

@@ -1,6 +1,9 @@
 """Approximate jobs checked against exact brute-force answers and their error bounds."""
 
-from chain_trends.plans import approx, dashboards_sql, trend_sql
+from pyspark.sql import functions as F
+
+from chain_trends.operators.activity import distinct_count
+from chain_trends.plans import approx, dashboards_sql, diagnostics, trend_sql
 from tests.conftest import duck, rows_of
 
 
@@ -85,3 +88,18 @@ def test_heavy_hitters_match_exact_sql(spark, sf):
     from tests.conftest import assert_matches_sql
 
     assert_matches_sql(approx.heavy_hitter_recipients(spark, sf), sf, approx_sql.HEAVY_HITTER_RECIPIENTS_SQL)
+
+
+def test_sketches_stay_within_two_percent_for_small_and_large_groups(spark):
+    sizes = {f"{kind}{i}": n for kind, n, many in (("small", 30, 3000), ("middle", 2_000, 60), ("large", 100_000, 8)) for i in range(many)}
+    groups = spark.createDataFrame([*sizes.items()], "name string, n int")
+    values = groups.select("name", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select("name", F.sha2(F.concat("name", F.col("i").cast("string")), 256).alias("v"))
+    for r in values.groupBy("name").agg(distinct_count("v", approx.FINE_BITS).alias("n")).collect():
+        assert abs(r.n - sizes[r.name]) <= 0.02 * sizes[r.name], r
+
+
+def test_approx_trend_writes_repeated_keys(spark, odd, tmp_path):
+    approx.approx_trending_contracts(spark, odd, minutes="month", repeated_keys=f"{tmp_path}/repeated").collect()
+    written = spark.read.parquet(f"{tmp_path}/repeated")
+    exact = diagnostics.duplicate_keys(spark, odd, minutes="month")
+    assert written.columns == exact.columns and sorted(rows_of(written), key=str) == sorted(rows_of(exact), key=str)
