@@ -1,17 +1,20 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two words.  A context is considered
-if it is frequent, and retained if what follows it differs from what follows
-its own suffix by more than chance.  Next-word distributions are smoothed by
-absolute discounting: what is taken from seen words goes to the
-distribution of the shorter context, and at the root to words never seen.
-Every word is scored in the state of the longest retained suffix before it.
-
-All words are counted over the whole corpus.  Contexts and their next words
-must have a least share of all words, so the tree has a bounded size however
-much text it learned from, and is sent to every task together with the most
-frequent words.  The counts of all other words stay in a table that the
-words of the scored texts are joined with.
+The tree's states are contexts: the last words before the next one.  A
+context is considered if it is seen often enough to tell what follows it, and
+retained if what follows it differs from what follows its own suffix by more
+than chance.  Next-word distributions are smoothed by absolute discounting:
+what is taken from seen words goes to the distribution of the shorter context,
+and at the root to words never seen.  Every word is scored in the state of the
+longest retained suffix before it.
+
+The least counts are fixed numbers, so the tree grows with the text it learned
+from, and lives in a distributed table.  This works because a text's score is a
+sum over its word sequences: a sequence adds its weight as a context, and what
+its last word gains in probability by the words before it.  The most frequent
+sequences are sent to every task; all others are joined with the table.
+
+Words and sequences are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +30,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = b"\n"  # no word holds white space
-MAX_DEPTH = 2
-LEAST_SHARE = 5e-6  # of all words, for a context and next word together: at most 200,000 such pairs of a depth
-CONTEXT_SHARE = 1e-4
-LEAST_COUNT = 5
+MAX_DEPTH = 3
+LEAST_COUNT = 5  # of a context and next word together
+CONTEXT_COUNT = 4 * LEAST_COUNT
 DISCOUNT = 0.5
 FREQUENT_WORDS = 200_000
 HELD_WORDS = 400_000
 HELD_PAIRS = 1 << 21
 BASE_WEIGHT = 0.5
+TURN = 21
+FILTER_BITS = (1 << 16, 1 << 29)  # least and most
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -44,209 +49,229 @@ def tokens(text: str | None) -> list[bytes]:
     return words
 
 
-def _batch(columns: dict[str, tuple[list | np.ndarray, pa.DataType]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns.values()], [*columns])
+class WordHashes(dict):
+    """The hash of each word, computed when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD_WORDS:
+            self.clear()
+        self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return number
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words of all ``texts``, one text after the other, and how many each text has."""
+        words, sizes = [], np.zeros(len(texts), np.int64)
+        for i, text in enumerate(texts):
+            found = tokens(text.as_py())
+            sizes[i] = len(found)
+            words += found
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)), sizes
+
+
+END_HASH = WordHashes()[END]
+
+
+def longer(sequence, word):
+    """Hash of a sequence followed by a word, for arrays and columns."""
+    if isinstance(sequence, Column):
+        return F.shiftleft(sequence, TURN).bitwiseOR(F.shiftrightunsigned(sequence, 64 - TURN)).bitwiseXOR(word)
+    bits = sequence.view(np.uint64)
+    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ word
+
+
+def sequences(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1: the hash of the sequence that ends at each word, and whether it lies within one text."""
+    keys, inside, goes_on = words, np.ones(len(words), bool), words != END_HASH
+    yield keys, inside
+    for _ in range(longest - 1):
+        inside = np.append(False, (inside & goes_on)[:-1])
+        keys = longer(np.append(np.int64(0), keys[:-1]), words)
+        yield keys, inside
+
+
+@dataclass
+class KeyFilter:
+    """Tells keys that are surely not in a table; of bounded size, so with more keys it only tells fewer."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def over(cls, table: DataFrame) -> KeyFilter:
+        least, most = FILTER_BITS
+        size = min(most, max(least, 1 << (16 * table.count()).bit_length()))
+        place = F.col("key").bitwiseAND(F.lit(size - 1))
+        found = table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+            F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")
+        ).toArrow()
+        bits = np.zeros(size >> 6, np.int64)
+        bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+        return cls(bits.view(np.uint64))
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys.view(np.uint64) & np.uint64(64 * len(self.bits) - 1)
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _batch(columns: dict[str, np.ndarray | list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns.values()], [*columns])
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word, n`` over all of ``docs``, counted within tasks first."""
+    """``key, n`` of every word over all of ``docs``, counted within tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            hashes = WordHashes()
+            return _batch({"key": [hashes[word] for word in held], "n": [*held.values()]})
+
         for batch in batches:
             for text in batch.column(0):
                 held.update(tokens(text.as_py()))
                 if len(held) > HELD_WORDS:
-                    yield _batch({"word": ([*held], pa.binary()), "n": ([*held.values()], pa.int64())})
+                    yield counted()
                     held.clear()
-        yield _batch({"word": ([*held], pa.binary()), "n": ([*held.values()], pa.int64())})
+        yield counted()
 
-    return docs.select(text_col).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class SuffixTree:
-    """Frequent words, and the states with their next-word distributions.
+def _next_counts(docs: DataFrame, text_col: str, depth: int, contexts: KeyFilter, known: KeyFilter) -> DataFrame:
+    """``context, word, n``: how often each word follows each context of ``depth`` words.
 
-    State 0 is the empty context.  The others are found by the key (state of
-    all words but the last) * ``width`` + last word.
+    A pair is left out only if its context surely isn't in ``contexts``, or
+    the pair without its first word isn't in ``known``.
     """
-
-    words: dict[bytes, int]
-    known: np.ndarray  # counts of the frequent words
-    total: int
-    distinct: int
-    discount: float  # of the root
-    contexts: np.ndarray  # sorted keys
-    states: np.ndarray  # the state of each key
-    suffix: np.ndarray  # longest retained proper suffix of each state
-    retained: np.ndarray
-    backoff: np.ndarray  # log10 weight of the shorter context
-    pairs: np.ndarray  # sorted keys state * width + next word
-    log_probs: np.ndarray
-
-    @property
-    def width(self) -> int:
-        return len(self.known)
-
-    def base(self, counts):
-        return np.log10((counts + BASE_WEIGHT) / (self.total + BASE_WEIGHT * (self.distinct + 1)))
-
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-        return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
-
-    def contexts_of(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For each depth, the state of the words before each position, or -1."""
-        found = [np.zeros(len(ids), np.int64)]
-        for _ in range(MAX_DEPTH):
-            shorter, state = found[-1], np.full(len(ids), -1, np.int64)
-            possible = (shorter[:-1] >= 0) & (ids[:-1] >= 0)
-            possible &= np.arange(len(ids) - 1) >= len(found) - 1
-            where = np.flatnonzero(possible)
-            at, hit = self._find(self.contexts, shorter[where] * self.width + ids[where])
-            state[where[hit] + 1] = self.states[at[hit]]
-            found.append(state)
-        return found
-
-    def log_prob(self, state: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """log10 probability of each next word; for words that aren't frequent (-1), without the root's part."""
-        out, state, open_ = np.zeros(len(ids)), state.copy(), np.arange(len(ids))
-        while len(open_):
-            now = state[open_]
-            at, hit = self._find(self.pairs, now * self.width + ids[open_])
-            hit &= (ids[open_] >= 0) & (now > 0)
-            out[open_[hit]] += self.log_probs[at[hit]]
-            root = now == 0
-            frequent = open_[root & (ids[open_] >= 0)]
-            out[frequent] += np.log10((self.known[ids[frequent]] - self.discount) / self.total)
-            open_ = open_[~hit & ~root]
-            out[open_] += self.backoff[state[open_]]
-            state[open_] = self.suffix[state[open_]]
-        return out
-
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes]]:
-        """Words, how many are frequent, their base score, the tree's score, and the words whose counts are still missing."""
-        words = tokens(text)
-        ids = np.fromiter((self.words.get(word, -1) for word in words), np.int64, len(words))
-        state = np.zeros(len(ids), np.int64)
-        for deeper in self.contexts_of(ids)[1:]:
-            use = (deeper > 0) & self.retained[deeper]
-            state[use] = deeper[use]
-        frequent = ids >= 0
-        rare = [words[i] for i in np.flatnonzero(~frequent)]
-        return len(ids), int(frequent.sum()), float(self.base(self.known[ids[frequent]]).sum()), float(self.log_prob(state, ids).sum()), rare
-
-
-def _next_counts(docs: DataFrame, text_col: str, tree: SuffixTree, depth: int, least: int) -> DataFrame:
-    """``pair, n``: how often each frequent word follows each context of ``depth`` words."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, held, size = shared.value, [], 0
+        (contexts, known), hashes, held, size = shared.value, WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return _batch({"pair": (keys, pa.int64()), "n": (n, pa.int64())})
+            context, word = np.concatenate([np.empty((2, 0), np.int64), *held], axis=1)
+            _, first, n = np.unique(longer(context, word), return_index=True, return_counts=True)
+            return _batch({"context": context[first], "word": word[first], "n": n})
 
         for batch in batches:
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                ids = np.fromiter((tree.words.get(word, -1) for word in words), np.int64, len(words))
-                state = tree.contexts_of(ids)[depth]
-                use = np.flatnonzero((state > 0) & (ids >= 0))
-                use = use[tree.known[ids[use]] >= least]
-                held.append(state[use] * tree.width + ids[use])
-                size += len(use)
-                if size > HELD_PAIRS:
-                    yield counted()
-                    held, size = [], 0
+            words, _ = hashes.of(batch.column(0))
+            *_, (keys, _), (_, inside) = sequences(words, depth + 1)
+            use = np.flatnonzero(inside)
+            use = use[contexts.may_hold(keys[use - 1])]
+            use = use[known.may_hold(keys[use])]
+            held.append(np.stack([keys[use - 1], words[use]]))
+            size += len(use)
+            if size > HELD_PAIRS:
+                yield counted()
+                held, size = [], 0
         yield counted()
 
-    return docs.select(text_col).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _add_contexts(tree: SuffixTree, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """New states, not yet retained, for context ``keys``; returns their numbers."""
-    new = len(tree.suffix) + np.arange(len(keys))
-    order = np.argsort(np.append(tree.contexts, keys))
-    tree.contexts, tree.states = np.append(tree.contexts, keys)[order], np.append(tree.states, new)[order]
-    tree.suffix = np.append(tree.suffix, parents)
-    tree.retained = np.append(tree.retained, np.zeros(len(keys), bool))
-    tree.backoff = np.append(tree.backoff, np.zeros(len(keys)))
-    return new
-
-
-def _test_states(tree: SuffixTree, sizes: dict[int, int], keys: np.ndarray, counts: np.ndarray) -> None:
-    """Retain the states whose next words diverge from those of their suffix, and store their smoothed distributions."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    state, word = keys // tree.width, keys % tree.width
-    bounds = np.flatnonzero(np.diff(state, prepend=-1))
-    shorter = 10 ** tree.log_prob(tree.suffix[state], word)
-    kept = np.zeros(len(keys), bool)
-    log_probs = np.zeros(len(keys))
-    for first, last in zip(bounds, np.append(bounds[1:], len(keys))):
-        s, size = int(state[first]), sizes[int(state[first])]
-        p, q = (counts[first:last] - DISCOUNT) / size, shorter[first:last]
-        rest, rest_q = max(1 - p.sum(), 1e-9), max(1 - q.sum(), 1e-9)
-        divergence = (p * np.log(p / q)).sum() + rest * np.log(rest / rest_q)
-        if 2 * size * divergence > (last - first) * np.log(size):
-            tree.retained[s], tree.backoff[s], kept[first:last] = True, np.log10(rest / rest_q), True
-            log_probs[first:last] = np.log10(p)
-    pairs = np.append(tree.pairs, keys[kept])
-    order = np.argsort(pairs)
-    tree.pairs, tree.log_probs = pairs[order], np.append(tree.log_probs, log_probs[kept])[order]
+    pairs = docs.select(text_col).mapInArrow(count, "context bigint, word bigint, n bigint")
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class SuffixTree:
+    """What the most frequent sequences add to a text's score, and which others may be in the table."""
+
+    keys: np.ndarray  # sorted
+    values: np.ndarray
+    base: np.ndarray  # base score of a word, NaN for longer sequences
+    others: KeyFilter
+    total: int
+    distinct: int
+    discount: float  # of the root
+
+    def score(self, texts: pa.Array, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """For each text: words, how many are frequent, their base score, the score of all frequent sequences, and the keys to look up."""
+        words, sizes = hashes.of(texts)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        added = lambda at, values=None: np.bincount(text[at], values, len(sizes))
+        known, base, score, rest = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes)), []
+        for length, (keys, inside) in enumerate(sequences(words, MAX_DEPTH + 1), 1):
+            use = np.flatnonzero(inside)
+            use = use[self.others.may_hold(keys[use])]
+            at = np.minimum(np.searchsorted(self.keys, keys[use]), max(0, len(self.keys) - 1))
+            hit = self.keys[at] == keys[use] if len(self.keys) else np.zeros(len(use), bool)
+            score += added(use[hit], self.values[at[hit]])
+            if length == 1:
+                known, base = added(use[hit]), added(use[hit], self.base[at[hit]])
+            rest.append(np.stack([text[use[~hit]], keys[use[~hit]]]))
+        owner, keys = np.concatenate(rest, axis=1)
+        ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")], pa.int64()))
+        return sizes, known, base, score, lists
 
 
 def train(docs: DataFrame, text_col: str = "text", frequent_words: int = FREQUENT_WORDS) -> tuple[SuffixTree, DataFrame]:
-    """The tree, and the table ``word, n`` of all words that aren't in it, learned from all of ``docs``."""
+    """The tree learned from all of ``docs``: its at most ``frequent_words`` most frequent words and sequences, and the table of all others.
+
+    The table has the ``key`` of each word or sequence, the ``value`` that it
+    adds to a text's score, and for words their ``base`` score.
+    """
     counts = word_counts(docs, text_col).checkpoint()
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    # Frequent words: those above the lowest count that at most `frequent_words` words reach.
-    grade = F.floor(F.log2("n") * 8)
+    total, discount = max(1, total), min(0.9, once / max(1, once + 2 * twice)) or DISCOUNT
+    root, base = F.log10((F.col("n") - discount) / total), F.log10((F.col("n") + BASE_WEIGHT) / (total + BASE_WEIGHT * (distinct + 1)))
+    parts = counts.select("key", "n", root.alias("value"), base.alias("base"))
+    # Sequences of one length: without their first word (`suffix`), and the probability of their last word after the others.
+    known = counts.where(F.col("n") >= LEAST_COUNT).select(
+        "key", F.lit(0).cast("bigint").alias("suffix"), (F.col("key") != END_HASH).alias("goes_on"), "n", root.alias("log_prob")
+    )
+    for depth in range(1, MAX_DEPTH + 1):
+        contexts = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT))
+        if contexts.isEmpty():
+            break
+        states, known = _longer_sequences(
+            _next_counts(docs, text_col, depth, KeyFilter.over(contexts), KeyFilter.over(known)).where(F.col("n") >= LEAST_COUNT), contexts, known
+        )
+        no_base = F.lit(None).cast("double").alias("base")
+        parts = parts.unionByName(states.select(F.col("context").alias("key"), F.lit(0).alias("n"), F.col("backoff").alias("value"), no_base))
+        parts = parts.unionByName(known.where("gain is not null").select("key", "n", F.col("gain").alias("value"), no_base))
+    values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("base").alias("base")).checkpoint()
+    # The most frequent: those above the lowest count that at most `frequent_words` reach.
+    grade = F.floor(F.log2(F.greatest("n", F.lit(1))) * 8)
     lowest, reached = None, 0
-    for row in counts.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).toLocalIterator():
+    for row in values.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).toLocalIterator():
         reached += row["count"]
         if reached > frequent_words:
             break
         lowest = row.grade
     frequent = grade >= lowest if lowest is not None else F.lit(False)
-    top = counts.where(frequent).orderBy("word").toArrow()
-    words = top.column("word").to_pylist()
-    nothing = np.empty(0, np.int64)
-    tree = SuffixTree(
-        {word: i for i, word in enumerate(words)}, top.column("n").to_numpy().astype(np.int64), max(1, total), distinct,
-        min(0.9, once / max(1, once + 2 * twice)) or DISCOUNT, nothing, nothing, np.zeros(1, np.int64), np.ones(1, bool), np.zeros(1), nothing, np.empty(0),
-    )
-    least, context = max(LEAST_COUNT, LEAST_SHARE * total), max(4 * LEAST_COUNT, CONTEXT_SHARE * total)
-    ids = np.flatnonzero(tree.known >= context)
-    ids = ids[ids != tree.words.get(END, -1)]
-    new = _add_contexts(tree, ids, np.zeros(len(ids), np.int64))
-    sizes = dict(zip(new.tolist(), tree.known[ids].tolist()))
-    for depth in range(1, MAX_DEPTH + 1):
-        if not len(new):
-            break
-        pairs = _next_counts(docs, text_col, tree, depth, least).where(F.col("n") >= least).toArrow()
-        keys, n = pairs.column("pair").to_numpy().astype(np.int64), pairs.column("n").to_numpy().astype(np.int64)
-        _test_states(tree, sizes, keys, n)
-        longer = (n >= context) & (keys % tree.width != tree.words.get(END, -1))
-        keys, n = keys[longer], n[longer]
-        # The suffix of a longer context: the same last words, one less; frequent enough because the context is.
-        at, hit = tree._find(tree.contexts, _suffix_key(tree, keys))
-        suffix = np.where(hit, tree.states[at], 0)
-        suffix = np.where(tree.retained[suffix], suffix, tree.suffix[suffix])
-        new = _add_contexts(tree, keys, suffix) if depth < MAX_DEPTH else nothing
-        sizes = dict(zip(new.tolist(), n.tolist()))
-    return tree, counts.where(~frequent)
+    top = values.where(frequent).orderBy("key").toArrow()
+    columns = [top.column(name).to_numpy() for name in ("key", "value", "base")]
+    return SuffixTree(*columns, KeyFilter.over(values), total, distinct, discount), values.where(~frequent).select("key", "value", "base")
+
 
+def _longer_sequences(pairs: DataFrame, contexts: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The retained ones of ``contexts`` with the log10 weight of their suffix (``backoff``), and the sequences that ``pairs`` make with them.
 
-def _suffix_key(tree: SuffixTree, keys: np.ndarray) -> np.ndarray:
-    """Key of the context without its first word."""
-    return tree.suffix[keys // tree.width] * tree.width + keys % tree.width
+    A context is retained if its next words diverge from those of its suffix.
+    Its sequences then have a ``gain``: the log10 probability of the last word
+    over what the suffix gives it.
+    """
+    sized = pairs.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("size"), F.col("suffix").alias("_suffix")), "context")
+    compared = (
+        sized.withColumn("suffix", longer(F.col("_suffix"), F.col("word")))
+        .join(known.select(F.col("key").alias("suffix"), F.col("log_prob").alias("shorter")), "suffix")
+        .select("context", "word", "n", "size", "suffix", "shorter", ((F.col("n") - DISCOUNT) / F.col("size")).alias("p"), F.pow(F.lit(10.0), "shorter").alias("q"))
+        .checkpoint()
+    )
+    rest = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-9))
+    states = (
+        compared.groupBy("context")
+        .agg(F.first("size").alias("size"), F.count("*").alias("words"), rest("p").alias("p"), rest("q").alias("q"), F.sum(F.col("p") * F.ln(F.col("p") / F.col("q"))).alias("seen"))
+        .where(2 * F.col("size") * (F.col("seen") + F.col("p") * F.ln(F.col("p") / F.col("q"))) > F.col("words") * F.ln("size"))
+        .select("context", F.log10(F.col("p") / F.col("q")).alias("backoff"))
+        .checkpoint()
+    )
+    own = F.when(F.col("backoff").isNotNull(), F.log10("p"))
+    return states, compared.join(states, "context", "left").select(
+        longer(F.col("context"), F.col("word")).alias("key"), "suffix", (F.col("word") != END_HASH).alias("goes_on"), "n",
+        F.coalesce(own, "shorter").alias("log_prob"), (own - F.col("shorter") - F.col("backoff")).alias("gain"),
+    ).checkpoint()
 
 
 def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
@@ -256,26 +281,25 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Col
     of its words alone with 0.5 added to every count.  A null text counts as
     empty: its end is its only token.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    fields = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "tree": pa.float64(), "rare": pa.list_(pa.binary())}
+    shared, hashes = docs.sparkSession.sparkContext.broadcast(tree), WordHashes()
+    fields = ["n_tokens", "n_known", "base", "tree", "rest"]
 
-    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, tree: double, rare: array<binary>>")
+    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, tree: double, rest: array<bigint>>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = [*zip(*(shared.value.score(text.as_py()) for text in texts))] or [[]] * len(fields)
-        return pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(found, fields.values())], [*fields])
+        return pa.StructArray.from_arrays([pa.array(values) for values in shared.value.score(texts, hashes)], fields)
 
     rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), scored(F.col(text_col)).alias("s")).checkpoint()
-    n = F.coalesce("n", F.lit(0))
-    root = F.when(n > 0, n - tree.discount).otherwise(max(1, tree.distinct) * tree.discount) / tree.total
-    missing = (
-        rows.select("row", F.explode("s.rare").alias("word")).join(others, "word", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("known"), F.sum(F.log10((n + BASE_WEIGHT) / (tree.total + BASE_WEIGHT * (tree.distinct + 1)))).alias("base"),
-            F.sum(F.log10(root)).alias("root"),
-        )
+    found = (
+        rows.select("row", F.explode("s.rest").alias("key")).join(others, "key")
+        .groupBy("row").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
     )
     zero = F.lit(0.0)
-    return rows.join(missing, "row", "left").select(
-        "kept.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("s.base") + F.coalesce("base", zero)).alias("base_score"), (F.col("s.tree") + F.coalesce("root", zero)).alias("score"),
+    n_known = F.col("s.n_known") + F.coalesce("known", F.lit(0))
+    unseen = F.col("s.n_tokens") - n_known
+    unseen_base = float(np.log10(BASE_WEIGHT / (tree.total + BASE_WEIGHT * (tree.distinct + 1))))
+    unseen_root = float(np.log10(max(1, tree.distinct) * tree.discount / tree.total))
+    return rows.join(found, "row", "left").select(
+        "kept.*", "s.n_tokens", n_known.alias("n_known"),
+        (F.col("s.base") + F.coalesce("base", zero) + unseen * unseen_base).alias("base_score"),
+        (F.col("s.tree") + F.coalesce("value", zero) + unseen * unseen_root).alias("score"),
     )

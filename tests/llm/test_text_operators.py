@@ -231,6 +231,42 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert {tuple(r) for r in mixing.mix_sizes(frame.repartition(9)).collect()} == {tuple(r) for r in got}
 
 
+def suffix_tree_of(texts: list[str]):
+    """The suffix tree of ``texts`` from plain dictionaries: its log10 probability of a word after a context, and the retained contexts."""
+    follow: dict[tuple, Counter] = defaultdict(Counter)
+    for text in texts:
+        words = [*low(text).split(), b"\n"]
+        for i, word in enumerate(words):
+            for depth in range(min(i, suffix_tree.MAX_DEPTH) + 1):
+                follow[tuple(words[i - depth : i])][word] += 1
+    root = follow[()]
+    total, grades = sum(root.values()), Counter(root.values())
+    discount = min(0.9, grades[1] / max(1, grades[1] + 2 * grades[2])) or 0.5
+    states: dict[tuple, tuple[dict, float]] = {(): ({w: math.log10((n - discount) / total) for w, n in root.items()}, math.log10(len(root) * discount / total))}
+
+    def log_prob(context: tuple, word: bytes) -> float:
+        if context not in states:
+            return log_prob(context[1:], word)
+        own, rest = states[context]
+        return own[word] if word in own else rest + (log_prob(context[1:], word) if context else 0)
+
+    for context in sorted(follow, key=len)[1:]:
+        size = sum(follow[context].values())
+        own = {w: (n - 0.5) / size for w, n in follow[context].items() if n >= 5}
+        if size < 20 or not own:
+            continue
+        shorter = {w: 10 ** log_prob(context[1:], w) for w in own}
+        p, q = max(1 - sum(own.values()), 1e-9), max(1 - sum(shorter.values()), 1e-9)
+        if 2 * size * (sum(own[w] * math.log(own[w] / shorter[w]) for w in own) + p * math.log(p / q)) > len(own) * math.log(size):
+            states[context] = {w: math.log10(x) for w, x in own.items()}, math.log10(p / q)
+    return log_prob, [*states]
+
+
+def text_log_prob(text: str | None, log_prob) -> float:
+    words = [*low(text).split(), b"\n"]
+    return sum(log_prob(tuple(words[max(0, i - suffix_tree.MAX_DEPTH) : i]), word) for i, word in enumerate(words))
+
+
 def test_suffix_tree_scores(spark, docs, none):
     random.seed(8)
     follows = {"sun": "rises", "rises": "early", "early": "today", "today": "sun"}
@@ -250,12 +286,28 @@ def test_suffix_tree_scores(spark, docs, none):
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in counts for w in words))
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words), rel_tol=1e-9)
     assert all(got[i].score > got[i].base_score + 10 for i in range(200, 300))  # order is learned
-    known = np.arange(tree.width)
-    for state in np.flatnonzero(tree.retained):
-        total = (10 ** tree.log_prob(np.full(len(known), state), known)).sum()
-        assert 0.9 < total <= 1 + 1e-6
+    log_prob, contexts = suffix_tree_of([t for i, t in rows if i < 200])
+    assert {len(c) for c in contexts} >= {0, 1}
+    for context in contexts:
+        assert 0.9 < sum(10 ** log_prob(context, w) for w in counts) <= 1 + 1e-6
+    for i, t in rows:
+        assert math.isclose(got[i].score, text_log_prob(t, log_prob), rel_tol=1e-9)
     assert suffix_tree.score(docs, tree, others, "doc_id").count() == docs.count()
     small, rest = suffix_tree.train(frame.where("doc_id < 200"), frequent_words=2)
     assert math.isclose(suffix_tree.score(frame, small, rest, "doc_id").agg(F.sum("base_score")).first()[0], sum(r.base_score for r in got.values()))
     empty, nothing = suffix_tree.train(none)
     assert suffix_tree.score(docs, empty, nothing, "doc_id").count() == docs.count()
+    halves = {r.doc_id: r.score for r in suffix_tree.score(frame, small, rest, "doc_id").collect()}
+    assert all(math.isclose(halves[i], r.score, rel_tol=1e-9) for i, r in got.items())
+
+
+def test_word_order_is_learned_however_large_the_corpus(spark):
+    random.seed(3)
+    common = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(random.choices(common, k=1000)) for _ in range(400)] + ["rare pair of words"] * 24
+    frame = spark.createDataFrame([*enumerate(texts), (900, "a rare pair of words")], "doc_id long, text string")
+    tree, others = suffix_tree.train(frame.where("doc_id < 900"))
+    got = suffix_tree.score(frame.where("doc_id = 900"), tree, others, "doc_id").first()
+    assert got.score > got.base_score + 10
+    log_prob, contexts = suffix_tree_of(texts)
+    assert (b"rare",) in contexts and math.isclose(got.score, text_log_prob("a rare pair of words", log_prob), rel_tol=1e-9)
