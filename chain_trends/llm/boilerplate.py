@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from chain_trends.llm.common import small_side, text_or_empty
 
-MAX_SHARE = 0.3
-MIN_PAGES = 3
+# Templates rarely stand on all pages of a site: the sentence that most sites share is typically on an eighth of a
+# site's pages, other repeated sentences on 4 to 7 %, while nearly nine of ten lines are on a single page.
+MAX_SHARE = 0.05
+MIN_PAGES = 3  # on a small site, two pages may share a line by chance
+BROADCAST_HOSTS = 8_000  # each with a list of lines
 
 
 def host_of(url: Column) -> Column:
@@ -60,7 +63,7 @@ def without_boilerplate(
         .groupBy("_host").agg(F.collect_list("line").alias("_common")).checkpoint()
     )
     kept = F.filter(lines, lambda line: ~F.array_contains("_common", line))
-    joined = pages.join(small_side(common), F.col(host_col) == F.col("_host"), "left")
+    joined = pages.join(small_side(common, BROADCAST_HOSTS), F.col(host_col) == F.col("_host"), "left")
     changed = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("_common").isNull() | F.col(text_col).isNull(), 0).otherwise(F.size(lines) - F.size(kept))
     return joined.withColumn("dropped_lines", dropped).withColumn(text_col, changed).drop("_host", "_common")

@@ -159,6 +159,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert {(3, "body 3\n", 2), (20, "menu", 0), (40, "menu", 0), (41, None, 0), (42, "menu", 0)} <= texts
 
 
+def test_lines_on_an_eighth_of_a_site_are_boilerplate(spark):
+    text = lambda i: "\n".join([f"body {i}"] + ["Subscribe to our letter."] * (i % 8 == 0) + ["A quoted line."] * (i % 33 == 1))
+    rows = [(i, "large.example", text(i)) for i in range(160)] + [(200 + i, "small.example", text(i)) for i in range(16)]
+    got = {r.page_id: (r.text, r.dropped_lines) for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()}
+    assert got[8] == ("body 8", 1) and sum(n for _, n in got.values()) == 20
+    assert got[1] == ("body 1\nA quoted line.", 0)  # on 3 % of the pages
+    assert got[208] == ("body 8\nSubscribe to our letter.", 0)  # on two pages only
+
+
 def test_page_text(spark):
     html = '<html><style>p{}</style><body><h1>Title</h1><p>One <b>two</b></p><script>var x;</script> tail'
     assert spark.range(1).select(boilerplate.page_text(F.lit(html))).first()[0] == "Title\nOne\ntwo\ntail"
