@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, mixing, sharding, simhash, suffix_tree, toxicity
+from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, lexical_search, mixing, sharding, simhash, suffix_tree, toxicity
 from chain_trends.llm.common import small_batches, text_or_empty
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -118,3 +118,8 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that best match each benchmark item, to see where benchmark texts stand in the corpus."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
