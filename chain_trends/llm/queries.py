@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, lexical_search, mixing, sharding, simhash, suffix_tree, toxicity
+from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, lexical_search, mixing, secret_scan, sharding, simhash, suffix_tree, toxicity
 from chain_trends.llm.common import small_batches, text_or_empty
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -123,3 +123,12 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that best match each benchmark item, to see where benchmark texts stand in the corpus."""
     return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets, with a digest of those told by their form."""
+    found = secret_scan.secrets(documents(spark, folder))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    by_form = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(count, secret_scan.FORMS), F.sha2(text(by_form), 256).alias("base_sha256"), text("spans").alias("spans"))
