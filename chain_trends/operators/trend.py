@@ -77,15 +77,17 @@ def repeated_key_error(label: str = "trend") -> Column:
     )
 
 
+def once_in_both(also: Column, fail_on_repeats: bool = True) -> Column:
+    """Whether a contract has one group in each window and meets ``also``; a repeated key fails the job first."""
+    keep = (F.col("current_groups") == 1) & (F.col("previous_groups") == 1) & also
+    if not fail_on_repeats:
+        return keep
+    return F.when((F.col("current_groups") > 1) | (F.col("previous_groups") > 1), repeated_key_error()).otherwise(keep)
+
+
 def growing(pairs: DataFrame, denominator: str = "txns_previous", fail_on_repeats: bool = True) -> DataFrame:
     """Add growth, keep contracts present once in both windows with positive account growth."""
-    with_growth = pairs.withColumns(trend_growth(denominator))
-    in_both = (F.col("current_groups") == 1) & (F.col("previous_groups") == 1)
-    keep = in_both & (F.col("accounts_percentage_growth") > 0)
-    if fail_on_repeats:
-        repeated = (F.col("current_groups") > 1) | (F.col("previous_groups") > 1)
-        keep = F.when(repeated, repeated_key_error()).otherwise(keep)
-    return with_growth.where(keep)
+    return pairs.withColumns(trend_growth(denominator)).where(once_in_both(F.col("accounts_percentage_growth") > 0, fail_on_repeats))
 
 
 def ranked(df: DataFrame, partition: tuple[str, ...] = ("chain",)) -> DataFrame:
