@@ -19,7 +19,11 @@ from chain_trends.sources.tables import read_table
 
 NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 MIN_ACCOUNTS = 5
-STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+ANY_SIZE = str(2**31 - 1)
+STRICT_JSON = {
+    "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
+    "maxStringLen": ANY_SIZE, "maxNumLen": ANY_SIZE, "maxNestingDepth": ANY_SIZE,
+}
 MEASURES = ("txns", "active_accounts", "gas_spend")
 ENTRY_FIELDS = ("contract", "created_at", *MEASURES, *[f"{name}_previous" for name in MEASURES])
 
@@ -27,24 +31,41 @@ ENTRY_FIELDS = ("contract", "created_at", *MEASURES, *[f"{name}_previous" for na
 def _json_valid(body: Column) -> Column:
     """True when ``body`` is exactly one JSON value.
 
-    The parser ignores what follows the first complete value, so the body is
-    parsed as an array's first item with its own digest as the second: only
-    one whole value leaves exactly these two.
+    The parser ignores what follows the first complete value and skips
+    fields that are not asked for.  So the body is put before its own digest
+    in an object, once as it is and once in brackets.  Only one whole value
+    leaves the digest in its place both times: several values need the
+    brackets, a further field must not have them.
     """
     digest = F.md5(body)
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON)
-    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == digest), F.lit(False))
+
+    def leaves_digest(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"body":{before}'), body, F.lit(f'{after},"digest":"'), digest, F.lit('"}'))
+        return F.from_json(wrapped, "digest string", STRICT_JSON)["digest"] == digest
+
+    return F.coalesce(leaves_digest("", "") & leaves_digest("[", "]"), F.lit(False))
+
+
+def _entry_texts(body: Column) -> Column:
+    """The text of every entry of ``results``; only objects begin with a brace.
+
+    Entries come without the quotes of a text, so a text that itself begins
+    with a brace gets a letter before it first.  Objects nested too deep for
+    Spark to copy (over 1,000 levels) are NULL.
+    """
+    marked = F.regexp_replace(body, r'([\[,]\s*")(\s*\{)', "$1x$2")
+    read = lambda text, entry: F.from_json(text, f"results array<{entry}>", STRICT_JSON)["results"]
+    return F.coalesce(read(marked, "string"), F.transform(read(body, "struct<` `: string>"), lambda _: F.lit(None).cast("string")))
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``reason`` (NULL when usable) and ``results``, the JSON text of every entry."""
-    results = F.from_json("body", "results array<string>", STRICT_JSON)["results"]
+    """Responses with ``reason`` (NULL when usable) and ``results``, the text of every entry."""
     reason = (
         F.when(~F.coalesce(F.col("status_code") == 200, F.lit(False)), "status")
         .when(~_json_valid(F.col("body")), "not_json")
-        .when(results.isNull(), "no_results")
+        .when(F.col("results").isNull(), "no_results")
     )
-    return responses.withColumn("results", results).withColumn("reason", reason)
+    return responses.withColumn("results", _entry_texts(F.col("body"))).withColumn("reason", reason)
 
 
 def payload_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -89,7 +110,8 @@ def usable_entries(responses: DataFrame) -> DataFrame:
     """
     usable = parsed_responses(responses).where(F.col("reason").isNull())
     keys = ["response_id", "fetch_id", "chain", "window_minutes", "side"]
-    entry = F.from_json("entry", ", ".join(f"{name} variant" for name in ENTRY_FIELDS), STRICT_JSON)
+    fields = ", ".join(f"{name} variant" for name in ENTRY_FIELDS)
+    entry = F.from_json(F.when(F.startswith("entry", F.lit("{")), F.col("entry")), fields, STRICT_JSON)
     entries = usable.select(*keys, F.posexplode_outer("results").alias("position", "entry")).withColumn("e", entry)
 
     def measure(name: str, read) -> Column:
@@ -119,7 +141,10 @@ def payload_trend(spark: SparkSession, folder: str, output: str | None = None) -
     with the side, to ``<output>/failed_fetches``.
     """
     output = output or new_work_dir(spark, "payload_trend")
-    kept = payload_results(spark, folder).where((F.col("active_accounts") > MIN_ACCOUNTS) & F.col("contract").isNotNull())
+    # Stored first: conditions on parsed values would otherwise parse every entry again for each of them.
+    entries = payload_results(spark, folder)
+    entries.write.parquet(f"{output}/entries")
+    kept = spark.read.schema(entries.schema).parquet(f"{output}/entries").where((F.col("active_accounts") > MIN_ACCOUNTS) & F.col("contract").isNotNull())
     values = F.struct("chain", "window_minutes", *MEASURES, "created_at")
     sides = ("current", "previous")
     both = kept.groupBy("fetch_id", "contract").agg(

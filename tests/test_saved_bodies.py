@@ -33,6 +33,8 @@ def test_reasons(spark):
         "": "not_json",
         None: "not_json",
         "1, 2": "not_json",
+        '{"results": []}, "more": 1': "not_json",
+        '{"results": []}], "more": [1': "not_json",
         '{"results": [NaN]}': "not_json",
         '[{"results": []}]': "no_results",
         '{"results": null}': "no_results",
@@ -43,6 +45,27 @@ def test_reasons(spark):
     assert [r[0] for r in found.collect()] == list(bodies.values())
 
 
+@pytest.mark.parametrize("depth", [900, 1100, 5000])
+def test_bodies_of_any_depth_are_usable(spark, depth):
+    deep, entry = "[" * depth + "]" * depth, '{"contract": "0xa", "txns": 5}'
+    bodies = [f'{{"other": {deep}, "results": [{entry}]}}', f'{{"results": [{{"other": {deep}}}, {entry}]}}', f'{{"results": [{entry}]}}' + "]" * depth]
+    found = parsed_responses(responses(spark, *bodies)).orderBy("response_id").select("reason", F.size("results")).collect()
+    assert [r[0] for r in found] == [None, None, "not_json"] and [r[1] for r in found[:2]] == [1, 2]
+    assert rows_of(usable_entries(responses(spark, *bodies)).where("response_id = 0").select("contract", "txns")) == [("0xa", 5)]
+
+
+def test_long_numbers_are_valid(spark):
+    body = f'{{"results": [{{"txns": {"1" * 1100}, "active_accounts": 7}}]}}'
+    assert rows_of(usable_entries(responses(spark, body)).select("txns", "active_accounts")) == [(None, 7)]
+
+
+def test_only_objects_fill_columns(spark):
+    inner = r'{\"contract\": \"0xa\", \"txns\": 5}'
+    entries = [f'"{inner}"', f'" {inner}"', '[{"contract": "0xa", "txns": 5}]', '"{}"', "{}", '{"contract": "{x", "txns": 6}', f'{{"contract": "a,\\"{{", "txns": 7}}']
+    found = usable_entries(responses(spark, '{"results": [' + ", ".join(entries) + "]}")).orderBy("position").select("contract", "txns")
+    assert rows_of(found) == [(None, None)] * 5 + [("{x", 6), ('a,"{', 7)]
+
+
 def test_whole_numbers_are_exact(spark):
     numbers = ["9007199254740993", "9223372036854775807", "9223372036854775808", "5.0", "5.5", '"7"', "1e3", "null", "true"]
     body = '{"results": [' + ", ".join(f'{{"txns": {n}}}' for n in numbers) + ', 5, "x", null]}'
