@@ -112,9 +112,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a suffix tree learned from four fifths of them."""
-    docs = documents(spark, folder)
-    tree, others = suffix_tree.train(docs.where(_fold(5) != 1))
-    found = suffix_tree.score(docs, tree, others, "doc_id", (_fold(5) == 1).alias("held_out"))
+    docs = suffix_tree.hashed(documents(spark, folder), "doc_id", (_fold(5) == 1).alias("held_out"))
+    tree, others = suffix_tree.train(docs.where(~F.col("held_out")), "words")
+    found = suffix_tree.score(docs, tree, others, "doc_id", "held_out", text_col="words")
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

@@ -1,12 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree's states are contexts: the last words before the next one.  A
-context is considered if it is seen often enough to tell what follows it, and
-retained if what follows it differs from what follows its own suffix by more
-than chance.  Next-word distributions are smoothed by absolute discounting:
-what is taken from seen words goes to the distribution of the shorter context,
-and at the root to words never seen.  Every word is scored in the state of the
-longest retained suffix before it.
+context is retained if what follows it differs from what follows its own
+suffix by more than chance.  The tree grows by one word at a time, for as long
+as longer contexts still tell more: a longer context is considered if it is
+seen often enough to tell what follows it, its suffix was retained, and it was
+considered without its last word.  Next-word distributions are smoothed by
+absolute discounting: what is taken from seen words goes to the distribution
+of the shorter context, and at the root to words never seen.
+Every word is scored in the state of the longest retained suffix before it.
 
 The least counts are fixed numbers, so the tree grows with the text it learned
 from, and lives in a distributed table.  This works because a text's score is a
@@ -14,32 +16,41 @@ sum over its word sequences: a sequence adds its weight as a context, and what
 its last word gains in probability by the words before it.  The most frequent
 sequences are sent to every task; all others are joined with the table.
 
-Words and sequences are known by 64-bit hashes.
+Most pairs of a context and a next word are rare.  Before pairs are shuffled
+to be counted, each adds to one of many small counters, which are merged over
+all tasks.  A counter never holds less than the count of each of its pairs, so
+pairs whose counter stays low are left out, and the counts of all others are
+exact.
+
+Words and sequences are known by 64-bit hashes, which are stored once for all
+passes over the texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chain_trends.session import new_work_dir
+
 END = b"\n"  # no word holds white space
-MAX_DEPTH = 3
 LEAST_COUNT = 5  # of a context and next word together
 CONTEXT_COUNT = 4 * LEAST_COUNT
 DISCOUNT = 0.5
-FREQUENT_WORDS = 200_000
+FREQUENT = 800_000  # words and sequences that every task knows
 HELD_WORDS = 400_000
 HELD_PAIRS = 1 << 21
 BASE_WEIGHT = 0.5
 TURN = 21
 FILTER_BITS = (1 << 16, 1 << 29)  # least and most
+BLOCK = 1 << 16  # counters that are merged together
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -58,19 +69,36 @@ class WordHashes(dict):
         self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
         return number
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the words of all ``texts``, one text after the other, and how many each text has."""
-        words, sizes = [], np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            found = tokens(text.as_py())
-            sizes[i] = len(found)
-            words += found
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)), sizes
-
 
 END_HASH = WordHashes()[END]
 
 
+def hashed(docs: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
+    """Columns ``keep`` of ``docs`` and ``words``, the hashes of all words of each text (64 bits each), as a stored table."""
+    hashes = WordHashes()
+
+    @F.arrow_udf("binary")
+    def words(texts: pa.Array) -> pa.Array:
+        found = [tokens(text.as_py()) for text in texts]
+        return pa.array([np.fromiter(map(hashes.__getitem__, own), np.int64, len(own)).tobytes() for own in found], pa.binary())
+
+    path, table = new_work_dir(docs.sparkSession, "hashed-words"), docs.select(*keep, words(F.col(text_col)).alias("words"))
+    table.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _stored(docs: DataFrame, column: str, *keep: str | Column) -> DataFrame:
+    """``docs`` with the column ``words``, which is either ``column`` already or hashed from its texts."""
+    if dict(docs.dtypes)[column] == "binary":
+        return docs.select(*keep, F.col(column).alias("words"))
+    return hashed(docs, *keep, text_col=column)
+
+
+def _all_words(texts: pa.Array) -> np.ndarray:
+    """The hashes of the words of all ``texts``, one text after the other."""
+    return np.frombuffer(b"".join(texts.to_pylist()), np.int64)
+
+
 def longer(sequence, word):
     """Hash of a sequence followed by a word, for arrays and columns."""
     if isinstance(sequence, Column):
@@ -95,12 +123,16 @@ class KeyFilter:
 
     bits: np.ndarray
 
+    @staticmethod
+    def size_for(keys: int) -> int:
+        least, most = FILTER_BITS
+        return min(most, max(least, 1 << (16 * keys).bit_length()))
+
     @classmethod
     def over(cls, table: DataFrame) -> KeyFilter:
-        least, most = FILTER_BITS
-        size = min(most, max(least, 1 << (16 * table.count()).bit_length()))
-        place = F.col("key").bitwiseAND(F.lit(size - 1))
-        found = table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        size = cls.size_for(table.count())
+        places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 65 - size.bit_length()))
+        found = table.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
             F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")
         ).toArrow()
         bits = np.zeros(size >> 6, np.int64)
@@ -108,7 +140,10 @@ class KeyFilter:
         return cls(bits.view(np.uint64))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys.view(np.uint64) & np.uint64(64 * len(self.bits) - 1)
+        keys, size = keys.view(np.uint64), 64 * len(self.bits)
+        return self._set(keys & np.uint64(size - 1)) & self._set(keys >> np.uint64(65 - size.bit_length()))
+
+    def _set(self, place: np.ndarray) -> np.ndarray:
         return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -116,58 +151,104 @@ def _batch(columns: dict[str, np.ndarray | list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns.values()], [*columns])
 
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``key, n`` of every word over all of ``docs``, counted within tasks first."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``key, n`` of every word over all of ``texts`` (a column of word hashes), counted within tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held, size = [np.empty(0, np.int64)], 0
 
         def counted() -> pa.RecordBatch:
-            hashes = WordHashes()
-            return _batch({"key": [hashes[word] for word in held], "n": [*held.values()]})
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return _batch({"key": keys, "n": n})
 
         for batch in batches:
-            for text in batch.column(0):
-                held.update(tokens(text.as_py()))
-                if len(held) > HELD_WORDS:
-                    yield counted()
-                    held.clear()
-        yield counted()
+            held.append(_all_words(batch.column(0)))
+            size += len(held[-1])
+            if size > HELD_PAIRS:
+                yield counted()
+                held, size = [], 0
+        if held:
+            yield counted()
 
-    return docs.select(text_col).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("words").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _next_counts(docs: DataFrame, text_col: str, depth: int, contexts: KeyFilter, known: KeyFilter) -> DataFrame:
-    """``context, word, n``: how often each word follows each context of ``depth`` words.
+@dataclass
+class PairSource:
+    """Finds every context of ``depth`` words and the word after it.
 
     A pair is left out only if its context surely isn't in ``contexts``, or
     the pair without its first word isn't in ``known``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((contexts, known))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (contexts, known), hashes, held, size = shared.value, WordHashes(), [], 0
-
-        def counted() -> pa.RecordBatch:
-            context, word = np.concatenate([np.empty((2, 0), np.int64), *held], axis=1)
-            _, first, n = np.unique(longer(context, word), return_index=True, return_counts=True)
-            return _batch({"context": context[first], "word": word[first], "n": n})
+    depth: int
+    contexts: KeyFilter
+    known: KeyFilter
 
+    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The keys of many pairs at a time, with their contexts and words."""
+        held, size = [], 0
         for batch in batches:
-            words, _ = hashes.of(batch.column(0))
-            *_, (keys, _), (_, inside) = sequences(words, depth + 1)
+            words = _all_words(batch.column(0))
+            *_, (suffix, _), (keys, inside) = [*sequences(words, self.depth + 1)]
+            context = np.append(np.int64(0), suffix[:-1])
             use = np.flatnonzero(inside)
-            use = use[contexts.may_hold(keys[use - 1])]
-            use = use[known.may_hold(keys[use])]
-            held.append(np.stack([keys[use - 1], words[use]]))
+            use = use[self.contexts.may_hold(context[use])]
+            use = use[self.known.may_hold(suffix[use])]
+            held.append(np.stack([keys[use], context[use], words[use]]))
             size += len(use)
             if size > HELD_PAIRS:
-                yield counted()
+                yield np.concatenate(held, axis=1)
                 held, size = [], 0
-        yield counted()
+        if held:
+            yield np.concatenate(held, axis=1)
+
 
-    pairs = docs.select(text_col).mapInArrow(count, "context bigint, word bigint, n bigint")
-    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
+def _frequent_pairs(texts: DataFrame, source: PairSource, words: int) -> np.ndarray:
+    """Counters by the low bits of a pair's key, one bit each: whether the pairs of a counter are together seen often enough."""
+    size, shared = KeyFilter.size_for(words // 8), texts.sparkSession.sparkContext.broadcast(source)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, *_ in shared.value.pairs(batches):
+            cells, n = np.unique(keys & np.int64(size - 1), return_counts=True)
+            ends = np.searchsorted(cells, np.arange(0, size + 1, BLOCK))
+            full = np.flatnonzero(np.diff(ends))
+            places, counts = (cells % BLOCK).astype(np.uint16), np.minimum(n, LEAST_COUNT).astype(np.uint8)
+            cut = lambda values: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in full], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), cut(places), cut(counts)], ["block", "places", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                own = total.setdefault(block, np.zeros(BLOCK, np.uint8))
+                places = np.frombuffer(places, np.uint16)
+                own[places] = np.minimum(own[places] + np.frombuffer(counts, np.uint8), LEAST_COUNT)
+        bits = [np.packbits(own >= LEAST_COUNT, bitorder="little").tobytes() for own in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array(bits, pa.binary())], ["block", "bits"])
+
+    parts = texts.select("words").mapInArrow(count, "block bigint, places binary, counts binary")
+    often = np.zeros((size // BLOCK, BLOCK // 8), np.uint8)
+    for row in parts.repartition("block").mapInArrow(merge, "block bigint, bits binary").toLocalIterator():
+        often[row.block] = np.frombuffer(row.bits, np.uint8)
+    return often.ravel()
+
+
+def _next_counts(texts: DataFrame, source: PairSource, words: int) -> DataFrame:
+    """``context, word, n`` for pairs seen at least ``LEAST_COUNT`` times among ``words`` words."""
+    often = _frequent_pairs(texts, source, words)
+    shared = texts.sparkSession.sparkContext.broadcast((source, often))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, often = shared.value
+        for keys, context, word in source.pairs(batches):
+            cell = keys & np.int64(8 * len(often) - 1)
+            use = np.flatnonzero(often[cell >> 3] >> (cell & 7).astype(np.uint8) & 1)
+            _, first, n = np.unique(keys[use], return_index=True, return_counts=True)
+            yield _batch({"context": context[use[first]], "word": word[use[first]], "n": n})
+
+    pairs = texts.select("words").mapInArrow(count, "context bigint, word bigint, n bigint")
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
 @dataclass
@@ -181,14 +262,15 @@ class SuffixTree:
     total: int
     distinct: int
     discount: float  # of the root
+    longest: int  # words in a sequence
 
-    def score(self, texts: pa.Array, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """For each text: words, how many are frequent, their base score, the score of all frequent sequences, and the keys to look up."""
-        words, sizes = hashes.of(texts)
+        words, sizes = _all_words(texts), pc.binary_length(texts).to_numpy().astype(np.int64) // 8
         text = np.repeat(np.arange(len(sizes)), sizes)
         added = lambda at, values=None: np.bincount(text[at], values, len(sizes))
         known, base, score, rest = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes)), []
-        for length, (keys, inside) in enumerate(sequences(words, MAX_DEPTH + 1), 1):
+        for length, (keys, inside) in enumerate(sequences(words, self.longest), 1):
             use = np.flatnonzero(inside)
             use = use[self.others.may_hold(keys[use])]
             at = np.minimum(np.searchsorted(self.keys, keys[use]), max(0, len(self.keys) - 1))
@@ -203,13 +285,15 @@ class SuffixTree:
         return sizes, known, base, score, lists
 
 
-def train(docs: DataFrame, text_col: str = "text", frequent_words: int = FREQUENT_WORDS) -> tuple[SuffixTree, DataFrame]:
-    """The tree learned from all of ``docs``: its at most ``frequent_words`` most frequent words and sequences, and the table of all others.
+def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) -> tuple[SuffixTree, DataFrame]:
+    """The tree learned from all of ``docs``: its at most ``frequent`` most frequent words and sequences, and the table of all others.
 
+    ``text_col`` holds texts, or their words as :func:`hashed` stores them.
     The table has the ``key`` of each word or sequence, the ``value`` that it
     adds to a text's score, and for words their ``base`` score.
     """
-    counts = word_counts(docs, text_col).checkpoint()
+    texts = _stored(docs, text_col)
+    counts = word_counts(texts).checkpoint()
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
@@ -220,29 +304,29 @@ def train(docs: DataFrame, text_col: str = "text", frequent_words: int = FREQUEN
     known = counts.where(F.col("n") >= LEAST_COUNT).select(
         "key", F.lit(0).cast("bigint").alias("suffix"), (F.col("key") != END_HASH).alias("goes_on"), "n", root.alias("log_prob")
     )
-    for depth in range(1, MAX_DEPTH + 1):
-        contexts = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT))
-        if contexts.isEmpty():
-            break
-        states, known = _longer_sequences(
-            _next_counts(docs, text_col, depth, KeyFilter.over(contexts), KeyFilter.over(known)).where(F.col("n") >= LEAST_COUNT), contexts, known
-        )
+    contexts, longest = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)), 1
+    while not contexts.isEmpty():
+        source = PairSource(longest, KeyFilter.over(contexts), KeyFilter.over(known))
+        states, known = _longer_sequences(_next_counts(texts, source, total), contexts, known)
+        longest += 1
         no_base = F.lit(None).cast("double").alias("base")
         parts = parts.unionByName(states.select(F.col("context").alias("key"), F.lit(0).alias("n"), F.col("backoff").alias("value"), no_base))
         parts = parts.unionByName(known.where("gain is not null").select("key", "n", F.col("gain").alias("value"), no_base))
+        retained = states.select(F.col("context").alias("suffix"))
+        contexts = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)).join(retained, "suffix", "left_semi").checkpoint()
     values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("base").alias("base")).checkpoint()
-    # The most frequent: those above the lowest count that at most `frequent_words` reach.
+    # The most frequent: those above the lowest count that at most `frequent` reach.
     grade = F.floor(F.log2(F.greatest("n", F.lit(1))) * 8)
     lowest, reached = None, 0
     for row in values.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).toLocalIterator():
         reached += row["count"]
-        if reached > frequent_words:
+        if reached > frequent:
             break
         lowest = row.grade
-    frequent = grade >= lowest if lowest is not None else F.lit(False)
-    top = values.where(frequent).orderBy("key").toArrow()
+    chosen = grade >= lowest if lowest is not None else F.lit(False)
+    top = values.where(chosen).orderBy("key").toArrow()
     columns = [top.column(name).to_numpy() for name in ("key", "value", "base")]
-    return SuffixTree(*columns, KeyFilter.over(values), total, distinct, discount), values.where(~frequent).select("key", "value", "base")
+    return SuffixTree(*columns, KeyFilter.over(values), total, distinct, discount, longest), values.where(~chosen).select("key", "value", "base")
 
 
 def _longer_sequences(pairs: DataFrame, contexts: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -279,16 +363,17 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Col
 
     ``score`` is the tree's log10 probability of the text, ``base_score`` that
     of its words alone with 0.5 added to every count.  A null text counts as
-    empty: its end is its only token.
+    empty: its end is its only token.  ``text_col`` holds texts, or their words
+    as :func:`hashed` stores them.
     """
-    shared, hashes = docs.sparkSession.sparkContext.broadcast(tree), WordHashes()
-    fields = ["n_tokens", "n_known", "base", "tree", "rest"]
+    texts = _stored(docs, text_col, F.struct(*keep).alias("kept"))
+    shared, fields = docs.sparkSession.sparkContext.broadcast(tree), ["n_tokens", "n_known", "base", "tree", "rest"]
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, tree: double, rest: array<bigint>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(values) for values in shared.value.score(texts, hashes)], fields)
+    def scored(words: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(values) for values in shared.value.score(words)], fields)
 
-    rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), scored(F.col(text_col)).alias("s")).checkpoint()
+    rows = texts.select("kept", F.monotonically_increasing_id().alias("row"), scored("words").alias("s")).checkpoint()
     found = (
         rows.select("row", F.explode("s.rest").alias("key")).join(others, "key")
         .groupBy("row").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))

@@ -242,13 +242,8 @@ def test_mix_meets_its_targets(spark, docs, none):
 
 def suffix_tree_of(texts: list[str]):
     """The suffix tree of ``texts`` from plain dictionaries: its log10 probability of a word after a context, and the retained contexts."""
-    follow: dict[tuple, Counter] = defaultdict(Counter)
-    for text in texts:
-        words = [*low(text).split(), b"\n"]
-        for i, word in enumerate(words):
-            for depth in range(min(i, suffix_tree.MAX_DEPTH) + 1):
-                follow[tuple(words[i - depth : i])][word] += 1
-    root = follow[()]
+    rows = [[*low(text).split(), b"\n"] for text in texts]
+    root = Counter(word for words in rows for word in words)
     total, grades = sum(root.values()), Counter(root.values())
     discount = min(0.9, grades[1] / max(1, grades[1] + 2 * grades[2])) or 0.5
     states: dict[tuple, tuple[dict, float]] = {(): ({w: math.log10((n - discount) / total) for w, n in root.items()}, math.log10(len(root) * discount / total))}
@@ -259,21 +254,30 @@ def suffix_tree_of(texts: list[str]):
         own, rest = states[context]
         return own[word] if word in own else rest + (log_prob(context[1:], word) if context else 0)
 
-    for context in sorted(follow, key=len)[1:]:
-        size = sum(follow[context].values())
-        own = {w: (n - 0.5) / size for w, n in follow[context].items() if n >= 5}
-        if size < 20 or not own:
-            continue
-        shorter = {w: 10 ** log_prob(context[1:], w) for w in own}
-        p, q = max(1 - sum(own.values()), 1e-9), max(1 - sum(shorter.values()), 1e-9)
-        if 2 * size * (sum(own[w] * math.log(own[w] / shorter[w]) for w in own) + p * math.log(p / q)) > len(own) * math.log(size):
-            states[context] = {w: math.log10(x) for w, x in own.items()}, math.log10(p / q)
+    considered, depth = {()}, 0
+    while considered:  # contexts of one length after the other, for as long as any is worth a look
+        depth, follow = depth + 1, defaultdict(Counter)
+        for words in rows:
+            for i in range(depth, len(words)):
+                context = tuple(words[i - depth : i])
+                if context[1:] in states and context[:-1] in considered:
+                    follow[context][words[i]] += 1
+        follow = {context: counts for context, counts in follow.items() if counts.total() >= 20}
+        considered = {*follow}
+        for context, counts in follow.items():
+            size, own = counts.total(), {w: (n - 0.5) / counts.total() for w, n in counts.items() if n >= 5}
+            if not own:
+                continue
+            shorter = {w: 10 ** log_prob(context[1:], w) for w in own}
+            p, q = max(1 - sum(own.values()), 1e-9), max(1 - sum(shorter.values()), 1e-9)
+            if 2 * size * (sum(own[w] * math.log(own[w] / shorter[w]) for w in own) + p * math.log(p / q)) > len(own) * math.log(size):
+                states[context] = {w: math.log10(x) for w, x in own.items()}, math.log10(p / q)
     return log_prob, [*states]
 
 
 def text_log_prob(text: str | None, log_prob) -> float:
     words = [*low(text).split(), b"\n"]
-    return sum(log_prob(tuple(words[max(0, i - suffix_tree.MAX_DEPTH) : i]), word) for i, word in enumerate(words))
+    return sum(log_prob(tuple(words[max(0, i - 9) : i]), word) for i, word in enumerate(words))
 
 
 def test_suffix_tree_scores(spark, docs, none):
@@ -302,7 +306,7 @@ def test_suffix_tree_scores(spark, docs, none):
     for i, t in rows:
         assert math.isclose(got[i].score, text_log_prob(t, log_prob), rel_tol=1e-9)
     assert suffix_tree.score(docs, tree, others, "doc_id").count() == docs.count()
-    small, rest = suffix_tree.train(frame.where("doc_id < 200"), frequent_words=2)
+    small, rest = suffix_tree.train(frame.where("doc_id < 200"), frequent=2)
     assert math.isclose(suffix_tree.score(frame, small, rest, "doc_id").agg(F.sum("base_score")).first()[0], sum(r.base_score for r in got.values()))
     empty, nothing = suffix_tree.train(none)
     assert suffix_tree.score(docs, empty, nothing, "doc_id").count() == docs.count()
@@ -310,6 +314,25 @@ def test_suffix_tree_scores(spark, docs, none):
     assert all(math.isclose(halves[i], r.score, rel_tol=1e-9) for i, r in got.items())
 
 
+def test_contexts_grow_while_they_tell_more(spark):
+    random.seed(12)
+    texts = []
+    for _ in range(300):  # the sixth word depends on the first alone, which growing word by word does not find
+        first = random.choice(["left", "right"])
+        texts.append(f"{first} one two three four {first}hand " + " ".join(random.choices("abc", k=3)))
+    texts += ["always the very same words in this order again and again " * 3] * 40
+    log_prob, contexts = suffix_tree_of(texts)
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    tree, others = suffix_tree.train(frame)
+    assert tree.longest <= 9
+    for row in suffix_tree.score(frame, tree, others, "doc_id").collect():
+        assert math.isclose(row.score, text_log_prob(texts[row.doc_id], log_prob), rel_tol=1e-9)
+    stored = suffix_tree.hashed(frame, "doc_id")
+    again, rest = suffix_tree.train(stored, "words")
+    found = {tuple(r) for r in suffix_tree.score(stored, again, rest, "doc_id", text_col="words").select("doc_id", "n_tokens").collect()}
+    assert found == {(i, len(t.split()) + 1) for i, t in enumerate(texts)}
+
+
 def test_word_order_is_learned_however_large_the_corpus(spark):
     random.seed(3)
     common = [f"w{i}" for i in range(2000)]
