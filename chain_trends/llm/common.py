@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chain_trends.session import new_work_dir
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 50_000
@@ -20,6 +22,13 @@ def small_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
         spark.conf.set(setting, rows)
 
 
+def stored(table: DataFrame, purpose: str = "text-operators") -> DataFrame:
+    """``table`` written to the shared folder and read back; compressed, unlike a checkpoint."""
+    path = new_work_dir(table.sparkSession, purpose)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 

@@ -38,7 +38,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chain_trends.session import new_work_dir
+from chain_trends.llm.common import stored
 
 END = b"\n"  # no word holds white space
 LEAST_COUNT = 5  # of a context and next word together
@@ -82,12 +82,10 @@ def hashed(docs: DataFrame, *keep: str | Column, text_col: str = "text") -> Data
         found = [tokens(text.as_py()) for text in texts]
         return pa.array([np.fromiter(map(hashes.__getitem__, own), np.int64, len(own)).tobytes() for own in found], pa.binary())
 
-    path, table = new_work_dir(docs.sparkSession, "hashed-words"), docs.select(*keep, words(F.col(text_col)).alias("words"))
-    table.write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(table.schema).parquet(path)
+    return stored(docs.select(*keep, words(F.col(text_col)).alias("words")))
 
 
-def _stored(docs: DataFrame, column: str, *keep: str | Column) -> DataFrame:
+def _with_words(docs: DataFrame, column: str, *keep: str | Column) -> DataFrame:
     """``docs`` with the column ``words``, which is either ``column`` already or hashed from its texts."""
     if dict(docs.dtypes)[column] == "binary":
         return docs.select(*keep, F.col(column).alias("words"))
@@ -117,38 +115,80 @@ def sequences(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.
         yield keys, inside
 
 
+def _batch(columns: dict[str, np.ndarray | list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns.values()], [*columns])
+
+
+def _cells_by_block(cells: np.ndarray, size: int) -> pa.RecordBatch:
+    """How often each of ``size`` counters is in ``cells``, packed by blocks of counters."""
+    cells, n = np.unique(cells, return_counts=True)
+    ends = np.searchsorted(cells, np.arange(0, size + 1, BLOCK))
+    full = np.flatnonzero(np.diff(ends))
+    places, counts = (cells % BLOCK).astype(np.uint16), np.minimum(n, LEAST_COUNT).astype(np.uint8)
+    cut = lambda values: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in full], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), cut(places), cut(counts)], ["block", "places", "counts"])
+
+
+def _reached(cells: DataFrame, size: int, least: int) -> np.ndarray:
+    """One bit for each of ``size`` counters: whether it comes to ``least`` (at most ``LEAST_COUNT``) over all packed ``cells``."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                own = total.setdefault(block, np.zeros(BLOCK, np.uint8))
+                places = np.frombuffer(places, np.uint16)
+                own[places] = np.minimum(own[places] + np.frombuffer(counts, np.uint8), LEAST_COUNT)
+        bits = [np.packbits(own >= least, bitorder="little").tobytes() for own in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array(bits, pa.binary())], ["block", "bits"])
+
+    bits = np.zeros((size // BLOCK, BLOCK // 8), np.uint8)
+    for row in cells.repartition("block").mapInArrow(merge, "block bigint, bits binary").toLocalIterator():
+        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+CELLS = "block bigint, places binary, counts binary"
+
+
+def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def size_for(keys: int) -> int:
+    """How many bits or counters serve ``keys`` keys; bounded, so that many more keys are told apart less well."""
+    least, most = FILTER_BITS
+    return min(most, max(least, 1 << (16 * keys).bit_length()))
+
+
 @dataclass
 class KeyFilter:
-    """Tells keys that are surely not in a table; of bounded size, so with more keys it only tells fewer."""
+    """Tells keys that are surely not in a table."""
 
     bits: np.ndarray
 
-    @staticmethod
-    def size_for(keys: int) -> int:
-        least, most = FILTER_BITS
-        return min(most, max(least, 1 << (16 * keys).bit_length()))
-
     @classmethod
     def over(cls, table: DataFrame) -> KeyFilter:
-        size = cls.size_for(table.count())
-        places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 65 - size.bit_length()))
-        found = table.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")
-        ).toArrow()
-        bits = np.zeros(size >> 6, np.int64)
-        bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-        return cls(bits.view(np.uint64))
+        size = size_for(table.count())
 
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        keys, size = keys.view(np.uint64), 64 * len(self.bits)
-        return self._set(keys & np.uint64(size - 1)) & self._set(keys >> np.uint64(65 - size.bit_length()))
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys = [batch.column(0).to_numpy() for batch in batches]
+            if keys:
+                yield _cells_by_block(np.concatenate(cls.places(np.concatenate(keys), size)), size)
 
-    def _set(self, place: np.ndarray) -> np.ndarray:
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return cls(_reached(table.select("key").mapInArrow(mark, CELLS), size, 1))
 
+    @staticmethod
+    def places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Two bits for each key, from its low and its high end."""
+        return keys & np.int64(size - 1), (keys.view(np.uint64) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
-def _batch(columns: dict[str, np.ndarray | list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns.values()], [*columns])
+    def among(self, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Those of the positions ``at`` whose key may be in the table."""
+        low, _ = self.places(keys[at], size := 8 * len(self.bits))
+        at = at[_is_set(self.bits, low)]
+        _, high = self.places(keys[at], size)
+        return at[_is_set(self.bits, high)]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -192,9 +232,7 @@ class PairSource:
             words = _all_words(batch.column(0))
             *_, (suffix, _), (keys, inside) = [*sequences(words, self.depth + 1)]
             context = np.append(np.int64(0), suffix[:-1])
-            use = np.flatnonzero(inside)
-            use = use[self.contexts.may_hold(context[use])]
-            use = use[self.known.may_hold(suffix[use])]
+            use = self.known.among(self.contexts.among(np.flatnonzero(inside), context), suffix)
             held.append(np.stack([keys[use], context[use], words[use]]))
             size += len(use)
             if size > HELD_PAIRS:
@@ -204,51 +242,27 @@ class PairSource:
             yield np.concatenate(held, axis=1)
 
 
-def _frequent_pairs(texts: DataFrame, source: PairSource, words: int) -> np.ndarray:
-    """Counters by the low bits of a pair's key, one bit each: whether the pairs of a counter are together seen often enough."""
-    size, shared = KeyFilter.size_for(words // 8), texts.sparkSession.sparkContext.broadcast(source)
+def _next_counts(texts: DataFrame, source: PairSource, pairs: int, words: int) -> DataFrame:
+    """``context, word, n`` for pairs seen at least ``LEAST_COUNT`` times; ``pairs`` is the number of all, ``words`` that of the texts."""
+    spark, size = texts.sparkSession, size_for(words // 8)
+    shared = spark.sparkContext.broadcast(source)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, *_ in shared.value.pairs(batches):
-            cells, n = np.unique(keys & np.int64(size - 1), return_counts=True)
-            ends = np.searchsorted(cells, np.arange(0, size + 1, BLOCK))
-            full = np.flatnonzero(np.diff(ends))
-            places, counts = (cells % BLOCK).astype(np.uint16), np.minimum(n, LEAST_COUNT).astype(np.uint8)
-            cut = lambda values: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in full], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), cut(places), cut(counts)], ["block", "places", "counts"])
+            yield _cells_by_block(keys & np.int64(size - 1), size)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                own = total.setdefault(block, np.zeros(BLOCK, np.uint8))
-                places = np.frombuffer(places, np.uint16)
-                own[places] = np.minimum(own[places] + np.frombuffer(counts, np.uint8), LEAST_COUNT)
-        bits = [np.packbits(own >= LEAST_COUNT, bitorder="little").tobytes() for own in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array(bits, pa.binary())], ["block", "bits"])
-
-    parts = texts.select("words").mapInArrow(count, "block bigint, places binary, counts binary")
-    often = np.zeros((size // BLOCK, BLOCK // 8), np.uint8)
-    for row in parts.repartition("block").mapInArrow(merge, "block bigint, bits binary").toLocalIterator():
-        often[row.block] = np.frombuffer(row.bits, np.uint8)
-    return often.ravel()
-
-
-def _next_counts(texts: DataFrame, source: PairSource, words: int) -> DataFrame:
-    """``context, word, n`` for pairs seen at least ``LEAST_COUNT`` times among ``words`` words."""
-    often = _frequent_pairs(texts, source, words)
-    shared = texts.sparkSession.sparkContext.broadcast((source, often))
+    # Where few words have a context of this length, shuffling their pairs costs less than another pass.
+    sieve = 8 * pairs > words
+    often = spark.sparkContext.broadcast(_reached(texts.select("words").mapInArrow(mark, CELLS), size, LEAST_COUNT)) if sieve else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, often = shared.value
-        for keys, context, word in source.pairs(batches):
-            cell = keys & np.int64(8 * len(often) - 1)
-            use = np.flatnonzero(often[cell >> 3] >> (cell & 7).astype(np.uint8) & 1)
+        for keys, context, word in shared.value.pairs(batches):
+            use = np.flatnonzero(_is_set(often.value, keys & np.int64(size - 1))) if sieve else np.arange(len(keys))
             _, first, n = np.unique(keys[use], return_index=True, return_counts=True)
             yield _batch({"context": context[use[first]], "word": word[use[first]], "n": n})
 
-    pairs = texts.select("words").mapInArrow(count, "context bigint, word bigint, n bigint")
-    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    found = texts.select("words").mapInArrow(count, "context bigint, word bigint, n bigint")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
 @dataclass
@@ -264,21 +278,49 @@ class SuffixTree:
     discount: float  # of the root
     longest: int  # words in a sequence
 
+    def __post_init__(self):
+        # Keys are spread evenly, so the leading bits of a key nearly tell its place.
+        self.shift = 64 - max(1, len(self.keys)).bit_length()
+        self.starts = np.searchsorted(self._leading(self.keys), np.arange((1 << 64 - self.shift) + 1))
+        self.steps = int(np.diff(self.starts).max())
+
+    def _leading(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(self.shift)).astype(np.int64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among the frequent ones, or -1."""
+        found, leading, rest = np.full(len(keys), -1), self._leading(keys), np.arange(len(keys))
+        at, end = self.starts[leading], self.starts[leading + 1]
+        for _ in range(self.steps):
+            open_ = at < end
+            rest, at, end = rest[open_], at[open_], end[open_]
+            hit = self.keys[at] == keys[rest]
+            found[rest[hit]] = at[hit]
+            rest, at, end = rest[~hit], at[~hit] + 1, end[~hit]
+        return found
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """For each text: words, how many are frequent, their base score, the score of all frequent sequences, and the keys to look up."""
+        """For each text: words, how many are frequent, their base score, the score of all frequent sequences, and the keys to look up.
+
+        A longer sequence can only be known if what it ends with, or what it
+        begins with, is a known sequence too.
+        """
         words, sizes = _all_words(texts), pc.binary_length(texts).to_numpy().astype(np.int64) // 8
         text = np.repeat(np.arange(len(sizes)), sizes)
         added = lambda at, values=None: np.bincount(text[at], values, len(sizes))
         known, base, score, rest = np.zeros(len(sizes), np.int64), np.zeros(len(sizes)), np.zeros(len(sizes)), []
+        likely = np.ones(len(words) + 1, bool)
         for length, (keys, inside) in enumerate(sequences(words, self.longest), 1):
-            use = np.flatnonzero(inside)
-            use = use[self.others.may_hold(keys[use])]
-            at = np.minimum(np.searchsorted(self.keys, keys[use]), max(0, len(self.keys) - 1))
-            hit = self.keys[at] == keys[use] if len(self.keys) else np.zeros(len(use), bool)
+            use = np.flatnonzero(inside & likely[:-1])
+            at = self.places(keys[use])
+            hit, others = at >= 0, self.others.among(use[at < 0], keys)
             score += added(use[hit], self.values[at[hit]])
             if length == 1:
                 known, base = added(use[hit]), added(use[hit], self.base[at[hit]])
-            rest.append(np.stack([text[use[~hit]], keys[use[~hit]]]))
+            rest.append(np.stack([text[others], keys[others]]))
+            likely = np.zeros(len(words) + 1, bool)
+            for held in (use[hit], others):
+                likely[held] = likely[held + 1] = True
         owner, keys = np.concatenate(rest, axis=1)
         ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")], pa.int64()))
@@ -292,8 +334,8 @@ def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) ->
     The table has the ``key`` of each word or sequence, the ``value`` that it
     adds to a text's score, and for words their ``base`` score.
     """
-    texts = _stored(docs, text_col)
-    counts = word_counts(texts).checkpoint()
+    texts = _with_words(docs, text_col)
+    counts = stored(word_counts(texts))
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
@@ -305,16 +347,16 @@ def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) ->
         "key", F.lit(0).cast("bigint").alias("suffix"), (F.col("key") != END_HASH).alias("goes_on"), "n", root.alias("log_prob")
     )
     contexts, longest = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)), 1
-    while not contexts.isEmpty():
+    while pairs := contexts.agg(F.sum("n")).first()[0]:
         source = PairSource(longest, KeyFilter.over(contexts), KeyFilter.over(known))
-        states, known = _longer_sequences(_next_counts(texts, source, total), contexts, known)
+        states, known = _longer_sequences(_next_counts(texts, source, pairs, total), contexts, known)
         longest += 1
         no_base = F.lit(None).cast("double").alias("base")
         parts = parts.unionByName(states.select(F.col("context").alias("key"), F.lit(0).alias("n"), F.col("backoff").alias("value"), no_base))
         parts = parts.unionByName(known.where("gain is not null").select("key", "n", F.col("gain").alias("value"), no_base))
         retained = states.select(F.col("context").alias("suffix"))
-        contexts = known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)).join(retained, "suffix", "left_semi").checkpoint()
-    values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("base").alias("base")).checkpoint()
+        contexts = stored(known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)).join(retained, "suffix", "left_semi"))
+    values = stored(parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("base").alias("base")))
     # The most frequent: those above the lowest count that at most `frequent` reach.
     grade = F.floor(F.log2(F.greatest("n", F.lit(1))) * 8)
     lowest, reached = None, 0
@@ -337,25 +379,23 @@ def _longer_sequences(pairs: DataFrame, contexts: DataFrame, known: DataFrame) -
     over what the suffix gives it.
     """
     sized = pairs.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("size"), F.col("suffix").alias("_suffix")), "context")
-    compared = (
+    compared = stored(
         sized.withColumn("suffix", longer(F.col("_suffix"), F.col("word")))
         .join(known.select(F.col("key").alias("suffix"), F.col("log_prob").alias("shorter")), "suffix")
         .select("context", "word", "n", "size", "suffix", "shorter", ((F.col("n") - DISCOUNT) / F.col("size")).alias("p"), F.pow(F.lit(10.0), "shorter").alias("q"))
-        .checkpoint()
     )
     rest = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-9))
-    states = (
+    states = stored(
         compared.groupBy("context")
         .agg(F.first("size").alias("size"), F.count("*").alias("words"), rest("p").alias("p"), rest("q").alias("q"), F.sum(F.col("p") * F.ln(F.col("p") / F.col("q"))).alias("seen"))
         .where(2 * F.col("size") * (F.col("seen") + F.col("p") * F.ln(F.col("p") / F.col("q"))) > F.col("words") * F.ln("size"))
         .select("context", F.log10(F.col("p") / F.col("q")).alias("backoff"))
-        .checkpoint()
     )
     own = F.when(F.col("backoff").isNotNull(), F.log10("p"))
-    return states, compared.join(states, "context", "left").select(
+    return states, stored(compared.join(states, "context", "left").select(
         longer(F.col("context"), F.col("word")).alias("key"), "suffix", (F.col("word") != END_HASH).alias("goes_on"), "n",
         F.coalesce(own, "shorter").alias("log_prob"), (own - F.col("shorter") - F.col("backoff")).alias("gain"),
-    ).checkpoint()
+    ))
 
 
 def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
@@ -366,14 +406,14 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Col
     empty: its end is its only token.  ``text_col`` holds texts, or their words
     as :func:`hashed` stores them.
     """
-    texts = _stored(docs, text_col, F.struct(*keep).alias("kept"))
+    texts = _with_words(docs, text_col, F.struct(*keep).alias("kept"))
     shared, fields = docs.sparkSession.sparkContext.broadcast(tree), ["n_tokens", "n_known", "base", "tree", "rest"]
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, tree: double, rest: array<bigint>>")
     def scored(words: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(values) for values in shared.value.score(words)], fields)
 
-    rows = texts.select("kept", F.monotonically_increasing_id().alias("row"), scored("words").alias("s")).checkpoint()
+    rows = stored(texts.select("kept", F.monotonically_increasing_id().alias("row"), scored("words").alias("s")))
     found = (
         rows.select("row", F.explode("s.rest").alias("key")).join(others, "key")
         .groupBy("row").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
