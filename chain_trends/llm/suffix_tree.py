@@ -38,7 +38,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chain_trends.llm.common import stored
+from chain_trends.llm.common import shuffles_freed, stored
 
 END = b"\n"  # no word holds white space
 LEAST_COUNT = 5  # of a context and next word together
@@ -334,7 +334,11 @@ def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) ->
     The table has the ``key`` of each word or sequence, the ``value`` that it
     adds to a text's score, and for words their ``base`` score.
     """
-    texts = _with_words(docs, text_col)
+    with shuffles_freed(docs.sparkSession):
+        return _grown(_with_words(docs, text_col), frequent)
+
+
+def _grown(texts: DataFrame, frequent: int) -> tuple[SuffixTree, DataFrame]:
     counts = stored(word_counts(texts))
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
