@@ -68,24 +68,31 @@ def hourly_chain_activity(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_active_accounts_7d(spark: SparkSession, folder: str, chains=CHAINS) -> DataFrame:
     """Per contract and active UTC day: distinct senders that day and over the trailing seven days.
 
-    Each distinct (sender, day) and (hash, day) is spread to the seven days
-    whose trailing window holds it, a fixed sevenfold expansion, and counted
-    distinct there.
+    A sender counts from each of its days until seven days later, or until
+    its next day, when it starts to count anew.  So every sender and every
+    hash adds one at the start of such a range and takes one away at its end,
+    and a running sum over a contract's days gives the distinct numbers.
     """
-    tables = load(spark, folder, chains)
-    sender_days = eligible_call_keys(tables, "from_address", utc_day("timestamp").alias("day"))
-    hash_days = eligible_call_keys(tables, "transaction_hash", utc_day("timestamp").alias("day"))
+    item = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value"))
+    items = F.explode(F.array(item("account", "from_address"), item("txn", "transaction_hash"))).alias("item")
+    seen = eligible_call_keys(load(spark, folder, chains), utc_day("timestamp").alias("day"), items)
     keys = ["chain", "contract", "day"]
-
-    def spread(df: DataFrame) -> DataFrame:
-        return df.withColumn("day", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 6))))
-
-    one_day = sender_days.groupBy(*keys).agg(F.count("*").alias("active_accounts_1d"))
-    senders_7d = spread(sender_days).groupBy(*keys).agg(F.count_distinct("from_address").alias("active_accounts_7d"))
-    txns_7d = spread(hash_days).groupBy(*keys).agg(F.count_distinct("transaction_hash").alias("txns_7d"))
-    return one_day.join(senders_7d, keys, "inner").join(txns_7d, keys, "inner").select(
-        *keys, "active_accounts_1d", "active_accounts_7d", "txns_7d"
+    days = Window.partitionBy("chain", "contract", "item").orderBy("day")
+    until = F.least(F.date_add("day", 7), F.lead("day").over(days))
+    change = lambda day, by: F.struct(day.alias("day"), F.lit(by).alias("by"))
+    ranges = seen.withColumn("until", until)
+    changes = ranges.select("chain", "contract", "item.kind", F.explode(F.array(change(F.col("day"), 1), change(F.col("until"), -1))).alias("c"))
+    changes = changes.select("chain", "contract", "kind", "c.*")
+    counted = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
+    by_day = changes.groupBy(*keys).agg(
+        counted("account", F.when(F.col("by") > 0, 1).otherwise(0)).alias("active_accounts_1d"),
+        counted("account", F.col("by")).alias("accounts"),
+        counted("txn", F.col("by")).alias("txns"),
     )
+    so_far = Window.partitionBy("chain", "contract").orderBy("day")
+    return by_day.select(
+        *keys, "active_accounts_1d", F.sum("accounts").over(so_far).alias("active_accounts_7d"), F.sum("txns").over(so_far).alias("txns_7d")
+    ).where(F.col("active_accounts_1d") > 0)
 
 
 def top_contracts_by_gas(spark: SparkSession, folder: str, chains=CHAINS, k: int = 10) -> DataFrame:
