@@ -49,8 +49,8 @@ HELD_WORDS = 400_000
 HELD_PAIRS = 1 << 21
 BASE_WEIGHT = 0.5
 TURN = 21
-FILTER_BITS = (1 << 16, 1 << 29)  # least and most
-BLOCK = 1 << 16  # counters that are merged together
+FILTER_BITS = (1 << 20, 1 << 29)  # least and most
+BLOCK = 1 << 20  # counters that are merged together; so each task sends at most 512 blocks
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -124,7 +124,7 @@ def _cells_by_block(cells: np.ndarray, size: int) -> pa.RecordBatch:
     cells, n = np.unique(cells, return_counts=True)
     ends = np.searchsorted(cells, np.arange(0, size + 1, BLOCK))
     full = np.flatnonzero(np.diff(ends))
-    places, counts = (cells % BLOCK).astype(np.uint16), np.minimum(n, LEAST_COUNT).astype(np.uint8)
+    places, counts = (cells % BLOCK).astype(np.uint32), np.minimum(n, LEAST_COUNT).astype(np.uint8)
     cut = lambda values: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in full], pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), cut(places), cut(counts)], ["block", "places", "counts"])
 
@@ -137,14 +137,14 @@ def _reached(cells: DataFrame, size: int, least: int) -> np.ndarray:
         for batch in batches:
             for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 own = total.setdefault(block, np.zeros(BLOCK, np.uint8))
-                places = np.frombuffer(places, np.uint16)
+                places = np.frombuffer(places, np.uint32)
                 own[places] = np.minimum(own[places] + np.frombuffer(counts, np.uint8), LEAST_COUNT)
         bits = [np.packbits(own >= least, bitorder="little").tobytes() for own in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array(bits, pa.binary())], ["block", "bits"])
 
     bits = np.zeros((size // BLOCK, BLOCK // 8), np.uint8)
-    for row in cells.repartition("block").mapInArrow(merge, "block bigint, bits binary").toLocalIterator():
-        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    for row in cells.repartition("block").mapInArrow(merge, "block bigint, bits binary").toArrow().to_pylist():  # 64 MB at most
+        bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
