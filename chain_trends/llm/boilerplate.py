@@ -20,6 +20,8 @@ from chain_trends.llm.common import small_side, text_or_empty
 MAX_SHARE = 0.05
 MIN_PAGES = 3  # on a small site, two pages may share a line by chance
 BROADCAST_HOSTS = 8_000  # each with a list of lines
+#: A comment, script or style up to its end, or to the end of the page; what is left of its last tag goes as a tag.
+HIDDEN = r"(?is)<!--.*?(?:--|\z)|<(script|style)\b.*?(?:</\1|\z)"
 
 
 def host_of(url: Column) -> Column:
@@ -28,11 +30,11 @@ def host_of(url: Column) -> Column:
 
 
 def page_text(html: Column) -> Column:
-    """The visible text of ``html``: one line for each run of text between tags, without scripts and styles."""
-    parts = F.split(F.concat(F.lit(">"), text_or_empty(html)), "<")
-    code = lambda part: F.lower(F.substring(part, 1, 6)).isin("script", "style>", "style ")
+    """The visible text of ``html``: one line for each run of text between tags, without comments, scripts and styles."""
+    hidden = F.regexp_replace(text_or_empty(html), HIDDEN, "<")
+    parts = F.split(F.concat(F.lit(">"), hidden), "<")
     text = lambda part: F.trim(F.replace(F.substr(part, F.locate(">", part) + 1), F.lit("\n"), F.lit(" ")))
-    return F.array_join(F.filter(F.transform(F.filter(parts, lambda p: ~code(p)), text), lambda line: line != ""), "\n")
+    return F.array_join(F.filter(F.transform(parts, text), lambda line: line != ""), "\n")
 
 
 def without_boilerplate(
@@ -45,7 +47,8 @@ def without_boilerplate(
     per page) / ``max_share`` lines of a host can pass that bar, so each
     host's list stays short however many pages it has.  Lines compare as
     stored, repeats on a page count once, empty lines stay.  Pages without a
-    host keep their text; a null text stays null.
+    host keep their text; a null text stays null.  A column ``dropped_lines``
+    that ``pages`` has already is replaced.
     """
     lines = F.split(F.col(text_col), "\n")
     held = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("_host"), F.array_distinct(lines).alias("lines"))
@@ -62,8 +65,12 @@ def without_boilerplate(
         counted.where("line != ''").join(totals, "_host").where(F.col("pages") > max_share * F.col("all_pages"))
         .groupBy("_host").agg(F.collect_list("line").alias("_common")).checkpoint()
     )
-    kept = F.filter(lines, lambda line: ~F.array_contains("_common", line))
-    joined = pages.join(small_side(common, BROADCAST_HOSTS), F.col(host_col) == F.col("_host"), "left")
-    changed = F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    dropped = F.when(F.col("_common").isNull() | F.col(text_col).isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.withColumn("dropped_lines", dropped).withColumn(text_col, changed).drop("_host", "_common")
+    named = lambda name: F.col("page").getField(name)
+    packed = pages.select(F.struct("*").alias("page"), F.col(host_col).alias("_host"), F.col(text_col).alias("_text"), lines.alias("_lines"))
+    joined = packed.join(small_side(common, BROADCAST_HOSTS), "_host", "left")
+    kept = F.filter("_lines", lambda line: ~F.array_contains("_common", line))
+    changed = F.when(F.col("_common").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n"))
+    dropped = F.when(F.col("_common").isNull() | F.col("_text").isNull(), 0).otherwise(F.size("_lines") - F.size(kept))
+    done = joined.select("page", changed.alias("_changed"), dropped.alias("_dropped"))
+    others = [name for name in pages.columns if name != "dropped_lines"]
+    return done.select(*[(F.col("_changed") if name == text_col else named(name)).alias(name) for name in others], F.col("_dropped").alias("dropped_lines"))

@@ -23,7 +23,9 @@ MAX_WORDS = 200_000
 MAX_GRAMS = 50_000
 LONGEST = 4
 CACHED_WORDS = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters that count as word characters without being letters or decimal digits, such as fractions and Roman numerals.
+NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha() and not sign.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 
 
 @dataclass
@@ -77,7 +79,8 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
 
     It is fitted on a sample of about ``rows_per_language`` rows of each
     language, drawn by a hash of the id, and keeps the ``max_words`` most
-    frequent words and ``max_grams`` most frequent n-grams of each length.
+    frequent words and ``max_grams`` most frequent n-grams of each length, so
+    that the model fits into every task; rarer words are scored by their n-grams.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
@@ -100,9 +103,11 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
     pieces = words.select("lang", F.explode(grams).alias("item"), "count").groupBy("lang", "item").agg(F.sum("count").alias("count"))
 
     def frequencies(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
-        by_item = counts.groupBy("item").pivot("lang", languages).agg(F.sum("count")).na.fill(0)
-        most = by_item.orderBy(F.desc(sum(F.col(f"`{name}`") for name in languages)), "item").limit(limit).toPandas()
-        table = most[languages].to_numpy(np.float64)
+        numbers = [str(i) for i in range(1, len(languages) + 1)]  # a language's name may be anything, also that of a column
+        place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("string")
+        by_item = counts.withColumn("place", place).groupBy("item").pivot("place", numbers).agg(F.sum("count")).na.fill(0)
+        most = by_item.orderBy(F.desc(sum(F.col(f"`{number}`") for number in numbers)), "item").limit(limit).toPandas()
+        table = most[numbers].to_numpy(np.float64)
         rates = np.log((table + 0.1) / (table.sum(0) + 0.1 * (len(table) + 1)))
         return dict(zip(most["item"], rates.astype(np.float32)))
 

@@ -102,6 +102,19 @@ def test_language_of_held_out_texts(spark, none):
     assert language.train(none).predict("words") == ("und", 0.0)
 
 
+@pytest.mark.parametrize("text", ["½", "²", "①", "Ⅷ", "٣ ½_²", "12 !? ①"])
+def test_numerals_are_no_letters(text):
+    model = language.LanguageModel(["en", "fr"], {}, {})
+    assert model.predict(text) == ("und", 0.0)
+    assert model.predict(text + "a")[0] == model.predict("一")[0] == "en"
+
+
+def test_languages_named_like_columns(spark):
+    rows = [(i, text, lang) for i in range(40) for text, lang in (("alpha beta", "item"), ("gamma delta", "count"), ("eta theta", "a`b.c"))]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [model.predict(t)[0] for t in ("alpha", "delta", "theta eta")] == ["item", "count", "a`b.c"]
+
+
 def plain_simhash(text: str | None) -> int:
     words = low(text).split()
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -173,6 +186,26 @@ def test_page_text(spark):
     assert spark.range(1).select(boilerplate.page_text(F.lit(html))).first()[0] == "Title\nOne\ntwo\ntail"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>a</p><script>if (a < b) { track(); }</script><p>b", "a\nb"),
+    ("<!-- old <b>menu</b> -->c<!-- -->d", "c\nd"),
+    ("<STYLE type='x'>p > a {}\n</STYLE >e<scripted>f", "e\nf"),
+    ("g<script>var x = '<!--';</script>h<!-- <script> -->i", "g\nh\ni"),
+    ("j<script src=x></script>k<script>never closed < l", "j\nk"),
+    (None, ""),
+])
+def test_hidden_parts_are_no_text(spark, html, text):
+    assert spark.createDataFrame([(html,)], "html string").select(boilerplate.page_text(F.col("html"))).first()[0] == text
+
+
+def test_boilerplate_keeps_columns_of_any_name(spark):
+    columns = ["_host", "_common", "_text", "_lines", "page", "a.b", "line"]
+    rows = spark.createDataFrame([(i, "a.example", f"menu\nbody {i}", *columns) for i in range(9)], "page_id long, host string, text string, " + ", ".join(f"`{c}` string" for c in columns))
+    got = boilerplate.without_boilerplate(rows)
+    assert got.columns == [*rows.columns, "dropped_lines"]
+    assert {tuple(r) for r in got.collect()} == {(i, "a.example", f"body {i}", *columns, 1) for i in range(9)}
+
+
 def test_toxic_words_are_found(spark, none):
     random.seed(5)
     rows = [(i, " ".join(random.choices("red green blue house tree river".split(), k=20) + (["zorg", "blib"] if i % 6 == 0 else []))) for i in range(600)]
