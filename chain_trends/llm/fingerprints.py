@@ -7,15 +7,18 @@ have equal fingerprints, and a paragraph is added or removed by adding or
 subtracting its own vector, without the rest of the text.
 
 The vector has two parts.  The first, eight 32-bit sums of the paragraph's
-hashes, decides equality.  The second counts hash bits of the paragraph's
-sentences; as random signs they keep the angle between two texts, so two
-fingerprints also tell how alike their texts are.
+hashes, decides equality.  The second counts the hash bits of all pairs of
+neighbouring words, a paragraph's ends included.  As random signs these keep
+the angle between two texts, so two fingerprints also tell how alike their
+texts are, even if these are a few words long.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,74 +27,62 @@ from chain_trends.llm.ranges import literal_array, quantile_splitters, range_of
 
 SUMS = 8
 SUM_MASK = (1 << 32) - 1
-FIELDS = 3  # bit counts packed into one 64-bit number, 20 bits each
-STRIDE = 20
-PACKED = 20  # numbers per sentence hash
+SIGNS = 64
+FIELDS = 8  # bit counts that are summed in one 64-bit number, 8 bits each
+STRIDE = 8
 ONES = sum(1 << (STRIDE * i) for i in range(FIELDS))
 FIELD_MASK = (1 << STRIDE) - 1
-COUNTS_MASK = (1 << (STRIDE * FIELDS)) - 1
-HASHES = 1
-SENTENCE_END = r"(?<=[.!?])\s+"
+CHUNK = FIELD_MASK  # pairs of words that fill no field
 
 
-def _total(values: Column, of, mask: int) -> Column:
-    """Sum of ``of(value)`` modulo the power of two that ``mask`` keeps."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, x: (a + of(x)).bitwiseAND(F.lit(mask)))
+def _total(values: Column, of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, x: total + of(x))
 
 
-def vector(text: Column) -> Column:
-    """The fingerprint of ``text`` as ``array<bigint>``; null or no paragraph: all zero."""
+def _added(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x + y)
 
-    def summed(parts: Column) -> Column:
-        def sums(hashes: Column) -> list[Column]:
-            half = lambda k: lambda x: F.shiftrightunsigned(x[k // 2], 32 * (k % 2)).bitwiseAND(F.lit(SUM_MASK))
-            return [_total(hashes, half(k), SUM_MASK) for k in range(SUMS)]
-
-        def counts(hashes: Column) -> list[Column]:
-            bits = lambda h, k: lambda x: F.shiftrightunsigned(x[h], k).bitwiseAND(F.lit(ONES))
-            return [_total(hashes, bits(h, k), COUNTS_MASK) for h in range(HASHES) for k in range(PACKED)]
-
-        hashed = lambda items, n: F.transform(items, lambda p: F.array(*[F.xxhash64(p, F.lit(i)) for i in range(n)]))
-        sentences = F.filter(F.flatten(F.transform(parts, lambda p: F.split(p, SENTENCE_END))), lambda s: s != "")
-        return F.concat(
-            with_value(hashed(parts, SUMS // 2), lambda hashes: F.array(*sums(hashes))),
-            with_value(
-                hashed(sentences, HASHES),
-                lambda hashes: F.concat(F.array(*counts(hashes)), F.array(F.size(hashes).cast("bigint"))),
-            ),
-        )
 
-    paragraphs = F.filter(F.split(text_or_empty(text), "\n"), lambda p: p != "")
-    return with_value(paragraphs, summed)
+def _sums(paragraphs: Column) -> Column:
+    """Eight sums of paragraph hashes modulo 2^32; every second one takes the upper half of a hash."""
+    hashes = F.transform(paragraphs, lambda p: F.array(*[F.xxhash64(F.lit(i), p) for i in range(SUMS // 2)]))
+    half = lambda k: lambda x: F.shiftrightunsigned(x[k // 2], 32 * (k % 2)).bitwiseAND(F.lit(SUM_MASK))
+    return with_value(hashes, lambda h: F.array(*[_total(h, half(k)).bitwiseAND(F.lit(SUM_MASK)) for k in range(SUMS)]))
 
 
-def combined(a: Column, b: Column, sign: int = 1) -> Column:
-    """The fingerprint after adding (``sign=1``) or removing (``-1``) all paragraphs of ``b``."""
-    masks = F.array(*[F.lit(m) for m in [SUM_MASK] * SUMS + [FIELD_MASK] * (HASHES * PACKED * FIELDS) + [(1 << 62) - 1]])
-    fields = F.zip_with(_unpacked(a), _unpacked(b), lambda x, y: x + sign * y)
-    return _packed(F.zip_with(fields, masks, lambda x, m: x.bitwiseAND(m)))
-
-
-def _unpacked(v: Column) -> Column:
-    """All sums of a fingerprint, one number each."""
-    counts = F.slice(v, SUMS + 1, HASHES * PACKED)
-    fields = F.flatten(
-        F.transform(
-            counts, lambda x: F.array(*[F.shiftrightunsigned(x, STRIDE * i).bitwiseAND(F.lit(FIELD_MASK)) for i in range(FIELDS)])
-        )
+def _pairs(paragraph: Column) -> Column:
+    """Hashes of neighbouring words, with nothing before the first and after the last."""
+    edge = F.array(F.lit(""))
+    words = F.filter(F.split(paragraph, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return with_value(words, lambda w: F.zip_with(F.concat(edge, w), F.concat(w, edge), lambda x, y: F.xxhash64(x, y)))
+
+
+def _counts(hashes: Column) -> Column:
+    """How many of ``hashes`` have each of their bits set, and how many there are."""
+
+    def of_chunk(chunk: Column) -> Column:
+        packed = [_total(chunk, lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))) for k in range(SIGNS // FIELDS)]
+        fields = lambda x: F.array(*[F.shiftrightunsigned(x, STRIDE * i).bitwiseAND(F.lit(FIELD_MASK)) for i in range(FIELDS)])
+        return F.concat(F.flatten(F.transform(F.array(*packed), fields)), F.array(F.size(chunk).cast("bigint")))
+
+    chunks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(hashes) / CHUNK).cast("int")), lambda i: with_value(F.slice(hashes, i * CHUNK + 1, F.lit(CHUNK)), of_chunk)
     )
-    return F.concat(F.slice(v, 1, SUMS), fields, F.slice(v, SUMS + HASHES * PACKED + 1, 1))
+    return F.aggregate(chunks, F.array_repeat(F.lit(0).cast("bigint"), SIGNS + 1), _added)
+
 
+def vector(text: Column) -> Column:
+    """The fingerprint of ``text`` as ``array<bigint>``; null or no paragraph: all zero."""
+    paragraphs = F.filter(F.split(text_or_empty(text), "\n"), lambda p: p != "")
+    return with_value(
+        paragraphs, lambda parts: F.concat(_sums(parts), with_value(F.flatten(F.transform(parts, _pairs)), _counts))
+    )
 
-def _packed(fields: Column) -> Column:
-    def pack(values: Column) -> Column:
-        numbers = F.transform(
-            F.sequence(F.lit(0), F.lit(HASHES * PACKED - 1)),
-            lambda i: sum((F.shiftleft(F.get(values, SUMS + i * FIELDS + j), STRIDE * j) for j in range(1, FIELDS)), F.get(values, SUMS + i * FIELDS)),
-        )
-        return F.concat(F.slice(values, 1, SUMS), numbers, F.slice(values, SUMS + HASHES * PACKED * FIELDS + 1, 1))
 
-    return with_value(fields, pack)
+def combined(a: Column, b: Column, sign: int = 1) -> Column:
+    """The fingerprint after adding (``sign=1``) or removing (``-1``) all paragraphs of ``b``."""
+    both = F.zip_with(a, b, lambda x, y: x + sign * y)
+    return F.transform(both, lambda x, i: F.when(i < SUMS, x.bitwiseAND(F.lit(SUM_MASK))).otherwise(x))
 
 
 def as_text(v: Column) -> Column:
@@ -100,16 +91,16 @@ def as_text(v: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences that two texts have in common, 0 to 1; exactly 1 for equal fingerprints.
+    """Estimated share of word pairs that two texts have in common, 0 to 1; exactly 1 for equal fingerprints.
 
     Twice the inner product of the two sign vectors over the sum of their
     squared lengths, with a standard error of 0.13 at most; never
-    above 1 or below 0.  Two texts without any sentence are alike.
+    above 1 or below 0.
     """
 
     def signs(v: Column) -> Column:
         n = F.element_at(v, -1)
-        return F.transform(F.slice(_unpacked(v), SUMS + 1, HASHES * PACKED * FIELDS), lambda c: (2 * c - n).cast("double"))
+        return F.transform(F.slice(v, SUMS + 1, SIGNS), lambda c: (2 * c - n).cast("double"))
 
     def compared(pair: Column) -> Column:
         dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)

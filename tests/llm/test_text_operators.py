@@ -78,6 +78,26 @@ def test_fingerprints_add_up_and_tell_likeness(spark):
     assert r["same"] == 1 and r["none"] == 0 and set(r["n"]) == {0}
 
 
+def test_fingerprints_of_very_long_texts_add_up(spark):
+    line = F.concat(F.lit("word "), F.col("id").cast("string"), F.lit(" more"))
+    parts = spark.range(0, 420_000, 1, 1).groupBy((F.col("id") % 2).alias("half")).agg(F.array_join(F.collect_list(line), "\n").alias("text"))
+    row = parts.agg(F.max(F.when(F.col("half") == 0, F.col("text"))).alias("a"), F.max(F.when(F.col("half") == 1, F.col("text"))).alias("b"))
+    found = row.select(*[fingerprints.vector(c).alias(n) for n, c in (("a", F.col("a")), ("b", F.col("b")), ("ab", F.concat_ws("\n", "a", "b")))]).checkpoint()
+    r = found.select("ab", fingerprints.combined(F.col("a"), F.col("b")).alias("sum")).first()
+    assert r["ab"] == r["sum"] and r["ab"][-1] == 4 * 420_000  # over a million pairs of words
+
+
+def test_short_texts_are_nearer_to_their_edited_copy(spark):
+    random.seed(13)
+    words = "the of and in river stone house bright morning letter garden window paper silver".split()
+    texts = [" ".join(random.choices(words, k=random.randint(4, 25))) for _ in range(400)]
+    rows = [(t, t[: len(t) - len(t) // 3] + u[: len(t) // 3], u) for t, u in zip(texts, texts[1:])]
+    own, edited, other = (fingerprints.vector(F.col(c)) for c in "abc")
+    hashed = spark.createDataFrame(rows, "a string, b string, c string").select(own.alias("a"), edited.alias("b"), other.alias("c")).checkpoint()
+    nearer = hashed.where(fingerprints.likeness(F.col("a"), F.col("b")) > fingerprints.likeness(F.col("a"), F.col("c"))).count()
+    assert nearer >= 0.95 * len(rows)
+
+
 def test_next_row_by_descending_id(spark, docs, none):
     ids = [*range(0, 900, 3), 5, 7]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(7)
