@@ -27,9 +27,9 @@ from chain_trends.llm.ranges import literal_array, quantile_splitters, range_of
 
 SUMS = 8
 SUM_MASK = (1 << 32) - 1
-SIGNS = 64
-FIELDS = 8  # bit counts that are summed in one 64-bit number, 8 bits each
-STRIDE = 8
+SIGNS = 63
+FIELDS = 7  # bit counts that are summed in one 64-bit number, 9 bits each
+STRIDE = 9
 ONES = sum(1 << (STRIDE * i) for i in range(FIELDS))
 FIELD_MASK = (1 << STRIDE) - 1
 CHUNK = FIELD_MASK  # pairs of words that fill no field
@@ -58,7 +58,7 @@ def _pairs(paragraph: Column) -> Column:
 
 
 def _counts(hashes: Column) -> Column:
-    """How many of ``hashes`` have each of their bits set, and how many there are."""
+    """How many of ``hashes`` have each of their first 63 bits set, and how many there are."""
 
     def of_chunk(chunk: Column) -> Column:
         packed = [_total(chunk, lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))) for k in range(SIGNS // FIELDS)]
