@@ -55,6 +55,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; rows without an id always stay."""
-    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, with all their columns; rows without an id always stay.
+
+    Rows go by id and text, so another text under the same id stays.
+    """
+    groups = duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
+    dropped = groups.select(F.struct(F.col(id_col).alias("id"), "digest").alias("dropped")).where(F.col("dropped.id").isNotNull())
+    own = F.struct(docs[id_col].alias("id"), sha256(ascii_lower(text_or_empty(docs[text_col]))).alias("digest"))
+    return docs.join(dropped, own == dropped["dropped"], "left_anti")

@@ -262,6 +262,14 @@ def test_exact_duplicates_compare_content(docs, none, digest):
     assert exact_dedup.without_duplicates(docs).columns == docs.columns
 
 
+def test_other_texts_under_a_shared_id_stay(spark):
+    rows = [(1, "same"), (2, "SAME"), (1, "other"), (3, "third"), (None, "same"), (None, "same"), (4, None), (5, "")]
+    table = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, digest string, dropped string")
+    got = exact_dedup.without_duplicates(table)
+    assert got.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(2, "SAME"), (1, "other"), (3, "third"), (None, "same"), (None, "same"), (5, "")])
+
+
 def test_shards_are_even_and_gapless(spark, docs, none):
     got = sharding.shards_by_size(docs, 3).collect()
     assert len(got) == docs.count() and sharding.shards_by_size(none, 3).count() == 0
