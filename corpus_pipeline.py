@@ -22,9 +22,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without letters, or equally like several languages, go."""
     small_batches(spark)
-    found = docs.withColumn("_found", language.identify(F.col("text"), docs, language.train(docs)))
-    clear = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(clear).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language.identify(F.col("text"), docs, language.train(docs)).alias("found"))
+    clear = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(clear).select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
