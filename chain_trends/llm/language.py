@@ -23,9 +23,7 @@ MAX_WORDS = 200_000
 MAX_GRAMS = 50_000
 LONGEST = 4
 CACHED_WORDS = 500_000
-#: Characters that count as word characters without being letters or decimal digits, such as fractions and Roman numerals.
-NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha() and not sign.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORDS = re.compile(r"[^\W\d_]+")  # letters, and numerals such as fractions
 
 
 @dataclass
@@ -60,8 +58,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without letters."""
-        words = LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        words = WORDS.findall((text or "").lower())
+        if not self.languages or not any(any(map(str.isalpha, word)) for word in words):
             return UNDETERMINED, 0.0
         total, known = np.zeros(len(self.languages)), self.rows.get
         for i in range(0, len(words), 100_000):  # a full cache starts anew between these parts, never within one
