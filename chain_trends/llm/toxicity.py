@@ -1,82 +1,119 @@
 """Toxicity by the most similar labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from
-clean ones: words, and beginnings shared by several words of the text.  The labelled examples lie in an inverted index cut into blocks; each
-term has its largest weight in every block.  A block whose best possible
-cosine cannot enter the current best neighbours is skipped, so the search is
-exact without visiting most of the index.  The neighbours vote, weighted by
-similarity, and are returned as evidence.
+Texts are TF-IDF vectors over all terms that the labelled examples hold:
+words, and beginnings shared by several words of the text.  A term weighs more
+the better it tells toxic examples from clean ones, and none is left out.
+
+The examples, toxic and clean, lie in an inverted index cut into blocks; each
+term has its largest weight in every block that holds it.  Only blocks whose
+best possible cosine reaches the nearest examples found so far are searched,
+so the search is exact.  The neighbours vote, weighted by similarity, and are
+returned as evidence.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chain_trends.llm.common import stored
+
 EXAMPLES = 3000  # of each label
-MAX_TERMS = 600
-MIN_EVIDENCE = 16.0  # log-likelihood ratio; about one chance in 15,000 for a term without meaning
+TELLING = 200.0  # weight of what a term's presence tells about the label, in nats, beside its plain weight of 1
 STEMS = (4, 6)  # letters
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4  # searched before the others are compared with what they gave
 PRIOR_WEIGHT = 0.1
 LETTERS = re.compile(r"[^\W\d_]+")
 THRESHOLD = 0.7
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + length - 1`` of every span, one span after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 @dataclass
 class ExampleIndex:
-    """Unit vectors of labelled examples as inverted lists, with the largest weight of each term in each block."""
+    """Unit vectors of examples as inverted lists; the part of a list in one block has its largest weight beside it."""
+
+    factors: np.ndarray  # weight of each term
+    size: int  # examples
+    ends: np.ndarray  # of each term's parts; they start where those of the term before end
+    blocks: np.ndarray  # of each part
+    most: np.ndarray  # largest weight of each part
+    starts: np.ndarray  # of each part's postings
+    places: np.ndarray  # example of each posting
+    weights: np.ndarray  # of each posting
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> ExampleIndex:
+        """From how many terms each example holds, and these terms with their counts, one example after the other."""
+        places = np.repeat(np.arange(len(sizes)), sizes)
+        weights = (1 + np.log(counts)) * factors[terms]
+        weights /= np.sqrt(np.bincount(places, weights**2, len(sizes)))[places]
+        order = np.lexsort((places, terms))
+        terms, places, weights = terms[order], places[order], weights[order]
+        first = np.ones(len(terms), bool)
+        first[1:] = (terms[1:] != terms[:-1]) | (places[1:] // BLOCK != places[:-1] // BLOCK)
+        starts = np.flatnonzero(first)
+        most = np.maximum.reduceat(weights, starts) if len(starts) else weights
+        ends = np.searchsorted(terms[starts], np.arange(len(factors) + 1))
+        return cls(factors, len(sizes), ends, places[starts] // BLOCK, most, np.append(starts, len(terms)), places, weights)
+
+    def _cosines(self, parts: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """What ``parts`` add to the cosine of every example, for the query's weight of each part's term."""
+        lengths = self.starts[parts + 1] - self.starts[parts]
+        postings = spans(self.starts[parts], lengths)
+        return np.bincount(self.places[postings], np.repeat(query, lengths) * self.weights[postings], self.size)
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the ``k`` nearest examples with a cosine above 0; of equals, the first ones."""
+        query = (1 + np.log(counts)) * self.factors[terms]
+        query /= np.linalg.norm(query)
+        lengths = self.ends[terms + 1] - self.ends[terms]
+        parts, query = spans(self.ends[terms], lengths), np.repeat(query, lengths)
+        blocks = self.blocks[parts]
+        bounds = np.bincount(blocks, query * self.most[parts], -(-self.size // BLOCK))
+        searched = np.zeros(len(bounds), bool)
+        searched[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        now = searched[blocks]
+        cosines = self._cosines(parts[now], query[now])
+        least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
+        now = (~searched & (bounds >= least - 1e-9))[blocks]
+        cosines = (cosines + self._cosines(parts[now], query[now])).round(9)
+        least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
+        places = np.flatnonzero((cosines >= least) & (cosines > 0))
+        places = places[np.argsort(-cosines[places], kind="stable")][:k]
+        return places, cosines[places]
+
+
+@dataclass
+class Neighbourhood:
+    """An index of labelled examples with what each of them says."""
 
-    weights: np.ndarray  # terms x examples
-    idf: np.ndarray
+    index: ExampleIndex
     ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray  # how many labelled rows an example stands for
     prior: float
-    empty: float  # share of toxic rows among examples without any term
-    seen: dict = field(default_factory=dict)
+    wordless: float  # score of a text without any term
 
-    def __post_init__(self):
-        gap = -self.weights.shape[1] % BLOCK
-        blocks = np.pad(self.weights, ((0, 0), (0, gap))).reshape(len(self.weights), -1, BLOCK)
-        self.most = blocks.max(axis=2)
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples with a cosine above 0; of equals, the first ones."""
-        query = (1 + np.log(counts)) * self.idf[terms]
-        query /= np.linalg.norm(query)
-        bounds = query @ self.most[terms]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(places) == k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            found = query @ self.weights[terms, block * BLOCK : (block + 1) * BLOCK]
-            places = np.append(places, np.flatnonzero(found > 0) + block * BLOCK)
-            cosines = np.append(cosines, found[found > 0])
-            best = np.lexsort((places, -cosines.round(9)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
+    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Probability of being toxic, and the ids of the nearest examples."""
-        if not terms:
-            return self.empty, []
-        key = (*terms, *counts)
-        if key not in self.seen:
-            places, cosines = self.nearest(np.array(terms), np.array(counts, np.float64))
-            votes = cosines * self.votes[places]
-            share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            self.seen[key] = float(share), self.ids[places].tolist()
-        return self.seen[key]
+        if not len(terms):
+            return self.wordless, []
+        places, cosines = self.index.nearest(terms, counts)
+        votes = cosines * self.votes[places]
+        share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+        return float(share), self.ids[places].tolist()
 
 
 def terms_of(text: str | None, among: dict | None = None) -> dict[str, int]:
@@ -90,56 +127,60 @@ def terms_of(text: str | None, among: dict | None = None) -> dict[str, int]:
     return found
 
 
-def choose_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """Terms whose presence in ``examples`` (``text``, ``toxic``) speaks for toxicity, strongest first."""
-    size = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    bad, good = size.get(1, 0), size.get(0, 0)
-    if not bad or not good:
-        return []
+def term_labels(examples: DataFrame) -> pa.Table:
+    """Every term of ``examples`` (``text``, ``toxic``) with how many toxic and clean ones hold it, the commonest first."""
 
     @F.arrow_udf("array<string>")
     def every(texts: pa.Array) -> pa.Array:
         return pa.array([[*terms_of(text.as_py())] for text in texts], pa.list_(pa.string()))
 
-    held = examples.select("toxic", F.explode(every("text")).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")
-    )
-    rate = (F.col("a") + F.col("b")) / float(bad + good)
-    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
-    evidence = 2 * (
-        part(F.col("a"), bad * rate) + part(F.col("b"), good * rate)
-        + part(bad - F.col("a"), bad * (1 - rate)) + part(good - F.col("b"), good * (1 - rate))
+    held = examples.select("toxic", F.explode(every("text")).alias("term")).groupBy("term").agg(
+        F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("clean")
     )
-    speaks = held.where(F.col("a") * good > F.col("b") * bad).withColumn("evidence", evidence)
-    best = speaks.where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(max_terms)
-    return [r.word for r in best.collect()]
+    return held.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term").toArrow()
 
 
-def term_counts(text: Column, terms: list[str]) -> Column:
+def told(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """What knowing whether a text holds a term tells about its label (mutual information, in nats)."""
+    total = all_toxic + all_clean
+    rate = (toxic + clean) / total
+    cells = (toxic, all_toxic * rate), (clean, all_clean * rate), (all_toxic - toxic, all_toxic * (1 - rate)), (all_clean - clean, all_clean * (1 - rate))
+    return np.maximum(0, sum(n * np.log(np.where(n > 0, n, 1) / np.where(n > 0, expected, 1)) for n, expected in cells)) / total
+
+
+def term_counts(spark: SparkSession, text: Column, terms: list[str]) -> Column:
     """``struct<terms, counts>``: which of ``terms`` (by position) the whole ``text`` holds, and how often."""
-    place = {term: i for i, term in enumerate(terms)}
+    shared = spark.sparkContext.broadcast({term: i for i, term in enumerate(terms)})
 
     @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        rows = []
+        place, found, counts = shared.value, [], []
         for text in texts:
             held = terms_of(text.as_py(), place)
-            known = sorted(place[term] for term in held)
-            rows.append({"terms": known, "counts": [held[terms[i]] for i in known]})
-        return pa.array(rows, pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+            found.append([*map(place.__getitem__, held)])
+            counts.append([*held.values()])
+        kind = pa.list_(pa.int32())
+        return pa.StructArray.from_arrays([pa.array(found, kind), pa.array(counts, kind)], ["terms", "counts"])
 
     return counted(text)
 
 
+def _flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column, one after the other, and the length of each list."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = EXAMPLES) -> DataFrame:
     """One row per row of ``docs``: its id, ``score`` (0 to 1), ``predicted`` and ``evidence`` (ids of the nearest examples).
 
     ``labels`` (id and ``toxic``, 0 or 1) says what may be learned from.  At
     most ``examples`` rows of each label, drawn by a hash of the id, are the
-    examples and choose the terms; document frequencies count all of
-    ``docs``.  Null and empty texts, and texts without any term, get the
-    share of toxic rows among such examples.  Without toxic and clean
-    labels, every score is 0.5.
+    examples; document frequencies count all of ``docs``.  Null and empty
+    texts, and texts that share no term with any example, have no evidence
+    and count as clean as far as examples without any term don't say
+    otherwise.  Without toxic and clean labels, every score is 0.5.
     """
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -148,33 +189,41 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     chosen = drawn[0].unionByName(drawn[1]).checkpoint()
     # At most 2 * `examples` rows of two numbers, whatever the size of `labels`.
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id")
-    terms = choose_terms(sample.select("text", "toxic").where("text is not null").checkpoint())
-    if not terms:
+    sample = sample.select("text", "toxic").where("text is not null").checkpoint()
+    texts = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(texts) < 2:
         return docs.select(id_col, F.lit(0.5).alias("score"), F.lit(0).alias("predicted"), F.array().cast("array<bigint>").alias("evidence"))
 
-    vectors = docs.select(F.col(id_col).alias("_id"), term_counts(F.col(text_col), terms).alias("v")).select("_id", "v.*").checkpoint()
-    rows = vectors.count()
-    held = {r.term: r.n for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    idf = np.array([np.log((rows + 1) / (held.get(i, 0) + 1)) + 1 for i in range(len(terms))])
-    found = vectors.join(F.broadcast(chosen), "_id").orderBy(F.xxhash64("_id"), "_id").limit(2 * examples).collect()
-    share = {label: size.get(label, 0) / max(1, min(examples, size.get(label, 0))) for label in (0, 1)}
-    votes = lambda held: [sum(share[label] for r in found if r.toxic == label and bool(r.terms) == held) for label in (0, 1)]
-    full, rest = [r for r in found if r.terms], votes(False)
-    weights = np.zeros((len(terms), len(full)), np.float32)
-    for at, r in enumerate(full):
-        weights[r.terms, at] = (1 + np.log(r.counts)) * idf[r.terms]
-    weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
-    scale = min(share.values()) or 1.0
-    index = spark.sparkContext.broadcast(
-        ExampleIndex(
-            weights, idf, np.array([r["_id"] for r in full]), np.array([float(r.toxic) for r in full]), np.array([share[r.toxic] / scale for r in full]),
-            size[1] / (size[0] + size[1]), (rest[1] + 0.1) / (sum(rest) + 1),
+    terms = term_labels(sample)
+    telling = 1 + TELLING * told(terms["toxic"].to_numpy(), terms["clean"].to_numpy(), texts[1], texts[0])
+    counted = term_counts(spark, F.col(text_col), terms["term"].to_pylist())
+    vectors = stored(docs.select(F.col(id_col).alias("_id"), counted.alias("v")).select("_id", "v.*"))
+    held = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).toArrow()  # one row for each term of the examples
+    holding = np.zeros(len(terms))
+    holding[held["term"].to_numpy()] = held["n"].to_numpy()
+    factors = (np.log((vectors.count() + 1) / (holding + 1)) + 1) * telling
+
+    # Texts that share their commonest terms lie side by side, so that whole blocks can be skipped.
+    alike = F.slice(F.array_sort("terms"), 1, 4)
+    labelled = vectors.join(F.broadcast(chosen), "_id")
+    share = np.array([size[label] / min(examples, size[label]) for label in (0, 1)])
+    rest = {r.toxic: r.n * share[r.toxic] for r in labelled.where(F.size("terms") == 0).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    found = labelled.where(F.size("terms") > 0).orderBy(alike, F.xxhash64("_id"), "_id").toArrow()
+    (held_terms, sizes), (counts, _) = _flat(found["terms"]), _flat(found["counts"])
+    toxic = found["toxic"].to_numpy()
+    prior = size[1] / (size[0] + size[1])
+    near = spark.sparkContext.broadcast(
+        Neighbourhood(
+            ExampleIndex.of(sizes, held_terms, counts, factors), found["_id"].to_numpy(), toxic.astype(np.float64), (share / share.min())[toxic],
+            prior, (rest.get(1, 0) + PRIOR_WEIGHT * prior) / (sum(rest.values()) + 1),
         )
     )
 
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
     def scored(terms: pa.Array, counts: pa.Array) -> pa.Array:
-        found = [index.value.score(t, c) for t, c in zip(terms.to_pylist(), counts.to_pylist())]
+        (terms, sizes), (counts, _) = _flat(terms), _flat(counts)
+        ends = np.cumsum(sizes)
+        found = [near.value.score(terms[end - n : end], counts[end - n : end]) for n, end in zip(sizes, ends)]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"]
         )

@@ -239,14 +239,30 @@ def test_toxic_words_are_found(spark, none):
 
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(2)
-    weights = rng.random((12, 500)) * (rng.random((12, 500)) < 0.3)
-    weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
-    index = toxicity.ExampleIndex(weights, np.ones(12), np.arange(500), np.zeros(500), np.ones(500), 0.1, 0.1)
-    for _ in range(50):
-        terms = np.sort(rng.choice(12, 4, replace=False))
-        places, cosines = index.nearest(terms, np.ones(4))
-        every = weights[terms].sum(0) / 2
-        assert np.allclose(cosines, np.sort(every)[::-1][:15]) and np.allclose(every[places], cosines)
+    counts = rng.integers(1, 5, (900, 40)) * (rng.random((900, 40)) < rng.choice([0.02, 0.3, 0.9], 40))
+    counts[:, 0] = 1
+    factors = rng.random(40) * 5 + 0.1
+    places, terms = np.nonzero(counts)
+    index = toxicity.ExampleIndex.of(np.bincount(places, minlength=900), terms, counts[places, terms], factors)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=-1, keepdims=True)
+    weigh = lambda rows: unit(np.where(rows > 0, 1 + np.log(np.maximum(rows, 1)), 0) * factors)
+    for query in [*counts[:30], *rng.integers(0, 2, (30, 40)), np.eye(40, dtype=int)[7]]:
+        every = (weigh(counts) @ weigh(query)).round(9)
+        want = [at for at in np.lexsort((np.arange(900), -every))[:15] if every[at] > 0]
+        found, cosines = index.nearest(np.flatnonzero(query), query[query > 0])
+        assert np.allclose(cosines, every[want], atol=2e-9) and np.allclose(every[found], cosines, atol=2e-9)
+
+
+def test_every_text_that_shares_a_term_with_an_example_has_evidence(spark):
+    random.seed(11)  # made-up words
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "re") for b in ("ta", "vi", "so", "pe")]
+    rows = [(i, " ".join(random.choices(words, k=12) + ["zorg"] * (i % 5 == 0))) for i in range(200)]
+    docs = spark.createDataFrame(rows + [(200, "unheard words"), (201, "kata unheard"), (202, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity(docs, labels).collect()}
+    assert all(len(got[i].evidence) == toxicity.NEIGHBOURS for i in range(200)) and got[201].evidence
+    assert got[200].evidence == got[202].evidence == [] and got[200].score == got[202].score < 0.1
+    assert all(i in got[i].evidence for i in range(100))
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.length(text).cast("string")])
