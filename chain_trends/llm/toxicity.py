@@ -5,9 +5,10 @@ words, and beginnings shared by several words of the text.  A term weighs more
 the better it tells toxic examples from clean ones, and none is left out.
 
 The examples, toxic and clean, lie in an inverted index cut into blocks; each
-term has its largest weight in every block that holds it.  Only blocks whose
-best possible cosine reaches the nearest examples found so far are searched,
-so the search is exact.  The neighbours vote, weighted by similarity, and are
+term has its largest weight in every block that holds it.  Terms that many
+examples hold are added up for all examples and many texts at once; the lists
+of all others are read only in blocks whose best possible cosine can still
+reach the nearest examples, so the search is exact.  The neighbours vote, weighted by similarity, and are
 returned as evidence.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +30,9 @@ EXAMPLES = 3000  # of each label
 TELLING = 200.0  # weight of what a term's presence tells about the label, in nats, beside its plain weight of 1
 STEMS = (4, 6)  # letters
 NEIGHBOURS = 15
-BLOCK = 64
-FIRST_BLOCKS = 4  # searched before the others are compared with what they gave
+BLOCK = 256
+COMMON = 0.08  # share of the examples that hold a common term
+TEXTS = 100  # searched at once
 PRIOR_WEIGHT = 0.1
 LETTERS = re.compile(r"[^\W\d_]+")
 THRESHOLD = 0.7
@@ -46,7 +49,9 @@ class ExampleIndex:
 
     factors: np.ndarray  # weight of each term
     size: int  # examples
-    ends: np.ndarray  # of each term's parts; they start where those of the term before end
+    common: np.ndarray  # row of each common term in ``full``, or -1
+    full: np.ndarray  # weights of common terms in every example, up to the end of the last block
+    ends: np.ndarray  # of each other term's parts; they start where those of the term before end
     blocks: np.ndarray  # of each part
     most: np.ndarray  # largest weight of each part
     starts: np.ndarray  # of each part's postings
@@ -54,45 +59,62 @@ class ExampleIndex:
     weights: np.ndarray  # of each posting
 
     @classmethod
-    def of(cls, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> ExampleIndex:
+    def of(cls, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, factors: np.ndarray, share: float = COMMON) -> ExampleIndex:
         """From how many terms each example holds, and these terms with their counts, one example after the other."""
         places = np.repeat(np.arange(len(sizes)), sizes)
         weights = (1 + np.log(counts)) * factors[terms]
         weights /= np.sqrt(np.bincount(places, weights**2, len(sizes)))[places]
+        often = np.flatnonzero(np.bincount(terms, minlength=len(factors)) > share * len(sizes))
+        common = np.full(len(factors), -1)
+        common[often] = np.arange(len(often))
+        full, row = np.zeros((len(often), -(-len(sizes) // BLOCK) * BLOCK)), common[terms]
+        full[row[row >= 0], places[row >= 0]] = weights[row >= 0]
         order = np.lexsort((places, terms))
+        order = order[row[order] < 0]
         terms, places, weights = terms[order], places[order], weights[order]
         first = np.ones(len(terms), bool)
         first[1:] = (terms[1:] != terms[:-1]) | (places[1:] // BLOCK != places[:-1] // BLOCK)
         starts = np.flatnonzero(first)
         most = np.maximum.reduceat(weights, starts) if len(starts) else weights
         ends = np.searchsorted(terms[starts], np.arange(len(factors) + 1))
-        return cls(factors, len(sizes), ends, places[starts] // BLOCK, most, np.append(starts, len(terms)), places, weights)
-
-    def _cosines(self, parts: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """What ``parts`` add to the cosine of every example, for the query's weight of each part's term."""
-        lengths = self.starts[parts + 1] - self.starts[parts]
-        postings = spans(self.starts[parts], lengths)
-        return np.bincount(self.places[postings], np.repeat(query, lengths) * self.weights[postings], self.size)
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples with a cosine above 0; of equals, the first ones."""
-        query = (1 + np.log(counts)) * self.factors[terms]
-        query /= np.linalg.norm(query)
-        lengths = self.ends[terms + 1] - self.ends[terms]
-        parts, query = spans(self.ends[terms], lengths), np.repeat(query, lengths)
-        blocks = self.blocks[parts]
-        bounds = np.bincount(blocks, query * self.most[parts], -(-self.size // BLOCK))
-        searched = np.zeros(len(bounds), bool)
-        searched[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        now = searched[blocks]
-        cosines = self._cosines(parts[now], query[now])
-        least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
-        now = (~searched & (bounds >= least - 1e-9))[blocks]
-        cosines = (cosines + self._cosines(parts[now], query[now])).round(9)
-        least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
-        places = np.flatnonzero((cosines >= least) & (cosines > 0))
-        places = places[np.argsort(-cosines[places], kind="stable")][:k]
-        return places, cosines[places]
+        return cls(factors, len(sizes), common, full, ends, places[starts] // BLOCK, most, np.append(starts, len(terms)), places, weights)
+
+    def nearest(self, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, positions and cosines of the ``k`` nearest examples with a cosine above 0; of equals, the first ones.
+
+        Texts are given as how many terms each holds, and these terms with
+        their counts, one text after the other.
+        """
+        ends = np.cumsum(sizes)
+        for begin in range(0, len(sizes), TEXTS):
+            part = slice(begin, begin + TEXTS)
+            own = slice(ends[begin] - sizes[begin], ends[part][-1])
+            yield from self._nearest(sizes[part], terms[own], counts[own], k)
+
+    def _nearest(self, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        texts = np.repeat(np.arange(len(sizes)), sizes)
+        weights = (1 + np.log(counts)) * self.factors[terms]
+        weights /= np.sqrt(np.bincount(texts, weights**2, len(sizes)))[texts]
+        row = self.common[terms]
+        often, rare = row >= 0, row < 0
+        queries = np.zeros((len(sizes), len(self.full)))
+        queries[texts[often], row[often]] = weights[often]
+        terms, weights, ends = terms[rare], weights[rare], np.cumsum(np.bincount(texts[rare], minlength=len(sizes)))
+        for cosines, begin, end in zip(queries @ self.full, np.append(0, ends), ends):
+            least = np.partition(cosines, -k)[-k] - 1e-9 if self.size > k else 0.0  # the others only add to it
+            first = self.ends[terms[begin:end]]
+            lengths = self.ends[terms[begin:end] + 1] - first
+            parts, query = spans(first, lengths), np.repeat(weights[begin:end], lengths)
+            blocks = self.blocks[parts]
+            able = cosines.reshape(-1, BLOCK).max(1) + np.bincount(blocks, query * self.most[parts], len(cosines) // BLOCK) >= least
+            parts, query = parts[able[blocks]], query[able[blocks]]
+            lengths = self.starts[parts + 1] - self.starts[parts]
+            postings = spans(self.starts[parts], lengths)
+            cosines += np.bincount(self.places[postings], np.repeat(query, lengths) * self.weights[postings], len(cosines))
+            places = np.flatnonzero((cosines >= least) & (cosines > 0))
+            found = cosines[places].round(9)
+            best = np.argsort(-found, kind="stable")[:k]
+            yield places[best], found[best]
 
 
 @dataclass
@@ -106,14 +128,12 @@ class Neighbourhood:
     prior: float
     wordless: float  # score of a text without any term
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Probability of being toxic, and the ids of the nearest examples."""
-        if not len(terms):
-            return self.wordless, []
-        places, cosines = self.index.nearest(terms, counts)
-        votes = cosines * self.votes[places]
-        share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-        return float(share), self.ids[places].tolist()
+    def scores(self, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[float, list[int]]]:
+        """For each text the probability of being toxic, and the ids of the nearest examples."""
+        for size, (places, cosines) in zip(sizes, self.index.nearest(sizes, terms, counts)):
+            votes = cosines * self.votes[places]
+            share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+            yield (float(share), self.ids[places].tolist()) if size else (self.wordless, [])
 
 
 def terms_of(text: str | None, among: dict | None = None) -> dict[str, int]:
@@ -222,8 +242,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
     def scored(terms: pa.Array, counts: pa.Array) -> pa.Array:
         (terms, sizes), (counts, _) = _flat(terms), _flat(counts)
-        ends = np.cumsum(sizes)
-        found = [near.value.score(terms[end - n : end], counts[end - n : end]) for n, end in zip(sizes, ends)]
+        found = [*near.value.scores(sizes, terms, counts)]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"]
         )

@@ -243,13 +243,16 @@ def test_nearest_examples_equal_a_full_search():
     counts[:, 0] = 1
     factors = rng.random(40) * 5 + 0.1
     places, terms = np.nonzero(counts)
-    index = toxicity.ExampleIndex.of(np.bincount(places, minlength=900), terms, counts[places, terms], factors)
+    index = toxicity.ExampleIndex.of(np.bincount(places, minlength=900), terms, counts[places, terms], factors, share=0.5)
+    queries = np.array([*counts[:90], *rng.integers(0, 2, (60, 40)), np.eye(40, dtype=int)[7]])
+    texts, held = np.nonzero(queries)
+    results = [*index.nearest(np.bincount(texts, minlength=len(queries)), held, queries[texts, held])]
+    assert len(results) == len(queries) and 0 < len(index.full) < 40
     unit = lambda rows: rows / np.linalg.norm(rows, axis=-1, keepdims=True)
     weigh = lambda rows: unit(np.where(rows > 0, 1 + np.log(np.maximum(rows, 1)), 0) * factors)
-    for query in [*counts[:30], *rng.integers(0, 2, (30, 40)), np.eye(40, dtype=int)[7]]:
+    for query, (found, cosines) in zip(queries, results):
         every = (weigh(counts) @ weigh(query)).round(9)
         want = [at for at in np.lexsort((np.arange(900), -every))[:15] if every[at] > 0]
-        found, cosines = index.nearest(np.flatnonzero(query), query[query > 0])
         assert np.allclose(cosines, every[want], atol=2e-9) and np.allclose(every[found], cosines, atol=2e-9)
 
 
