@@ -11,15 +11,19 @@ Readers take the newest version of each hour.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chain_trends import CHAINS, schemas
 from chain_trends.functions.buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day, utc_hour
-from chain_trends.functions.windows import check_minutes, from_micros
+from chain_trends.functions.windows import check_minutes
+from chain_trends.operators.sliding import sliding_trend
+from chain_trends.operators.trend import ranked
 from chain_trends.plans.common import DEFAULT_MINUTES, chain_list, load
-from chain_trends.plans.history import HISTORY_COLUMNS, HISTORY_SCHEMA, trend_history
+from chain_trends.plans.history import HISTORY_COLUMNS, HISTORY_SCHEMA, rows_near
 from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
 from chain_trends.sources.tables import ChainTables
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
@@ -40,6 +44,15 @@ def affected_hours(batch: DataFrame, minutes: int, step_us: int) -> DataFrame:
     return hours.select(F.timestamp_micros("h").alias("as_of_hour"))
 
 
+def trend_snapshots(tables: ChainTables, minutes: int, step_us: int, hours: DataFrame) -> DataFrame:
+    """The trend at every instant of the ``hours`` (a column ``as_of_hour``), from the rows that their windows hold."""
+    near = replace(tables, transactions=rows_near(tables.transactions, hours, minutes))
+    trend = sliding_trend(near, minutes, step_us)
+    instants = trend.withColumn("t", F.explode(F.sequence("at", F.col("until") - step_us, F.lit(step_us))))
+    wanted = instants.withColumn("as_of", F.timestamp_micros("t")).withColumn("as_of_hour", utc_hour("as_of")).join(hours, "as_of_hour", "left_semi")
+    return ranked(wanted, ("as_of", "chain")).select(*HISTORY_COLUMNS, "as_of_hour")
+
+
 def update_step(spark: SparkSession, base: ChainTables, chains: list[str], target: str, minutes: int, step_us: int):
     ingested_dir, snapshot_dir = f"{target}/ingested", f"{target}/snapshots"
     n_us = minutes * 60_000_000
@@ -47,23 +60,21 @@ def update_step(spark: SparkSession, base: ChainTables, chains: list[str], targe
     def step(batch: DataFrame, epoch_id: int) -> None:
         epoch = epoch_label(epoch_id)
         write_batch(batch.withColumn("day", utc_day("timestamp")), ingested_dir, epoch, partition_by=("day",))
-        bounds = batch.agg(F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        if batch.isEmpty():
             return
         hours = affected_hours(batch, minutes, step_us).cache()
-        start = from_micros(bounds["lo"] // MICROS_PER_HOUR * MICROS_PER_HOUR)
-        end = from_micros((bounds["hi"] + 2 * n_us) // MICROS_PER_HOUR * MICROS_PER_HOUR + MICROS_PER_HOUR)
         reach = F.timestamp_micros(F.unix_micros("as_of_hour") - 2 * n_us)
         days = hours.select(F.explode(F.sequence(utc_day(reach), utc_day("as_of_hour"))).alias("day")).distinct()
         ingested = read_batches(spark, ingested_dir, INGESTED_SCHEMA).drop("batch", "attempt")
         ingested = ingested.where(F.col("day").isin([row.day for row in days.collect()]))  # reads only these folders
         tables = ChainTables(ingested.where(F.col("chain").isin(chains)), base.accounts, base.tokens, base.collections)
-        snapshots = trend_history(tables, minutes, start, end, step_us, hours).withColumn("as_of_hour", utc_hour("as_of"))
+        snapshots = trend_snapshots(tables, minutes, step_us, hours)
         markers = hours.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields], "as_of_hour"
         )
         out = snapshots.select(*[f.name for f in HISTORY_SCHEMA.fields], "as_of_hour").unionByName(markers)
-        write_batch(out, snapshot_dir, epoch, partition_by=("as_of_hour",))
+        # Neighbouring instants are written together, so an hour is a few files however many tasks ran before.
+        write_batch(out.repartitionByRange("as_of_hour", "as_of", "chain"), snapshot_dir, epoch, partition_by=("as_of_hour",))
         hours.unpersist()
 
     return step
