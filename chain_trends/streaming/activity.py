@@ -1,9 +1,9 @@
 """Per-contract minute counts and sender sessions, kept up to date from the feed stream.
 
 Distinct counts cannot be added up across batches, so each epoch stores
-partial rows keyed by what is counted (per minute and hash; per sender and
-block time) and the answers aggregate those partials.  Late rows simply
-land in the partials of their own minute, so nothing is dropped.
+what is counted (calls with their minute; events of senders) and the
+answers aggregate that.  Late rows simply join those of their own minute,
+so nothing is dropped.
 """
 
 from __future__ import annotations
@@ -20,15 +20,14 @@ from chain_trends.operators.eligibility import confirmed
 from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
 from chain_trends.streaming.feed import epoch_label, run_to_end, table_feed, work_dirs
 
-MINUTE_PARTIALS = T.StructType(
+MINUTE_CALLS = T.StructType(
     [
         T.StructField("chain", T.StringType()),
         T.StructField("contract", T.StringType()),
         T.StructField("minute", T.TimestampType()),
         T.StructField("transaction_hash", T.StringType()),
-        T.StructField("rows", T.LongType()),
         T.StructField("fee", T.DecimalType(38, 18)),
-        T.StructField("hour", T.TimestampType()),
+        T.StructField("day", T.DateType()),
     ]
 )
 MINUTE_TABLE = T.StructType(
@@ -45,33 +44,39 @@ MINUTE_TABLE = T.StructType(
 MINUTE_COLUMNS = ("chain", "contract", "minute", "transactions", "rows", "gas_spend")
 
 
-def minute_partials(batch: DataFrame) -> DataFrame:
-    calls = confirmed(batch).where(F.col("to_address").isNotNull())
-    return (
-        calls.groupBy("chain", F.col("to_address").alias("contract"), utc_minute("timestamp").alias("minute"), "transaction_hash")
-        .agg(F.count("*").alias("rows"), F.sum(fee()).alias("fee"))
-        .withColumn("hour", utc_hour("minute"))
+def minute_calls(batch: DataFrame) -> DataFrame:
+    return confirmed(batch).where(F.col("to_address").isNotNull()).select(
+        "chain",
+        F.col("to_address").alias("contract"),
+        utc_minute("timestamp").alias("minute"),
+        "transaction_hash",
+        fee().alias("fee"),
+        utc_day("timestamp").alias("day"),
     )
 
 
-def minute_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("chain", "contract", "minute").agg(
+def minute_counts(calls: DataFrame) -> DataFrame:
+    return calls.groupBy("chain", "contract", "minute").agg(
         F.count_distinct("transaction_hash").alias("transactions"),
-        F.sum("rows").alias("rows"),
+        F.count("*").alias("rows"),
         coin_to_double(F.sum("fee")).alias("gas_spend"),
     )
 
 
 def minute_step(spark: SparkSession, target: str):
-    partial_dir, table_dir = f"{target}/partials", f"{target}/minutes"
+    calls_dir, table_dir = f"{target}/calls", f"{target}/minutes"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        write_batch(minute_partials(batch), partial_dir, epoch_label(epoch_id), partition_by=("hour",))
-        touched = utc_hour(utc_minute("timestamp")).alias("hour")
-        hours = confirmed(batch).where(F.col("to_address").isNotNull()).select(touched).distinct()
-        partials = read_batches(spark, partial_dir, MINUTE_PARTIALS).join(hours, "hour", "left_semi")
-        refreshed = minute_counts(partials).withColumn("hour", utc_hour("minute"))
-        write_batch(refreshed, table_dir, epoch_label(epoch_id), partition_by=("hour",))
+        calls = minute_calls(batch)
+        write_batch(calls, calls_dir, epoch_label(epoch_id), partition_by=("day",))
+        hours = calls.select("day", utc_hour("minute").alias("hour")).distinct().cache()
+        days = [row.day for row in hours.select("day").distinct().collect()]
+        stored = read_batches(spark, calls_dir, MINUTE_CALLS).where(F.col("day").isin(days))  # reads only these folders
+        touched = stored.withColumn("hour", utc_hour("minute")).join(hours.select("hour"), "hour", "left_semi")
+        refreshed = minute_counts(touched).withColumn("hour", utc_hour("minute"))
+        # Neighbouring minutes are written together: an hour is a few files, and a busy hour is shared by many tasks.
+        write_batch(refreshed.repartitionByRange("hour", "minute", "chain", "contract"), table_dir, epoch_label(epoch_id), partition_by=("hour",))
+        hours.unpersist()
 
     return step
 
@@ -86,7 +91,7 @@ def stream_minute_activity(
     """Per chain, recipient and minute: distinct transactions, rows and gas, counted from the stream.
 
     After every epoch the minute table is recomputed for the hours the
-    epoch touched, from the stored partials of all epochs.
+    epoch touched, from the stored calls of all epochs.
     """
     target, checkpoint = work_dirs(spark, "minute_activity", target, checkpoint)
     run_to_end(table_feed(spark, folder, max_files_per_trigger), minute_step(spark, target), checkpoint)
