@@ -41,3 +41,9 @@ def test_minute_table_has_few_files(spark, feed):
     assert 10 <= len(files) <= 10 + 8  # ten hours, eight tasks
 
 
+def test_hourly_features_come_from_stored_counts(spark, feed):
+    features, trend = models.hourly_features(load(spark, feed, None), 60, START, START + timedelta(hours=10))
+    assert features.count() and trend.count()
+    assert not [f for f in features.inputFiles() + trend.inputFiles() if "chain_transactions" in f]
+
+
