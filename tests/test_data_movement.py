@@ -47,3 +47,9 @@ def test_hourly_features_come_from_stored_counts(spark, feed):
     assert not [f for f in features.inputFiles() + trend.inputFiles() if "chain_transactions" in f]
 
 
+def test_recipients_are_scored_from_stored_features(spark, feed):
+    scored = models.recipient_type_classifier(spark, feed)
+    assert scored.count() == 20
+    assert not [f for f in scored.inputFiles() if "chain_transactions" in f]
+
+
