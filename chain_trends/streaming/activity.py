@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chain_trends.functions.buckets import utc_day, utc_hour, utc_minute
+from chain_trends.functions.buckets import MICROS_PER_DAY, utc_day, utc_hour, utc_minute
 from chain_trends.functions.fees import coin_to_double, fee
 from chain_trends.operators.eligibility import confirmed
 from chain_trends.sources.merged import newest_per_partition, read_batches, read_paths, write_batch
@@ -116,61 +116,74 @@ SENDER_EVENTS = T.StructType(
 
 
 def sender_events(batch: DataFrame) -> DataFrame:
-    return (
-        confirmed(batch)
-        .select("chain", F.col("from_address").alias("sender"), "timestamp", "transaction_hash", "to_address")
-        .distinct()
-    )
+    return confirmed(batch).select("chain", F.col("from_address").alias("sender"), "timestamp", "transaction_hash", "to_address")
 
 
-def session_starts(times: DataFrame, gap_us: int) -> DataFrame:
-    """``chain, sender, timestamp, session_start`` over distinct block times of each sender.
+def day_parts(events: DataFrame, gap_us: int) -> DataFrame:
+    """``events`` with the start of their session within the UTC ``day``, and whether it may be ``open`` to another day.
 
-    A sender's times are ordered within each UTC day, so no task holds more
-    than one day of one sender's distinct seconds, however busy it is.  Days
-    are stitched with one row per sender and day: the last time of the day
-    before (for the first gap of a day) and the last session start of the
-    days before (for a session running in from an earlier day).
+    A sender's events are ordered within each day, so no task holds more
+    than one day of one sender, however busy it is.  A part is open when it
+    begins or ends the sender's day less than the gap from midnight.
     """
-    keys = ["chain", "sender"]
-    day_keys = [*keys, "day"]
-    in_day = Window.partitionBy(*day_keys).orderBy("timestamp")
-    across_days = Window.partitionBy(*keys).orderBy("day")
-    timed = times.withColumn("day", utc_day("timestamp")).withColumn("prev_in_day", F.lag("timestamp").over(in_day))
-    days = timed.groupBy(*day_keys).agg(F.max("timestamp").alias("last_time"))
-    days = days.withColumn("prev_day_last", F.lag("last_time").over(across_days))
-    flagged = timed.join(days.select(*day_keys, "prev_day_last"), day_keys).withColumn(
-        "new",
-        F.coalesce(
-            F.unix_micros("timestamp") - F.unix_micros(F.coalesce("prev_in_day", "prev_day_last")) > gap_us, F.lit(True)
-        ),
-    )
-    flagged = flagged.withColumn(
-        "start_in_day", F.max(F.when(F.col("new"), F.col("timestamp"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    carried = flagged.groupBy(*day_keys).agg(F.max(F.when(F.col("new"), F.col("timestamp"))).alias("day_start"))
-    carried = carried.withColumn(
-        "carry", F.max("day_start").over(across_days.rowsBetween(Window.unboundedPreceding, -1))
+    day = Window.partitionBy("chain", "sender", "day")
+    in_day = day.orderBy("timestamp")
+    t = F.unix_micros("timestamp")
+    midnight = F.unix_date("day").cast("bigint") * MICROS_PER_DAY
+    timed = events.withColumn("day", utc_day("timestamp")).withColumn("before", F.lag(t).over(in_day))
+    starts = timed.withColumn("start", F.when(F.col("before").isNull() | (t - F.col("before") > gap_us), F.col("timestamp")))
+    parts = starts.withColumns(
+        {
+            "part_start": F.max("start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
+            "first_time": F.min(t).over(day),
+            "last_time": F.max(t).over(day),
+            "last_start": F.max("start").over(day),
+        }
     )
-    return flagged.join(carried.select(*day_keys, "carry"), day_keys).select(
-        *keys, "timestamp", F.coalesce("start_in_day", "carry").alias("session_start")
+    from_yesterday = (F.unix_micros("part_start") == F.col("first_time")) & (F.col("first_time") - midnight < gap_us)
+    to_tomorrow = (F.col("part_start") == F.col("last_start")) & (midnight + MICROS_PER_DAY - F.col("last_time") <= gap_us)
+    return parts.select(*events.columns, "day", "part_start", (from_yesterday | to_tomorrow).alias("open"))
+
+
+def count_sessions(events: DataFrame, *keys: str) -> DataFrame:
+    """End, distinct hashes and distinct contracts of the sessions named by ``chain``, ``sender`` and ``keys``.
+
+    Each hash and contract is counted at its first row in the session.  That
+    keeps events where they are if they lie together by some of the keys.
+    """
+
+    def first(column: str) -> F.Column:
+        return F.row_number().over(Window.partitionBy("chain", "sender", *keys, column).orderBy(column)) == 1
+
+    marked = events.withColumn("new_hash", first("transaction_hash")).withColumn("new_contract", first("to_address"))
+    return marked.groupBy("chain", "sender", *keys).agg(
+        F.max("timestamp").alias("session_end"),
+        F.count_if(F.col("new_hash") & F.col("transaction_hash").isNotNull()).alias("transactions"),
+        F.count_if(F.col("new_contract") & F.col("to_address").isNotNull()).alias("contracts"),
     )
 
 
 def sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Sessions per chain and sender: maximal runs of block times at most ``gap`` apart.
 
-    Session starts are found on the distinct block times of each sender;
-    events then join their session by sender and block time.
+    Sessions that lie within one day are counted where their day was put in
+    order.  Only the events of parts near midnight move again: their parts
+    are joined into sessions by one row per part.
     """
     gap_us = int(gap / timedelta(microseconds=1))
-    starts = session_starts(events.select("chain", "sender", "timestamp").distinct(), gap_us)
-    labeled = events.join(starts, ["chain", "sender", "timestamp"])
-    return labeled.groupBy("chain", "sender", "session_start").agg(
-        F.max("timestamp").alias("session_end"),
-        F.count_distinct("transaction_hash").alias("transactions"),
-        F.count_distinct("to_address").alias("contracts"),
+    parts = day_parts(events.dropna(subset=["chain", "sender", "timestamp"]), gap_us)
+    within = count_sessions(parts.where(~F.col("open")), "day", "part_start").withColumnRenamed("part_start", "session_start")
+    near = parts.where(F.col("open"))
+    in_order = Window.partitionBy("chain", "sender").orderBy("part_start")
+    links = near.groupBy("chain", "sender", "day", "part_start").agg(F.max("timestamp").alias("part_end"))
+    links = links.withColumn("before", F.lag("part_end").over(in_order))
+    starts = F.col("before").isNull() | (F.unix_micros("part_start") - F.unix_micros("before") > gap_us)
+    links = links.select(
+        "chain", "sender", "part_start", F.max(F.when(starts, F.col("part_start"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start")
     )
+    joined = near.join(links, ["chain", "sender", "part_start"]).repartition("chain", "sender", "session_start")
+    across = count_sessions(joined, "session_start")
+    return within.drop("day").unionByName(across)
 
 
 def stream_sender_sessions(
@@ -183,7 +196,7 @@ def stream_sender_sessions(
 ) -> DataFrame:
     """Sessions of each sender's confirmed activity, split by gaps over ``gap``, from the stream.
 
-    The stream keeps each sender's distinct events in a table that
+    The stream keeps each sender's events in a table that
     survives restarts; sessions are cut from it, so arrival order never
     matters and a late event can join or merge sessions.
     """

@@ -53,3 +53,9 @@ def test_recipients_are_scored_from_stored_features(spark, feed):
     assert not [f for f in scored.inputFiles() if "chain_transactions" in f]
 
 
+def test_sessions_do_not_deal_events_out_by_hash(spark, feed):
+    events = activity.sender_events(spark.read.parquet(f"{feed}/chain_transactions.parquet"))
+    exchanges = [line for line in plan(activity.sessions(events)).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "transaction_hash" in line.split("hashpartitioning")[1]]
+
+
