@@ -24,21 +24,29 @@ from chain_trends.sources.tables import ChainTables, read_table
 KEYS = ("chain", "contract", "as_of", "side")
 
 
-def activity_by_version(tables: ChainTables, calls: DataFrame) -> DataFrame:
-    """Activity groups of tagged ``calls`` in two versions: ``final``, and ``live`` with only what had arrived by ``as_of``.
+def window_items(transactions: DataFrame) -> DataFrame:
+    """Every hash and every sender of a confirmed call as a row of its own, those of one contract and value together.
+
+    They are dealt out before windows are told apart and repeats dropped, so
+    a task keeps track of its share of the values only.
+    """
+    item = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value"))
+    called = confirmed(transactions).where(F.col("to_address").isNotNull())
+    return called.select(
+        "chain", F.col("to_address").alias("contract"), "timestamp", "ingested_at",
+        F.explode(F.array(item("txn", "transaction_hash"), item("account", "from_address"))).alias("item"),
+    ).repartition("chain", "contract", "item")
+
+
+def activity_by_version(tables: ChainTables, items: DataFrame) -> DataFrame:
+    """Activity groups of tagged ``items`` in two versions: ``final``, and ``live`` with only what had arrived by ``as_of``.
 
     Rows and registrations are read once.  Every hash and every sender of a
     window is reduced to one row that says whether it had arrived in time,
     so both versions are counted from the same small groups.
     """
     in_time = F.col("ingested_at") <= F.col("as_of")
-    item = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value"))
-    seen = (
-        confirmed(calls).where(F.col("to_address").isNotNull())
-        .select("chain", F.col("to_address").alias("contract"), "as_of", "side", in_time.alias("in_time"),
-                F.explode(F.array(item("txn", "transaction_hash"), item("account", "from_address"))).alias("item"))
-        .groupBy(*KEYS, "item").agg(F.max("in_time").alias("in_time"))
-    )
+    seen = items.groupBy(*KEYS, "item").agg(F.max(in_time).alias("in_time"))
     count = lambda kind, condition: F.count_if((F.col("item.kind") == kind) & condition)
     version = lambda name, condition: F.struct(
         F.lit(name).alias("version"), count("txn", condition).alias("txns"), count("account", condition).alias("active_accounts")
@@ -57,7 +65,7 @@ def activity_by_version(tables: ChainTables, calls: DataFrame) -> DataFrame:
 
 def revisions(tables: ChainTables, minutes: int, start: datetime, end: datetime) -> DataFrame:
     """The contracts of the live and the final trend at every whole hour of ``[start, end)``, side by side."""
-    activity = activity_by_version(tables, hourly_sides(tables.transactions, minutes, start, end))
+    activity = activity_by_version(tables, hourly_sides(window_items(tables.transactions), minutes, start, end))
     pairs = side_by_side(activity.withColumn("gas_spend", F.lit(None).cast("double")), keys=("as_of", "version"))
     trends = ranked(growing(pairs), ("as_of", "version", "chain"))
 

@@ -59,3 +59,8 @@ def test_sessions_do_not_deal_events_out_by_hash(spark, feed):
     assert exchanges and not [line for line in exchanges if "transaction_hash" in line.split("hashpartitioning")[1]]
 
 
+def test_revisions_deal_values_out_before_windows(spark, feed):
+    revised = review.trend_revisions(spark, feed, start=START, end=START + timedelta(hours=10))
+    exchanges = [line.split("hashpartitioning")[1] for line in plan(revised).splitlines() if "Exchange hashpartitioning" in line]
+    by_value = [line for line in exchanges if "item#" in line]
+    assert by_value and not [line for line in by_value if "as_of" in line or "side" in line]
