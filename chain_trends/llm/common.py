@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chain_trends.session import new_work_dir
+from chain_trends.sources import fs
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,13 +24,29 @@ def small_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
         spark.conf.set(setting, rows)
 
 
-def stored(table: DataFrame, purpose: str = "text-operators") -> DataFrame:
-    """``table`` written to the shared folder and read back; compressed, unlike a checkpoint."""
-    path = new_work_dir(table.sparkSession, purpose)
-    table.write.option("compression", "zstd").parquet(path)
+def stored(table: DataFrame, purpose: str = "text-operators", split_by: str | None = None) -> DataFrame:
+    """``table`` written to the shared folder and read back; compressed, unlike a checkpoint.
+
+    Rows can be read by single values of ``split_by``, the last column.
+    """
+    return _stored_at(new_work_dir(table.sparkSession, purpose), table, split_by)
+
+
+def _stored_at(path: str, table: DataFrame, split_by: str | None = None) -> DataFrame:
+    table.write.option("compression", "zstd").parquet(path, partitionBy=split_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def stored_briefly(table: DataFrame, purpose: str = "text-operators") -> Iterator[DataFrame]:
+    """``table`` as :func:`stored` gives it, in a new folder that is removed at the end of this block."""
+    path = new_work_dir(table.sparkSession, purpose)
+    try:
+        yield _stored_at(path, table)
+    finally:
+        fs.remove(table.sparkSession, path)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete the shuffle files of each query that ends within this block, so that many steps need the disk of one.

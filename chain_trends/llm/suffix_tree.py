@@ -14,7 +14,10 @@ The least counts are fixed numbers, so the tree grows with the text it learned
 from, and lives in a distributed table.  This works because a text's score is a
 sum over its word sequences: a sequence adds its weight as a context, and what
 its last word gains in probability by the words before it.  The most frequent
-sequences are sent to every task; all others are joined with the table.
+sequences are sent to every task.  All others are looked up in the table: it
+is cut into parts by key, and each part adds up what it knows for many texts
+at once, so that no row is made for a single word.  Texts are scored in
+slices, so that the keys on their way need the disk of one slice only.
 
 Most pairs of a context and a next word are rare.  Before pairs are shuffled
 to be counted, each adds to one of many small counters, which are merged over
@@ -30,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -38,15 +42,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chain_trends.llm.common import shuffles_freed, stored
+from chain_trends.llm.common import shuffles_freed, stored, stored_briefly
 
 END = b"\n"  # no word holds white space
 LEAST_COUNT = 5  # of a context and next word together
 CONTEXT_COUNT = 4 * LEAST_COUNT
 DISCOUNT = 0.5
-FREQUENT = 800_000  # words and sequences that every task knows
+FREQUENT = 800_000  # words and sequences that every task knows, at most
+FREQUENT_SHARE = 1e-5  # of all words: what a sequence must make up to be frequent, so a text has as many others in any corpus
+SLICES = 8  # at most
+SLICE_TEXTS = 1 << 15  # at least, if there is more than one slice
+PART_KEYS = 1 << 16
 HELD_WORDS = 400_000
 HELD_PAIRS = 1 << 21
+HELD_TEXTS = 1 << 20  # words of texts that are scored together
 BASE_WEIGHT = 0.5
 TURN = 21
 FILTER_BITS = (1 << 20, 1 << 29)  # least and most
@@ -74,7 +83,10 @@ END_HASH = WordHashes()[END]
 
 
 def hashed(docs: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
-    """Columns ``keep`` of ``docs`` and ``words``, the hashes of all words of each text (64 bits each), as a stored table."""
+    """Columns ``keep`` of ``docs`` and ``words``, the hashes of all words of each text (64 bits each), as a stored table.
+
+    It also numbers its rows (``_row``) and deals them into slices (``_slice``), which can be read one at a time.
+    """
     hashes = WordHashes()
 
     @F.arrow_udf("binary")
@@ -82,13 +94,15 @@ def hashed(docs: DataFrame, *keep: str | Column, text_col: str = "text") -> Data
         found = [tokens(text.as_py()) for text in texts]
         return pa.array([np.fromiter(map(hashes.__getitem__, own), np.int64, len(own)).tobytes() for own in found], pa.binary())
 
-    return stored(docs.select(*keep, words(F.col(text_col)).alias("words")))
+    row = F.monotonically_increasing_id()
+    numbered = docs.select(*keep, words(F.col(text_col)).alias("words"), row.alias("_row"), (row % SLICES).cast("int").alias("_slice"))
+    return stored(numbered, split_by="_slice")
 
 
 def _with_words(docs: DataFrame, column: str, *keep: str | Column) -> DataFrame:
     """``docs`` with the column ``words``, which is either ``column`` already or hashed from its texts."""
     if dict(docs.dtypes)[column] == "binary":
-        return docs.select(*keep, F.col(column).alias("words"))
+        return docs.select(*keep, F.col(column).alias("words"), "_row", "_slice")
     return hashed(docs, *keep, text_col=column)
 
 
@@ -277,15 +291,16 @@ class SuffixTree:
     distinct: int
     discount: float  # of the root
     longest: int  # words in a sequence
+    shift: int  # of a key, to get its part of the table
 
     def __post_init__(self):
         # Keys are spread evenly, so the leading bits of a key nearly tell its place.
-        self.shift = 64 - max(1, len(self.keys)).bit_length()
-        self.starts = np.searchsorted(self._leading(self.keys), np.arange((1 << 64 - self.shift) + 1))
+        self.spare = 64 - max(1, len(self.keys)).bit_length()
+        self.starts = np.searchsorted(self._leading(self.keys), np.arange((1 << 64 - self.spare) + 1))
         self.steps = int(np.diff(self.starts).max())
 
     def _leading(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(self.shift)).astype(np.int64)
+        return ((keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(self.spare)).astype(np.int64)
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the frequent ones, or -1."""
@@ -299,8 +314,8 @@ class SuffixTree:
             rest, at, end = rest[~hit], at[~hit] + 1, end[~hit]
         return found
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """For each text: words, how many are frequent, their base score, the score of all frequent sequences, and the keys to look up.
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text its words, how many are frequent, their base score and the score of all frequent sequences; and all keys to look up, with their texts.
 
         A longer sequence can only be known if what it ends with, or what it
         begins with, is a known sequence too.
@@ -321,18 +336,16 @@ class SuffixTree:
             likely = np.zeros(len(words) + 1, bool)
             for held in (use[hit], others):
                 likely[held] = likely[held + 1] = True
-        owner, keys = np.concatenate(rest, axis=1)
-        ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")], pa.int64()))
-        return sizes, known, base, score, lists
+        return np.stack([sizes, known, base, score]), *np.concatenate(rest, axis=1)[::-1]
 
 
 def train(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) -> tuple[SuffixTree, DataFrame]:
     """The tree learned from all of ``docs``: its at most ``frequent`` most frequent words and sequences, and the table of all others.
 
     ``text_col`` holds texts, or their words as :func:`hashed` stores them.
-    The table has the ``key`` of each word or sequence, the ``value`` that it
-    adds to a text's score, and for words their ``base`` score.
+    The table has a row for each part of the keys: the sorted ``keys`` of words
+    and sequences, the ``values`` that they add to a text's score, and for words
+    their ``base`` scores.
     """
     with shuffles_freed(docs.sparkSession):
         return _grown(_with_words(docs, text_col), frequent)
@@ -361,18 +374,32 @@ def _grown(texts: DataFrame, frequent: int) -> tuple[SuffixTree, DataFrame]:
         retained = states.select(F.col("context").alias("suffix"))
         contexts = stored(known.where(F.col("goes_on") & (F.col("n") >= CONTEXT_COUNT)).join(retained, "suffix", "left_semi"))
     values = stored(parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"), F.max("base").alias("base")))
-    # The most frequent: those above the lowest count that at most `frequent` reach.
+    # The most frequent: those that make up their share, above the lowest count that at most `frequent` reach.
     grade = F.floor(F.log2(F.greatest("n", F.lit(1))) * 8)
+    share = int(8 * np.log2(max(1, FREQUENT_SHARE * total)))
     lowest, reached = None, 0
     for row in values.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).toLocalIterator():
         reached += row["count"]
-        if reached > frequent:
+        if reached > frequent or row.grade < share:
             break
         lowest = row.grade
     chosen = grade >= lowest if lowest is not None else F.lit(False)
     top = values.where(chosen).orderBy("key").toArrow()
     columns = [top.column(name).to_numpy() for name in ("key", "value", "base")]
-    return SuffixTree(*columns, KeyFilter.over(values), total, distinct, discount, longest), values.where(~chosen).select("key", "value", "base")
+    shift = 63 - (values.count() // PART_KEYS).bit_length()
+    return SuffixTree(*columns, KeyFilter.over(values), total, distinct, discount, longest, shift), _in_parts(values.where(~chosen), shift)
+
+
+def _in_parts(values: DataFrame, shift: int) -> DataFrame:
+    """``values`` with one row for all keys that are equal after a ``shift`` to the right."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["key"].to_numpy())
+        columns = [pa.array([rows[name].to_numpy()[order].tobytes()], pa.binary()) for name in ("key", "value", "base")]
+        return pa.table([rows["part"][:1].combine_chunks(), *columns], ["part", "keys", "values", "base"])
+
+    parts = values.select(F.shiftright("key", shift).alias("part"), "key", "value", "base").groupBy("part")
+    return stored(parts.applyInArrow(pack, "part bigint, keys binary, values binary, base binary"))
 
 
 def _longer_sequences(pairs: DataFrame, contexts: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -383,23 +410,63 @@ def _longer_sequences(pairs: DataFrame, contexts: DataFrame, known: DataFrame) -
     over what the suffix gives it.
     """
     sized = pairs.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("size"), F.col("suffix").alias("_suffix")), "context")
-    compared = stored(
+    comparison = (
         sized.withColumn("suffix", longer(F.col("_suffix"), F.col("word")))
         .join(known.select(F.col("key").alias("suffix"), F.col("log_prob").alias("shorter")), "suffix")
-        .select("context", "word", "n", "size", "suffix", "shorter", ((F.col("n") - DISCOUNT) / F.col("size")).alias("p"), F.pow(F.lit(10.0), "shorter").alias("q"))
+        .select("context", "word", "n", "size", "suffix", "shorter")
     )
+    p, q = (F.col("n") - DISCOUNT) / F.col("size"), F.pow(F.lit(10.0), "shorter")
     rest = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-9))
-    states = stored(
-        compared.groupBy("context")
-        .agg(F.first("size").alias("size"), F.count("*").alias("words"), rest("p").alias("p"), rest("q").alias("q"), F.sum(F.col("p") * F.ln(F.col("p") / F.col("q"))).alias("seen"))
-        .where(2 * F.col("size") * (F.col("seen") + F.col("p") * F.ln(F.col("p") / F.col("q"))) > F.col("words") * F.ln("size"))
-        .select("context", F.log10(F.col("p") / F.col("q")).alias("backoff"))
-    )
-    own = F.when(F.col("backoff").isNotNull(), F.log10("p"))
-    return states, stored(compared.join(states, "context", "left").select(
-        longer(F.col("context"), F.col("word")).alias("key"), "suffix", (F.col("word") != END_HASH).alias("goes_on"), "n",
-        F.coalesce(own, "shorter").alias("log_prob"), (own - F.col("shorter") - F.col("backoff")).alias("gain"),
-    ))
+    with stored_briefly(comparison) as compared:
+        states = stored(
+            compared.withColumns({"p": p, "q": q}).groupBy("context")
+            .agg(F.first("size").alias("size"), F.count("*").alias("words"), rest("p").alias("p"), rest("q").alias("q"), F.sum(F.col("p") * F.ln(F.col("p") / F.col("q"))).alias("seen"))
+            .where(2 * F.col("size") * (F.col("seen") + F.col("p") * F.ln(F.col("p") / F.col("q"))) > F.col("words") * F.ln("size"))
+            .select("context", F.log10(F.col("p") / F.col("q")).alias("backoff"))
+        )
+        own = F.when(F.col("backoff").isNotNull(), F.log10(p))
+        return states, stored(compared.join(states, "context", "left").select(
+            longer(F.col("context"), F.col("word")).alias("key"), "suffix", (F.col("word") != END_HASH).alias("goes_on"), "n",
+            F.coalesce(own, "shorter").alias("log_prob"), (own - F.col("shorter") - F.col("backoff")).alias("gain"),
+        ))
+
+
+ASKED = "part bigint, chunk bigint, keys binary, texts binary, sums binary"
+ANSWERED = "chunk bigint, own boolean, texts binary, sums binary"
+SUMS = ["n_tokens", "n_known", "base", "tree"]
+
+
+def _look_up(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """What the keys of one part add to each text of each chunk; a chunk's own sums are passed on."""
+    known, values, base = (np.frombuffer(b"".join(part[name].to_pylist()), kind) for name, kind in (("keys", np.int64), ("values", float), ("base", float)))
+    is_word, base = ~np.isnan(base), np.nan_to_num(base)
+    answers = []
+    for chunk, keys, texts, sums in zip(*(asked[name].to_pylist() for name in ("chunk", "keys", "texts", "sums"))):
+        if keys is None:
+            answers.append((chunk, True, texts, sums))
+        elif len(known):
+            keys, texts = np.frombuffer(keys, np.int64), np.frombuffer(texts, np.uint32)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = known[at] == keys
+            at, texts = at[hit], texts[hit]
+            found = np.flatnonzero(np.bincount(texts))
+            added = np.stack([np.bincount(texts, of[at])[found] for of in (is_word, base, values)])
+            answers.append((chunk, False, found.astype(np.uint32).tobytes(), added.tobytes()))
+    columns = zip(*answers) if answers else [[]] * 4
+    return pa.table([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.bool_(), pa.binary(), pa.binary()))], ["chunk", "own", "texts", "sums"])
+
+
+def _added_up(answers: pa.Table) -> pa.Table:
+    """The sums of each text of a chunk over all parts."""
+    rows, total, others = None, None, []
+    for own, texts, sums in zip(*(answers[name].to_pylist() for name in ("own", "texts", "sums"))):
+        if own:
+            rows, total = np.frombuffer(texts, np.int64), np.frombuffer(sums).reshape(4, -1).copy()
+        else:
+            others.append((np.frombuffer(texts, np.uint32), np.frombuffer(sums).reshape(3, -1)))
+    for texts, sums in others:
+        total[1:, texts] += sums
+    return pa.table([rows, *total[:2].astype(np.int64), *total[2:]], ["_row", *SUMS])
 
 
 def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
@@ -411,24 +478,47 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame, *keep: str | Col
     as :func:`hashed` stores them.
     """
     texts = _with_words(docs, text_col, F.struct(*keep).alias("kept"))
-    shared, fields = docs.sparkSession.sparkContext.broadcast(tree), ["n_tokens", "n_known", "base", "tree", "rest"]
-
-    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, tree: double, rest: array<bigint>>")
-    def scored(words: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(values) for values in shared.value.score(words)], fields)
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+
+    def asked(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """The texts' own sums, and the keys to look up for them by parts of the table."""
+        both = pa.Table.from_batches(held).combine_chunks()
+        rows = both["_row"].to_numpy()
+        sums, keys, texts = shared.value.score(both["words"].combine_chunks())
+        order = np.argsort(keys)
+        keys, texts = keys[order], texts[order].astype(np.uint32)
+        parts, starts = np.unique(keys >> shared.value.shift, return_index=True)
+        cuts = [*zip(starts, [*starts[1:], len(keys)])]
+        cut = lambda values: [values[start:end].tobytes() for start, end in cuts]
+        first = WordHashes()[rows[:1].tobytes()] >> shared.value.shift  # any part may pass on the own sums
+        return pa.RecordBatch.from_arrays([
+            pa.array([first, *parts], pa.int64()), pa.array([rows[0]] * (len(cuts) + 1), pa.int64()), pa.array([None, *cut(keys)], pa.binary()),
+            pa.array([rows.tobytes(), *cut(texts)], pa.binary()), pa.array([sums.tobytes(), *[None] * len(cuts)], pa.binary()),
+        ], ["part", "chunk", "keys", "texts", "sums"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.nbytes // 8
+            if size > HELD_TEXTS:
+                yield asked(held)
+                held, size = [], 0
+        if held:
+            yield asked(held)
 
-    rows = stored(texts.select("kept", F.monotonically_increasing_id().alias("row"), scored("words").alias("s")))
-    found = (
-        rows.select("row", F.explode("s.rest").alias("key")).join(others, "key")
-        .groupBy("row").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
-    )
-    zero = F.lit(0.0)
-    n_known = F.col("s.n_known") + F.coalesce("known", F.lit(0))
-    unseen = F.col("s.n_tokens") - n_known
+    unseen = F.col("n_tokens") - F.col("n_known")
     unseen_base = float(np.log10(BASE_WEIGHT / (tree.total + BASE_WEIGHT * (tree.distinct + 1))))
     unseen_root = float(np.log10(max(1, tree.distinct) * tree.discount / tree.total))
-    return rows.join(found, "row", "left").select(
-        "kept.*", "s.n_tokens", n_known.alias("n_known"),
-        (F.col("s.base") + F.coalesce("base", zero) + unseen * unseen_base).alias("base_score"),
-        (F.col("s.tree") + F.coalesce("value", zero) + unseen * unseen_root).alias("score"),
-    )
+    sums = "_row bigint, n_tokens bigint, n_known bigint, base double, tree double"
+    scored, slices = [], min(SLICES, 1 + texts.count() // SLICE_TEXTS)
+    with shuffles_freed(docs.sparkSession):
+        for number in range(slices):
+            own = texts.where(F.col("_slice") % slices == number)
+            answers = own.select("_row", "words").mapInArrow(ask, ASKED).groupBy("part").cogroup(others.groupBy("part")).applyInArrow(_look_up, ANSWERED)
+            found = answers.groupBy("chunk").applyInArrow(_added_up, sums)
+            scored.append(stored(own.select("kept", "_row").join(found, "_row").select(
+                "kept.*", "n_tokens", "n_known", (F.col("base") + unseen * unseen_base).alias("base_score"), (F.col("tree") + unseen * unseen_root).alias("score")
+            )))
+    return reduce(DataFrame.unionByName, scored)

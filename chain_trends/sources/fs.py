@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for one that the caller made in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

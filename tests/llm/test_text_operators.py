@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from chain_trends.llm import boilerplate, bpe, exact_dedup, fingerprints, language, mixing, sharding, simhash, suffix_tree, toxicity
+from chain_trends.session import shared_root
+from chain_trends.sources import fs
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, key string, size string, count string, row string, place string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -413,6 +415,23 @@ def test_contexts_grow_while_they_tell_more(spark):
     assert found == {(i, len(t.split()) + 1) for i, t in enumerate(texts)}
 
 
+def test_scores_by_slices_and_parts_of_the_table(spark, monkeypatch):
+    for name, value in {"SLICE_TEXTS": 40, "PART_KEYS": 4, "HELD_TEXTS": 200, "FREQUENT_SHARE": 0.05}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    random.seed(21)
+    texts = [" ".join(random.choices(["one two three", "two one", "four five", "six", f"w{i}"], k=12)) for i in range(120)]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    folder = f"{shared_root(spark)}/text-operators"
+    before = {*fs.child_names(spark, folder)}
+    tree, others = suffix_tree.train(frame)
+    kept = {*fs.child_names(spark, folder)} - before
+    assert kept and not any("shorter" in spark.read.parquet(f"{folder}/{name}").columns for name in kept)  # passing tables are removed
+    assert 0 < len(tree.keys) <= 8 * 20 and others.count() > 4  # only what makes up a twentieth of all words goes to every task
+    log_prob, _ = suffix_tree_of(texts)
+    got = {r.doc_id: r.score for r in suffix_tree.score(frame, tree, others, "doc_id").collect()}
+    assert len(got) == len(texts) and all(math.isclose(got[i], text_log_prob(t, log_prob), rel_tol=1e-9) for i, t in enumerate(texts))
+
+
 def test_word_order_is_learned_however_large_the_corpus(spark):
     random.seed(3)
     common = [f"w{i}" for i in range(2000)]
